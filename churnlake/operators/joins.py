@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def _dim_side(dim: DataFrame, key: str, max_key: int | None) -> DataFrame:
+def bounded_side(dim: DataFrame, key: str, max_key: int | None) -> DataFrame:
+    """The rows of ``dim`` with ``key <= max_key``, broadcast when that bound is small."""
     if max_key is None:
         return dim
     bounded = dim.where(F.col(key) <= F.lit(max_key))
@@ -35,7 +36,7 @@ def star_join(
     dimension rows no fact can reach and broadcast the rest.
     """
     dim_cols = [c for c in dim.columns if c != key]
-    joined = fact.join(_dim_side(dim, key, max_key), key, "inner")
+    joined = fact.join(bounded_side(dim, key, max_key), key, "inner")
     return joined.select(*fact.columns, *dim_cols)
 
 
@@ -46,7 +47,7 @@ def matched_facts(
 
     A left-semi join: each fact appears once however many dimension rows match.
     """
-    return fact.join(_dim_side(dim.select(key), key, max_key), key, "left_semi").select(*fact.columns)
+    return fact.join(bounded_side(dim.select(key), key, max_key), key, "left_semi").select(*fact.columns)
 
 
 def orphan_facts(
@@ -54,4 +55,4 @@ def orphan_facts(
 ) -> DataFrame:
     """Facts whose non-NULL key matches no dimension row (a left-anti join)."""
     keyed = fact.where(F.col(key).isNotNull())
-    return keyed.join(_dim_side(dim.select(key), key, max_key), key, "left_anti").select(*fact.columns)
+    return keyed.join(bounded_side(dim.select(key), key, max_key), key, "left_anti").select(*fact.columns)

@@ -252,3 +252,234 @@ FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING cou
 UNION ALL
 SELECT 'fact_subscriptions', 'subscription_id', CAST(subscription_id AS BIGINT), CAST(count(*) AS BIGINT)
 FROM fact_subscriptions WHERE subscription_id IS NOT NULL GROUP BY subscription_id HAVING count(*) > 1"""
+
+CHURN_LABEL_VALUES_SQL = f"""
+SELECT churn AS raw_label, CAST(count(*) AS BIGINT) AS rows,
+  coalesce(lower({_trim("churn")}) LIKE 'true%', false) AS is_churned
+FROM raw_subscriptions GROUP BY churn"""
+
+STATE_CODE_VARIANTS_SQL = f"""
+WITH counted AS (
+  SELECT state AS raw_state, {_trim("state")} AS state_code, CAST(count(*) AS BIGINT) AS rows
+  FROM raw_subscriptions GROUP BY state
+)
+SELECT raw_state, state_code, rows,
+  CAST(count(*) OVER (PARTITION BY state_code) AS BIGINT) AS variants
+FROM counted"""
+
+CHURN_BY_AREA_CODE_SQL = _with(STG_SUBSCRIPTIONS_CTE) + _churn_by("area_code", "stg_subscriptions")
+
+CHURN_BY_INTERNATIONAL_PLAN_SQL = _with(GOLD_CTES) + _churn_by("has_international_plan", "fact_subscriptions")
+
+CHURN_BY_VMAIL_PLAN_SQL = _with(GOLD_CTES) + _churn_by("has_vmail_plan", "fact_subscriptions")
+
+CHURN_BY_PLAN_MIX_SQL = _with(GOLD_CTES) + _churn_by("has_international_plan, has_vmail_plan", "fact_subscriptions")
+
+CHURN_BY_ACCOUNT_LENGTH_BAND_SQL = _with(GOLD_CTES) + _churn_by(
+    "CAST(floor(account_length_months / 12) * 12 AS INTEGER) AS band_start",
+    "fact_subscriptions",
+    group="band_start",
+)
+
+CHURN_BY_STATE_AND_CALLS_SQL = _with(GOLD_CTES) + _churn_by("state_code, customer_service_calls", "fact_subscriptions")
+
+CHURN_BY_CALL_THRESHOLD_SWEEP_SQL = _with(GOLD_CTES) + f""",
+known AS (SELECT customer_service_calls AS calls, is_churned FROM fact_subscriptions
+          WHERE customer_service_calls IS NOT NULL),
+thresholds AS (SELECT CAST(t AS INTEGER) AS t
+               FROM range(0, (SELECT coalesce(max(calls), -1) FROM known) + 1) r(t)),
+split AS (
+  SELECT t.t,
+    (SELECT count(*) FROM known WHERE calls >= t.t) AS ge,
+    (SELECT coalesce(count_if(is_churned), 0) FROM known WHERE calls >= t.t) AS ge_c,
+    (SELECT count(*) FROM known WHERE calls < t.t) AS lt,
+    (SELECT coalesce(count_if(is_churned), 0) FROM known WHERE calls < t.t) AS lt_c
+  FROM thresholds t
+)
+SELECT t AS threshold,
+  CAST(ge AS BIGINT) AS at_or_above, CAST(ge_c AS BIGINT) AS churned_at_or_above,
+  CASE WHEN ge > 0 THEN {_rate("ge_c", "ge")} END AS rate_at_or_above_pct,
+  CAST(lt AS BIGINT) AS below, CAST(lt_c AS BIGINT) AS churned_below,
+  CASE WHEN lt > 0 THEN {_rate("lt_c", "lt")} END AS rate_below_pct
+FROM split"""
+
+CHURNED_REVENUE_BY_STATE_SQL = _with(GOLD_CTES) + f"""
+SELECT state_code,
+  CAST(count_if(is_churned) AS BIGINT) AS churned_subscriptions,
+  CAST(coalesce(sum(CASE WHEN is_churned THEN yearly_amount_spent_usd END), 0) AS DECIMAL(20,2)) AS churned_revenue_usd,
+  CAST(sum(yearly_amount_spent_usd) AS DECIMAL(20,2)) AS total_revenue_usd,
+  CASE WHEN sum(yearly_amount_spent_usd) IS NOT NULL AND sum(yearly_amount_spent_usd) <> 0 THEN
+    {_r("CAST(coalesce(sum(CASE WHEN is_churned THEN yearly_amount_spent_usd END), 0) AS DOUBLE) * 100.0::DOUBLE / CAST(sum(yearly_amount_spent_usd) AS DOUBLE)")}
+  END AS revenue_churn_pct
+FROM enriched GROUP BY state_code"""
+
+DISTINCT_CUSTOMER_REVENUE_BY_STATE_SQL = _with(GOLD_CTES) + """,
+per_customer AS (
+  SELECT DISTINCT state_code, customer_id, yearly_amount_spent_usd FROM enriched
+),
+distinct_spend AS (
+  SELECT state_code, CAST(count(*) AS BIGINT) AS customers,
+    CAST(sum(yearly_amount_spent_usd) AS DECIMAL(20,2)) AS distinct_customer_revenue_usd
+  FROM per_customer GROUP BY state_code
+),
+row_spend AS (
+  SELECT state_code, CAST(sum(yearly_amount_spent_usd) AS DECIMAL(20,2)) AS total_revenue_usd
+  FROM enriched GROUP BY state_code
+)
+SELECT d.state_code, d.customers, d.distinct_customer_revenue_usd, r.total_revenue_usd
+FROM distinct_spend d JOIN row_spend r ON d.state_code IS NOT DISTINCT FROM r.state_code"""
+
+CUSTOMER_SUBSCRIPTION_SUMMARY_SQL = _with(GOLD_CTES) + """
+SELECT customer_id, any_value(email) AS email, any_value(yearly_amount_spent_usd) AS yearly_amount_spent_usd,
+  CAST(count(*) AS BIGINT) AS subscriptions,
+  CAST(count_if(is_churned) AS BIGINT) AS churned_subscriptions,
+  CAST(any_value(yearly_amount_spent_usd) * count(*) AS DECIMAL(20,2)) AS counted_spend_usd
+FROM enriched GROUP BY customer_id"""
+
+CUSTOMERS_WITHOUT_SUBSCRIPTIONS_SQL = _with(GOLD_CTES) + """
+SELECT customer_id, email, yearly_amount_spent_usd FROM dim_customers d
+WHERE NOT EXISTS (SELECT 1 FROM fact_subscriptions f WHERE f.customer_id = d.customer_id)"""
+
+CHURN_BY_AVATAR_SQL = _with(STG_SUBSCRIPTIONS_CTE, STG_CUSTOMERS_CTE) + f"""
+SELECT c.avatar,
+  CAST(count(DISTINCT s.customer_id) AS BIGINT) AS customers,
+  CAST(count(*) AS BIGINT) AS total_subscriptions,
+  CAST(count_if(s.is_churned) AS BIGINT) AS churned_subscriptions,
+  {_rate("count_if(s.is_churned)", "count(*)")} AS churn_rate_pct
+FROM stg_subscriptions s JOIN stg_customers c ON s.customer_id = c.customer_id
+GROUP BY c.avatar"""
+
+RETENTION_CANDIDATES_BY_STATE_SQL = _with(GOLD_CTES) + """
+SELECT state_code, CAST(count(*) AS BIGINT) AS candidates,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+  CAST(sum(yearly_amount_spent_usd) AS DECIMAL(20,2)) AS candidate_spend_usd
+FROM enriched
+WHERE customer_service_calls IS NOT NULL AND customer_service_calls >= 3 AND NOT is_churned
+GROUP BY state_code"""
+
+DUPLICATE_CUSTOMER_EMAILS_SQL = _with(STG_CUSTOMERS_CTE) + """
+SELECT email, CAST(count(*) AS BIGINT) AS rows,
+  min(customer_id) AS first_customer_id, max(customer_id) AS last_customer_id
+FROM stg_customers WHERE email IS NOT NULL
+GROUP BY email HAVING count(*) >= 2"""
+
+ENGAGEMENT_BY_MEMBERSHIP_BAND_SQL = _with(STG_CUSTOMERS_CTE) + f"""
+SELECT CAST(floor(length_of_membership_years) AS INTEGER) AS membership_years,
+  CAST(count(*) AS BIGINT) AS customers,
+  {_mean_money("time_on_app_min")} AS avg_time_on_app_min,
+  {_mean_money("time_on_website_min")} AS avg_time_on_website_min,
+  {_mean_money("yearly_amount_spent_usd")} AS avg_yearly_amount_spent_usd
+FROM stg_customers GROUP BY membership_years"""
+
+MART_RECONCILIATION_SQL = _with(GOLD_CTES, STATE_MART_CTE) + """,
+figures AS (
+  SELECT
+    (SELECT count(*) FROM fact_subscriptions) AS fact_rows,
+    (SELECT count(*) FROM fact_subscriptions f WHERE f.customer_id IS NOT NULL
+       AND NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_id = f.customer_id)) AS orphan_rows,
+    (SELECT coalesce(sum(total_subscriptions), 0) FROM state_mart) AS state_mart_total,
+    (SELECT count(*) FROM fact_subscriptions) AS support_mart_total
+)
+SELECT CAST(fact_rows AS BIGINT) AS fact_rows, CAST(orphan_rows AS BIGINT) AS orphan_rows,
+  CAST(state_mart_total AS BIGINT) AS state_mart_total, CAST(support_mart_total AS BIGINT) AS support_mart_total,
+  support_mart_total = fact_rows AND state_mart_total = fact_rows - orphan_rows AS consistent
+FROM figures"""
+
+_PER_DELIVERY = """
+per_delivery AS (
+  SELECT 'subscriptions' AS dataset, delivery_id, count(*) AS loaded_rows,
+         count(DISTINCT source_line) AS distinct_lines
+  FROM raw_subscriptions GROUP BY delivery_id
+  UNION ALL
+  SELECT 'customers', delivery_id, count(*), count(DISTINCT source_line)
+  FROM raw_customers GROUP BY delivery_id
+)"""
+
+LOAD_RECONCILIATION_SQL = _with(_PER_DELIVERY) + """
+SELECT l.delivery_id, l.file_path, l.dataset, l.delivered_at, l.declared_rows,
+  CAST(coalesce(p.loaded_rows, 0) AS BIGINT) AS loaded_rows,
+  CAST(coalesce(p.distinct_lines, 0) AS BIGINT) AS distinct_lines,
+  CASE WHEN coalesce(p.loaded_rows, 0) = 0 THEN 'missing'
+       WHEN l.declared_rows IS NULL THEN 'unverified'
+       WHEN coalesce(p.loaded_rows, 0) = l.declared_rows THEN 'match'
+       ELSE 'mismatch' END AS status
+FROM landing_files l LEFT JOIN per_delivery p ON p.delivery_id = l.delivery_id AND p.dataset = l.dataset"""
+
+_SUB_COLS = ("state, account_length, area_code, phone, intl_plan, vmail_plan, vmail_message, day_mins, "
+             "day_calls, eve_mins, night_mins, intl_mins, intl_calls, custserv_calls, churn")
+_CUST_COLS = ("email, address, avatar, avg_session_length, time_on_app, time_on_website, "
+              "length_of_membership, yearly_amount_spent")
+
+REDELIVERED_FILES_SQL = _with(_PER_DELIVERY) + f""",
+files AS (
+  SELECT l.dataset, l.file_path, count(*) AS deliveries,
+    count(p.delivery_id) AS loaded_deliveries,
+    min(l.delivered_at) AS first_delivered_at, max(l.delivered_at) AS last_delivered_at
+  FROM landing_files l LEFT JOIN per_delivery p ON p.delivery_id = l.delivery_id AND p.dataset = l.dataset
+  GROUP BY l.dataset, l.file_path HAVING count(*) >= 2
+),
+versions AS (
+  SELECT 'subscriptions' AS dataset, source_file, source_line, count(*) AS n FROM (
+    SELECT DISTINCT source_file, source_line, {_SUB_COLS} FROM raw_subscriptions) GROUP BY ALL
+  UNION ALL
+  SELECT 'customers', source_file, source_line, count(*) FROM (
+    SELECT DISTINCT source_file, source_line, {_CUST_COLS} FROM raw_customers) GROUP BY ALL
+),
+changed AS (
+  SELECT dataset, source_file, count(*) AS changed_lines FROM versions WHERE n >= 2 GROUP BY dataset, source_file
+)
+SELECT f.dataset, f.file_path, CAST(f.deliveries AS BIGINT) AS deliveries,
+  CAST(f.loaded_deliveries AS BIGINT) AS loaded_deliveries, f.first_delivered_at, f.last_delivered_at,
+  CAST(coalesce(c.changed_lines, 0) AS BIGINT) AS changed_lines
+FROM files f LEFT JOIN changed c ON c.dataset = f.dataset AND c.source_file = f.file_path"""
+
+LATE_DELIVERIES_SQL = """
+WITH dated AS (
+  SELECT *, CAST(regexp_extract(file_path, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS path_date
+  FROM landing_files
+),
+timed AS (
+  SELECT *, CAST(floor((epoch_us(delivered_at) - epoch_us(CAST(path_date AS TIMESTAMP))) / 3600000000) AS BIGINT)
+    AS hours_late
+  FROM dated
+)
+SELECT delivery_id, dataset, file_path, path_date, delivered_at, hours_late FROM timed WHERE hours_late > 48"""
+
+DAILY_LOAD_VOLUME_SQL = _with(_PER_DELIVERY) + """
+SELECT l.dataset, CAST(timezone('UTC', l.delivered_at) AS DATE) AS delivery_date,
+  CAST(count(*) AS BIGINT) AS deliveries,
+  CAST(count(*) - count(p.delivery_id) AS BIGINT) AS empty_deliveries,
+  CAST(coalesce(sum(p.loaded_rows), 0) AS BIGINT) AS loaded_rows
+FROM landing_files l LEFT JOIN per_delivery p ON p.delivery_id = l.delivery_id AND p.dataset = l.dataset
+GROUP BY l.dataset, delivery_date"""
+
+DUPLICATE_RAW_ROWS_SQL = f"""
+SELECT 'subscriptions' AS dataset, delivery_id, source_line, source_file, CAST(count(*) AS BIGINT) AS copies
+FROM raw_subscriptions GROUP BY {_SUB_COLS}, source_file, source_line, delivery_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'customers', delivery_id, source_line, source_file, CAST(count(*) AS BIGINT)
+FROM raw_customers GROUP BY {_CUST_COLS}, source_file, source_line, delivery_id HAVING count(*) >= 2"""
+
+
+def _profile(table: str, columns: str, text: set[str]) -> str:
+    parts = []
+    for c in [x.strip() for x in columns.split(",")]:
+        if c in text:
+            blank = f"count_if({c} IS NOT NULL AND length({_trim(c)}) = 0)"
+            padded = f"count_if({c} IS NOT NULL AND {_trim(c)} <> {c})"
+        else:
+            blank = padded = "NULL"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, CAST({blank} AS BIGINT) AS blank, "
+            f"CAST({padded} AS BIGINT) AS padded, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values "
+            f"FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_SUBSCRIPTION_PROFILE_SQL = _profile(
+    "raw_subscriptions", _SUB_COLS, {"state", "phone", "intl_plan", "vmail_plan", "churn"}
+)
+
+RAW_CUSTOMER_PROFILE_SQL = _profile("raw_customers", _CUST_COLS, {"email", "address", "avatar"})

@@ -11,25 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.operators import quality
-from churnlake.operators.joins import matched_facts, orphan_facts
+from churnlake.operators.joins import matched_facts, orphan_facts, star_join
 from churnlake.operators.keys import TOP_K_LIMIT
-from churnlake.plans import marts, models
+from churnlake.functions import normalize_text, to_money
+from churnlake.plans import analyses, loading, marts, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
-from churnlake.sources.raw_tables import raw_customers, raw_subscriptions
+from churnlake.sources.raw_tables import landing_files, raw_customers, raw_subscriptions
 
 
-def fact_from_raw(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
-    """The gold subscription fact computed from the raw subscriptions."""
-    return models.fact_subscriptions(models.stg_subscriptions(raw_subscriptions(spark, data_dir), modulus))
+# Columns of the fact and dimension that the state-level marts read.
+MART_FACT_COLUMNS = ("customer_id", "state_code", "customer_service_calls", "is_churned")
+SPEND_DIM_COLUMNS = ("customer_id", "yearly_amount_spent_usd")
 
 
-def dim_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full gold customer dimension computed from the raw customers."""
-    return models.dim_customers(models.stg_customers(raw_customers(spark, data_dir)))
+def fact_from_raw(
+    spark: SparkSession,
+    data_dir: str,
+    modulus: int = DEFAULT_MODULUS,
+    columns=models.FACT_SUBSCRIPTION_COLUMNS,
+) -> DataFrame:
+    """Gold subscription fact columns computed from the raw subscriptions.
+
+    Only the raw inputs of ``columns`` go through the keying shuffle.
+    """
+    return models.stg_subscriptions(raw_subscriptions(spark, data_dir), modulus, columns=columns)
+
+
+def dim_from_raw(spark: SparkSession, data_dir: str, columns=models.DIM_CUSTOMER_COLUMNS) -> DataFrame:
+    """The full gold customer dimension (or some of its columns) from the raw customers."""
+    return models.stg_customers(raw_customers(spark, data_dir), columns=columns)
 
 
-def reachable_dim(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS):
+def reachable_dim(
+    spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS, columns=models.DIM_CUSTOMER_COLUMNS
+):
     """Customer dimension rows that a subscription can point at, and their key bound.
 
     Round-robin assignment only produces customer ids 1..modulus, so for a
@@ -39,13 +55,25 @@ def reachable_dim(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MOD
     """
     raw = raw_customers(spark, data_dir)
     if modulus <= TOP_K_LIMIT:
-        return models.dim_customers(models.leading_customers(raw, modulus)), modulus
-    return models.dim_customers(models.stg_customers(raw)), None
+        return models.leading_customers(raw, modulus, columns=columns), modulus
+    return models.stg_customers(raw, columns=columns), None
 
 
-def enriched_from_raw(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
-    dim, bound = reachable_dim(spark, data_dir, modulus)
-    return marts.enriched_subscriptions(fact_from_raw(spark, data_dir, modulus), dim, bound)
+def enriched_from_raw(
+    spark: SparkSession,
+    data_dir: str,
+    modulus: int = DEFAULT_MODULUS,
+    fact_columns=models.FACT_SUBSCRIPTION_COLUMNS,
+    dim_columns=models.DIM_CUSTOMER_COLUMNS,
+) -> DataFrame:
+    """Fact rows joined to their customers: fact columns, then dimension columns."""
+    dim, bound = reachable_dim(spark, data_dir, modulus, dim_columns)
+    return star_join(fact_from_raw(spark, data_dir, modulus, fact_columns), dim, "customer_id", bound)
+
+
+def state_enriched(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """The joined rows the state-level marts aggregate, with only the columns they read."""
+    return enriched_from_raw(spark, data_dir, modulus, MART_FACT_COLUMNS, SPEND_DIM_COLUMNS)
 
 
 # Keys --------------------------------------------------------------------------------------------
@@ -97,13 +125,13 @@ def enriched_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DE
 
 def matched_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Fact subscriptions that have a customer, without customer columns."""
-    dim, bound = reachable_dim(spark, data_dir, modulus)
+    dim, bound = reachable_dim(spark, data_dir, modulus, ("customer_id",))
     return matched_facts(fact_from_raw(spark, data_dir, modulus), dim, "customer_id", bound)
 
 
 def orphan_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Fact subscriptions whose customer key has no customer row."""
-    dim, bound = reachable_dim(spark, data_dir, modulus)
+    dim, bound = reachable_dim(spark, data_dir, modulus, ("customer_id",))
     return orphan_facts(fact_from_raw(spark, data_dir, modulus), dim, "customer_id", bound)
 
 
@@ -112,49 +140,59 @@ def orphan_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DEFA
 
 def churn_by_state(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Per state churn, support calls and summed spend, highest churn rate first."""
-    return marts.churn_by_state(enriched_from_raw(spark, data_dir, modulus))
+    return marts.churn_by_state(state_enriched(spark, data_dir, modulus))
 
 
 def support_calls_impact(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Churn per number of support calls over every fact subscription."""
-    return marts.support_calls_impact(fact_from_raw(spark, data_dir, modulus))
+    calls = ("customer_service_calls", "is_churned")
+    return marts.support_calls_impact(fact_from_raw(spark, data_dir, modulus, calls))
 
 
 def churn_by_state_mean_spend(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """The state mart with mean instead of summed spend."""
-    return marts.churn_by_state_mean_spend(enriched_from_raw(spark, data_dir, modulus))
+    return marts.churn_by_state_mean_spend(state_enriched(spark, data_dir, modulus))
 
 
 def support_calls_impact_matched(
     spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS
 ) -> DataFrame:
     """The support-call mart over subscriptions that have a customer, descending."""
-    dim, bound = reachable_dim(spark, data_dir, modulus)
-    return marts.support_calls_impact_matched(fact_from_raw(spark, data_dir, modulus), dim, bound)
+    dim, bound = reachable_dim(spark, data_dir, modulus, ("customer_id",))
+    fact = fact_from_raw(spark, data_dir, modulus, ("customer_id", "customer_service_calls", "is_churned"))
+    return marts.support_calls_impact_matched(fact, dim, bound)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Headline figures rolled up from the state mart."""
-    return marts.dashboard_kpis(marts.churn_by_state_unordered(enriched_from_raw(spark, data_dir, modulus)))
+    return marts.dashboard_kpis(marts.churn_by_state_unordered(state_enriched(spark, data_dir, modulus)))
 
 
 def top_churn_states(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS, k: int = 10) -> DataFrame:
     """The ``k`` states with the highest churn rate."""
-    return marts.top_churn_states(marts.churn_by_state_unordered(enriched_from_raw(spark, data_dir, modulus)), k)
+    return marts.top_churn_states(marts.churn_by_state_unordered(state_enriched(spark, data_dir, modulus)), k)
 
 
 def churn_by_call_threshold(
     spark: SparkSession, data_dir: str, threshold: int = 4, modulus: int = DEFAULT_MODULUS
 ) -> DataFrame:
     """Churn at or above a support-call threshold against below it."""
-    return marts.churn_by_call_threshold(fact_from_raw(spark, data_dir, modulus), threshold)
+    calls = ("customer_service_calls", "is_churned")
+    return marts.churn_by_call_threshold(fact_from_raw(spark, data_dir, modulus, calls), threshold)
 
 
 def retention_candidates(
     spark: SparkSession, data_dir: str, min_calls: int = 3, modulus: int = DEFAULT_MODULUS
 ) -> DataFrame:
     """Subscriptions not churned that reached ``min_calls`` support calls, with customer details."""
-    return marts.retention_candidates(enriched_from_raw(spark, data_dir, modulus), min_calls)
+    enriched = enriched_from_raw(
+        spark,
+        data_dir,
+        modulus,
+        ("subscription_id", "customer_id", "state_code", "customer_service_calls", "is_churned"),
+        ("customer_id", "email", "yearly_amount_spent_usd"),
+    )
+    return marts.retention_candidates(enriched, min_calls)
 
 
 # Quality -----------------------------------------------------------------------------------------
@@ -162,9 +200,198 @@ def retention_candidates(
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """The six declared checks over the gold tables built from the raw tables."""
-    return quality.warehouse_quality_report(dim_from_raw(spark, data_dir), fact_from_raw(spark, data_dir, modulus))
+    dim = dim_from_raw(spark, data_dir, ("customer_id",))
+    fact = fact_from_raw(spark, data_dir, modulus, ("subscription_id", "customer_id"))
+    return quality.warehouse_quality_report(dim, fact)
 
 
 def key_uniqueness_violations(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Each primary-key value of the gold tables that occurs more than once."""
-    return quality.key_uniqueness_violations(dim_from_raw(spark, data_dir), fact_from_raw(spark, data_dir, modulus))
+    dim = dim_from_raw(spark, data_dir, ("customer_id",))
+    fact = fact_from_raw(spark, data_dir, modulus, ("subscription_id",))
+    return quality.key_uniqueness_violations(dim, fact)
+
+
+# Breakdowns and summaries -------------------------------------------------------------------------
+
+
+def churn_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw churn label spelling, its rows and how it is parsed."""
+    return analyses.churn_label_values(raw_subscriptions(spark, data_dir))
+
+
+def state_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw state spelling and the state code it becomes."""
+    return analyses.state_code_variants(raw_subscriptions(spark, data_dir))
+
+
+def churn_by_area_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per phone area code over all silver subscriptions."""
+    stg = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("area_code", "is_churned"))
+    return analyses.churn_by(stg, "area_code")
+
+
+def churn_by_international_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per stored international-plan value."""
+    fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("has_international_plan", "is_churned"))
+    return analyses.churn_by(fact, "has_international_plan")
+
+
+def churn_by_vmail_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per stored voicemail-plan value."""
+    fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("has_vmail_plan", "is_churned"))
+    return analyses.churn_by(fact, "has_vmail_plan")
+
+
+def churn_by_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per combination of international and voicemail plan values."""
+    fact = fact_from_raw(
+        spark, data_dir, DEFAULT_MODULUS, ("has_international_plan", "has_vmail_plan", "is_churned")
+    )
+    return analyses.churn_by(fact, "has_international_plan", "has_vmail_plan")
+
+
+def churn_by_account_length_band(spark: SparkSession, data_dir: str, band: int = 12) -> DataFrame:
+    """Churn per tenure band of ``band`` months."""
+    fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("account_length_months", "is_churned"))
+    return analyses.churn_by_account_length_band(fact, band)
+
+
+def churn_by_state_and_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per state and number of support calls."""
+    fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("state_code", "customer_service_calls", "is_churned"))
+    return analyses.churn_by(fact, "state_code", "customer_service_calls")
+
+
+def churn_by_call_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn at or above against below every support-call threshold."""
+    fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("customer_service_calls", "is_churned"))
+    return analyses.churn_by_call_threshold_sweep(fact)
+
+
+def churned_revenue_by_state(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """Spend on churned subscriptions per state and its share of the state's spend."""
+    return analyses.churned_revenue_by_state(state_enriched(spark, data_dir, modulus))
+
+
+def distinct_customer_revenue_by_state(
+    spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS
+) -> DataFrame:
+    """Per state, spend of its distinct customers beside the per-subscription sum."""
+    return analyses.distinct_customer_revenue_by_state(state_enriched(spark, data_dir, modulus))
+
+
+def approx_spend_quantiles_by_state(
+    spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS
+) -> DataFrame:
+    """Approximate median and 90th percentile of joined spend per state."""
+    return analyses.approx_spend_quantiles_by_state(state_enriched(spark, data_dir, modulus))
+
+
+def customer_subscription_summary(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """Per customer with subscriptions: how many, how many churned, and counted spend."""
+    enriched = enriched_from_raw(
+        spark, data_dir, modulus, ("customer_id", "is_churned"), ("customer_id", "email", "yearly_amount_spent_usd")
+    )
+    return analyses.customer_subscription_summary(enriched)
+
+
+def customers_without_subscriptions(
+    spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS
+) -> DataFrame:
+    """Customers that no subscription maps to."""
+    dim = dim_from_raw(spark, data_dir, ("customer_id", "email", "yearly_amount_spent_usd"))
+    fact = fact_from_raw(spark, data_dir, modulus, ("customer_id",))
+    bound = modulus if modulus <= TOP_K_LIMIT else None
+    return analyses.customers_without_subscriptions(dim, fact, bound)
+
+
+def churn_by_avatar(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """Churn per customer avatar colour."""
+    customers, bound = reachable_dim(spark, data_dir, modulus, ("customer_id", "avatar"))
+    subs = fact_from_raw(spark, data_dir, modulus, ("customer_id", "is_churned"))
+    return analyses.churn_by_avatar(subs, customers, bound)
+
+
+def retention_candidates_by_state(
+    spark: SparkSession, data_dir: str, min_calls: int = 3, modulus: int = DEFAULT_MODULUS
+) -> DataFrame:
+    """Count and spend of retention candidates per state."""
+    return analyses.retention_candidates_by_state(retention_candidates(spark, data_dir, min_calls, modulus))
+
+
+def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised e-mails held by more than one silver customer row."""
+    return analyses.duplicate_customer_emails(dim_from_raw(spark, data_dir, ("customer_id", "email")))
+
+
+def approx_distinct_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows and an estimate of distinct normalised e-mails."""
+    emails = raw_customers(spark, data_dir).select(normalize_text("email").alias("email"))
+    return analyses.approx_distinct_emails(emails)
+
+
+def engagement_by_membership_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, app and web time and spend per whole year of membership."""
+    raw = raw_customers(spark, data_dir)
+    cleaned = raw.select(
+        to_money("length_of_membership").alias("length_of_membership_years"),
+        to_money("time_on_app").alias("time_on_app_min"),
+        to_money("time_on_website").alias("time_on_website_min"),
+        to_money("yearly_amount_spent").alias("yearly_amount_spent_usd"),
+    )
+    return analyses.engagement_by_membership_band(cleaned)
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """One row checking that both marts add up to the fact, less orphans for the state mart."""
+    fact = fact_from_raw(spark, data_dir, modulus, ("customer_id", "state_code", "customer_service_calls", "is_churned"))
+    dim, bound = reachable_dim(spark, data_dir, modulus, ("customer_id", "yearly_amount_spent_usd"))
+    state_mart = marts.churn_by_state_unordered(star_join(fact, dim, "customer_id", bound))
+    support_mart = marts.support_calls_impact_unordered(fact)
+    orphans = orphan_facts(fact, dim.select("customer_id"), "customer_id", bound)
+    return marts.mart_reconciliation(fact, orphans, state_mart, support_mart)
+
+
+# Loading operations -------------------------------------------------------------------------------
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file delivery, records loaded against records declared."""
+    return loading.load_reconciliation(
+        landing_files(spark, data_dir), raw_subscriptions(spark, data_dir), raw_customers(spark, data_dir)
+    )
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered more than once and the records that changed between deliveries."""
+    return loading.redelivered_files(
+        landing_files(spark, data_dir), raw_subscriptions(spark, data_dir), raw_customers(spark, data_dir)
+    )
+
+
+def late_deliveries(spark: SparkSession, data_dir: str, max_hours: int = 48) -> DataFrame:
+    """Deliveries that arrived more than ``max_hours`` after their path date."""
+    return loading.late_deliveries(landing_files(spark, data_dir), max_hours)
+
+
+def daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and loaded records per dataset and delivery day."""
+    return loading.daily_load_volume(
+        landing_files(spark, data_dir), raw_subscriptions(spark, data_dir), raw_customers(spark, data_dir)
+    )
+
+
+def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records that one delivery appended more than once."""
+    return loading.duplicate_raw_rows(raw_subscriptions(spark, data_dir), raw_customers(spark, data_dir))
+
+
+def raw_subscription_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw subscription records."""
+    return loading.raw_subscription_profile(raw_subscriptions(spark, data_dir))
+
+
+def raw_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw customer records."""
+    return loading.raw_customer_profile(raw_customers(spark, data_dir))

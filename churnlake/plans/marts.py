@@ -36,7 +36,8 @@ ENRICHED_DIM_COLUMNS = ("email", "address", "length_of_membership_years", "yearl
 
 def enriched_subscriptions(fact: DataFrame, dim: DataFrame, max_key: int | None = None) -> DataFrame:
     """Each fact subscription with its customer's attributes (inner star join)."""
-    return star_join(fact, dim.select("customer_id", *ENRICHED_DIM_COLUMNS), "customer_id", max_key)
+    dim_cols = [c for c in ENRICHED_DIM_COLUMNS if c in dim.columns]
+    return star_join(fact, dim.select("customer_id", *dim_cols), "customer_id", max_key)
 
 
 def state_order(df: DataFrame, rate: str = "churn_rate_pct") -> DataFrame:
@@ -163,3 +164,24 @@ def retention_candidates(enriched: DataFrame, min_calls: int = 3) -> DataFrame:
         "email",
         "yearly_amount_spent_usd",
     )
+
+
+def mart_reconciliation(
+    fact: DataFrame, orphans: DataFrame, state_mart: DataFrame, support_mart: DataFrame
+) -> DataFrame:
+    """One row: fact rows, orphans, both mart totals and whether they add up."""
+    figures = (
+        fact.agg(F.lit("fact_rows").alias("figure"), row_count().alias("value"))
+        .unionByName(orphans.agg(F.lit("orphan_rows").alias("figure"), row_count().alias("value")))
+        .unionByName(state_mart.agg(F.lit("state_mart_total").alias("figure"), F.sum("total_subscriptions").alias("value")))
+        .unionByName(support_mart.agg(F.lit("support_mart_total").alias("figure"), F.sum("total_customers").alias("value")))
+    )
+
+    def figure(name: str):
+        return F.coalesce(F.sum(F.when(F.col("figure") == name, F.col("value"))), F.lit(0)).cast("bigint").alias(name)
+
+    row = figures.agg(*[figure(n) for n in ("fact_rows", "orphan_rows", "state_mart_total", "support_mart_total")])
+    consistent = (F.col("support_mart_total") == F.col("fact_rows")) & (
+        F.col("state_mart_total") == F.col("fact_rows") - F.col("orphan_rows")
+    )
+    return row.select("fact_rows", "orphan_rows", "state_mart_total", "support_mart_total", consistent.alias("consistent"))

@@ -116,60 +116,92 @@ def customer_keys(raw: DataFrame, partitions: int | None = None, keep=()) -> Dat
     return numbered.select(*FILE_ORDER, "customer_id", *keep)
 
 
-def clean_subscriptions(keyed: DataFrame) -> DataFrame:
-    """Row-wise silver cleaning of keyed raw subscriptions."""
+# Silver subscription columns computed from raw columns: (raw input, expression).
+_SUBSCRIPTION_EXPRESSIONS = {
+    "state_code": ("state", lambda: trim_text("state")),
+    "account_length_months": ("account_length", lambda: to_int("account_length")),
+    "area_code": ("area_code", lambda: to_int("area_code")),
+    "has_international_plan": ("intl_plan", lambda: F.col("intl_plan").cast("string")),
+    "has_vmail_plan": ("vmail_plan", lambda: F.col("vmail_plan").cast("string")),
+    "vmail_messages_count": ("vmail_message", lambda: to_int("vmail_message")),
+    "customer_service_calls": ("custserv_calls", lambda: to_int("custserv_calls")),
+    "is_churned": ("churn", lambda: parse_flag("churn")),
+}
+
+# Silver customer columns computed from raw columns: (raw input, expression).
+_CUSTOMER_EXPRESSIONS = {
+    "email": ("email", lambda: normalize_text("email")),
+    "address": ("address", lambda: flatten_lines("address")),
+    "avatar": ("avatar", lambda: normalize_text("avatar")),
+    "avg_session_length_min": ("avg_session_length", lambda: to_money("avg_session_length")),
+    "time_on_app_min": ("time_on_app", lambda: to_money("time_on_app")),
+    "time_on_website_min": ("time_on_website", lambda: to_money("time_on_website")),
+    "length_of_membership_years": ("length_of_membership", lambda: to_money("length_of_membership")),
+    "yearly_amount_spent_usd": ("yearly_amount_spent", lambda: to_money("yearly_amount_spent")),
+}
+
+
+def require_columns(df: DataFrame, columns) -> None:
+    """Stop with a clear message when a raw input column is missing."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"raw input lacks columns {missing}")
+
+
+def _inputs(expressions: dict, columns) -> list[str]:
+    return [expressions[c][0] for c in columns if c in expressions]
+
+
+def _cleaned(keyed: DataFrame, expressions: dict, columns) -> DataFrame:
     return keyed.select(
-        F.col("subscription_id"),
-        F.col("customer_id"),
-        trim_text("state").alias("state_code"),
-        to_int("account_length").alias("account_length_months"),
-        to_int("area_code").alias("area_code"),
-        F.col("intl_plan").cast("string").alias("has_international_plan"),
-        F.col("vmail_plan").cast("string").alias("has_vmail_plan"),
-        to_int("vmail_message").alias("vmail_messages_count"),
-        to_int("custserv_calls").alias("customer_service_calls"),
-        parse_flag("churn").alias("is_churned"),
+        *[(expressions[c][1]() if c in expressions else F.col(c)).alias(c) for c in columns]
     )
 
 
-def clean_customers(keyed: DataFrame) -> DataFrame:
+def clean_subscriptions(keyed: DataFrame, columns=STG_SUBSCRIPTION_COLUMNS) -> DataFrame:
+    """Row-wise silver cleaning of keyed raw subscriptions."""
+    return _cleaned(keyed, _SUBSCRIPTION_EXPRESSIONS, columns)
+
+
+def clean_customers(keyed: DataFrame, columns=STG_CUSTOMER_COLUMNS) -> DataFrame:
     """Row-wise silver cleaning of keyed raw customers."""
-    return keyed.select(
-        F.col("customer_id"),
-        normalize_text("email").alias("email"),
-        flatten_lines("address").alias("address"),
-        normalize_text("avatar").alias("avatar"),
-        to_money("avg_session_length").alias("avg_session_length_min"),
-        to_money("time_on_app").alias("time_on_app_min"),
-        to_money("time_on_website").alias("time_on_website_min"),
-        to_money("length_of_membership").alias("length_of_membership_years"),
-        to_money("yearly_amount_spent").alias("yearly_amount_spent_usd"),
-    )
+    return _cleaned(keyed, _CUSTOMER_EXPRESSIONS, columns)
 
 
 def stg_subscriptions(
-    raw: DataFrame, modulus: int = DEFAULT_MODULUS, partitions: int | None = None
+    raw: DataFrame,
+    modulus: int = DEFAULT_MODULUS,
+    partitions: int | None = None,
+    columns=STG_SUBSCRIPTION_COLUMNS,
 ) -> DataFrame:
-    """Silver subscriptions: keyed in file order, customer assigned round-robin."""
-    keyed = subscription_keys(raw, modulus, partitions, keep=SUBSCRIPTION_INPUTS)
-    return clean_subscriptions(keyed)
+    """Silver subscriptions: keyed in file order, customer assigned round-robin.
+
+    ``columns`` selects which silver columns to produce; only their raw inputs
+    travel through the keying shuffle.
+    """
+    require_columns(raw, (*FILE_ORDER, *SUBSCRIPTION_INPUTS))
+    keyed = subscription_keys(raw, modulus, partitions, keep=_inputs(_SUBSCRIPTION_EXPRESSIONS, columns))
+    return clean_subscriptions(keyed, columns)
 
 
-def stg_customers(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+def stg_customers(raw: DataFrame, partitions: int | None = None, columns=STG_CUSTOMER_COLUMNS) -> DataFrame:
     """Silver customers: keyed in file order, e-mail, avatar, address and measures cleaned."""
-    keyed = customer_keys(raw, partitions, keep=CUSTOMER_INPUTS)
-    return clean_customers(keyed)
+    require_columns(raw, (*FILE_ORDER, *CUSTOMER_INPUTS))
+    keyed = customer_keys(raw, partitions, keep=_inputs(_CUSTOMER_EXPRESSIONS, columns))
+    return clean_customers(keyed, columns)
 
 
-def leading_customers(raw: DataFrame, k: int) -> DataFrame:
+def leading_customers(raw: DataFrame, k: int, columns=STG_CUSTOMER_COLUMNS) -> DataFrame:
     """The silver rows of the first ``k`` customers in file order.
 
     Subscriptions only ever point at customers 1..modulus, so the marts need
     no more of the dimension than this; it is selected as a top-k instead of
     numbering every customer.
     """
-    keyed = first_rows(raw.select(*FILE_ORDER, *CUSTOMER_INPUTS), FILE_ORDER, "customer_id", k)
-    return clean_customers(keyed)
+    require_columns(raw, (*FILE_ORDER, *CUSTOMER_INPUTS))
+    keep = _inputs(_CUSTOMER_EXPRESSIONS, columns)
+    keyed = first_rows(raw.select(*FILE_ORDER, *keep), FILE_ORDER, "customer_id", k)
+    return clean_customers(keyed, columns)
 
 
 def dim_customers(stg: DataFrame) -> DataFrame:
