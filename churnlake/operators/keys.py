@@ -33,6 +33,16 @@ from pyspark.sql import functions as F
 # Lineage columns that give a raw record's place in the delivered files.
 FILE_ORDER = ("source_file", "delivery_id", "source_line")
 
+
+def file_order(df: DataFrame) -> tuple[str, str, str]:
+    """The lineage columns of ``df`` in file order.
+
+    Landed tables give a record's place by ``source_line``; tables loaded from
+    CSV by ``record_no``. Both sort the records of a file the same way.
+    """
+    place = "source_line" if "source_line" in df.columns else "record_no"
+    return ("source_file", "delivery_id", place)
+
 # Above this many rows a "first k rows" selection is not kept in task memory;
 # the full numbering and a shuffled join are used instead.
 TOP_K_LIMIT = 1_000_000

@@ -483,3 +483,24 @@ RAW_SUBSCRIPTION_PROFILE_SQL = _profile(
 )
 
 RAW_CUSTOMER_PROFILE_SQL = _profile("raw_customers", _CUST_COLS, {"email", "address", "avatar"})
+
+
+def _relation_counts(support_source: str) -> str:
+    return _with(GOLD_CTES) + f"""
+SELECT 'bronze' AS layer, 'raw_customers' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM raw_customers
+UNION ALL SELECT 'bronze', 'raw_subscriptions', count(*) FROM raw_subscriptions
+UNION ALL SELECT 'silver', 'stg_customers', count(*) FROM stg_customers
+UNION ALL SELECT 'silver', 'stg_subscriptions', count(*) FROM stg_subscriptions
+UNION ALL SELECT 'gold', 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'gold', 'fact_subscriptions', count(*) FROM fact_subscriptions
+UNION ALL SELECT 'gold', 'mart_churn_by_state', count(DISTINCT coalesce(state_code, chr(0) || 'null'))
+  FROM enriched
+UNION ALL SELECT 'gold', 'mart_support_calls_impact', count(*)
+  FROM (SELECT DISTINCT customer_service_calls FROM {support_source})"""
+
+
+BUILD_WAREHOUSE_SQL = _relation_counts("fact_subscriptions")
+
+BUILD_WAREHOUSE_SCRIPTED_SQL = _relation_counts(
+    "fact_subscriptions f WHERE EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_id = f.customer_id)"
+)

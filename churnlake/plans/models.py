@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions import flatten_lines, normalize_text, parse_flag, to_int, to_money, trim_text
-from churnlake.operators.keys import FILE_ORDER, first_rows, number_rows, round_robin_key
+from churnlake.operators.keys import file_order, first_rows, number_rows, round_robin_key
 
 DEFAULT_MODULUS = 500
 
@@ -101,9 +101,10 @@ def subscription_keys(
 
     ``keep`` names further raw columns to carry along with the keys.
     """
-    numbered = number_rows(raw.select(*FILE_ORDER, *keep), FILE_ORDER, "subscription_id", partitions)
+    order = file_order(raw)
+    numbered = number_rows(raw.select(*order, *keep), order, "subscription_id", partitions)
     return numbered.select(
-        *FILE_ORDER,
+        *order,
         "subscription_id",
         round_robin_key("subscription_id", modulus).alias("customer_id"),
         *keep,
@@ -112,8 +113,9 @@ def subscription_keys(
 
 def customer_keys(raw: DataFrame, partitions: int | None = None, keep=()) -> DataFrame:
     """Lineage and ``customer_id``, the record's position 1..N in file order."""
-    numbered = number_rows(raw.select(*FILE_ORDER, *keep), FILE_ORDER, "customer_id", partitions)
-    return numbered.select(*FILE_ORDER, "customer_id", *keep)
+    order = file_order(raw)
+    numbered = number_rows(raw.select(*order, *keep), order, "customer_id", partitions)
+    return numbered.select(*order, "customer_id", *keep)
 
 
 # Silver subscription columns computed from raw columns: (raw input, expression).
@@ -179,14 +181,14 @@ def stg_subscriptions(
     ``columns`` selects which silver columns to produce; only their raw inputs
     travel through the keying shuffle.
     """
-    require_columns(raw, (*FILE_ORDER, *SUBSCRIPTION_INPUTS))
+    require_columns(raw, (*file_order(raw), *SUBSCRIPTION_INPUTS))
     keyed = subscription_keys(raw, modulus, partitions, keep=_inputs(_SUBSCRIPTION_EXPRESSIONS, columns))
     return clean_subscriptions(keyed, columns)
 
 
 def stg_customers(raw: DataFrame, partitions: int | None = None, columns=STG_CUSTOMER_COLUMNS) -> DataFrame:
     """Silver customers: keyed in file order, e-mail, avatar, address and measures cleaned."""
-    require_columns(raw, (*FILE_ORDER, *CUSTOMER_INPUTS))
+    require_columns(raw, (*file_order(raw), *CUSTOMER_INPUTS))
     keyed = customer_keys(raw, partitions, keep=_inputs(_CUSTOMER_EXPRESSIONS, columns))
     return clean_customers(keyed, columns)
 
@@ -198,9 +200,10 @@ def leading_customers(raw: DataFrame, k: int, columns=STG_CUSTOMER_COLUMNS) -> D
     no more of the dimension than this; it is selected as a top-k instead of
     numbering every customer.
     """
-    require_columns(raw, (*FILE_ORDER, *CUSTOMER_INPUTS))
+    require_columns(raw, (*file_order(raw), *CUSTOMER_INPUTS))
     keep = _inputs(_CUSTOMER_EXPRESSIONS, columns)
-    keyed = first_rows(raw.select(*FILE_ORDER, *keep), FILE_ORDER, "customer_id", k)
+    order = file_order(raw)
+    keyed = first_rows(raw.select(*order, *keep), order, "customer_id", k)
     return clean_customers(keyed, columns)
 
 

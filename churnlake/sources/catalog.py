@@ -50,9 +50,25 @@ def replace_table(df: DataFrame, layer: str, name: str, partition_by=()) -> str:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(target)
+    spark.catalog.refreshTable(target)
     return target
 
 
+def append_to_table(df: DataFrame, layer: str, name: str) -> str:
+    """Append ``df`` to table ``layer.name`` at its fixed location, creating it if missing."""
+    spark = df.sparkSession
+    ensure_schemas(spark, [layer])
+    target = qualified(layer, name)
+    location = table_location(spark, layer, name)
+    df.write.mode("append").format("parquet").option("path", location).saveAsTable(target)
+    spark.catalog.refreshTable(target)
+    return target
+
+
+def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
+    return spark.catalog.tableExists(f"{layer.strip()}.{name}")
+
+
 def register_parquet(spark: SparkSession, layer: str, name: str, path: str) -> str:
     """Publish existing Parquet data at ``path`` as table ``layer.name`` without copying it."""
     ensure_schemas(spark, [layer])
@@ -74,11 +90,18 @@ def replace_view(spark: SparkSession, layer: str, name: str, sql: str) -> str:
 
 
 def _is_table(spark: SparkSession, layer: str, name: str) -> bool:
-    if not spark.catalog.tableExists(name, layer.strip()):
+    if not spark.catalog.tableExists(f"{layer.strip()}.{name}"):
         return False
     return spark.catalog.getTable(f"{layer.strip()}.{name}").tableType != "VIEW"
 
 
 def scan_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """Full scan of a table or view by layer and name."""
-    return spark.table(qualified(layer, name))
+    """Full scan of a table or view by layer and name.
+
+    The table's file listing is refreshed first: streaming queries append
+    through their own session, whose writes another session's cached listing
+    would not show.
+    """
+    target = qualified(layer, name)
+    spark.catalog.refreshTable(target)
+    return spark.table(target)
