@@ -14,7 +14,7 @@ from churnlake.operators import quality
 from churnlake.operators.joins import matched_facts, orphan_facts, star_join
 from churnlake.operators.keys import TOP_K_LIMIT
 from churnlake.functions import normalize_text, to_money
-from churnlake.plans import analyses, loading, marts, models
+from churnlake.plans import analyses, loading, marts, models, risk
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
 from churnlake.sources.raw_tables import landing_files, raw_customers, raw_subscriptions
@@ -395,3 +395,11 @@ def raw_subscription_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the raw customer records."""
     return loading.raw_customer_profile(raw_customers(spark, data_dir))
+
+
+# Churn risk ---------------------------------------------------------------------------------------
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """Churn probability of each held-out subscription from a model fitted on the others."""
+    return risk.train_and_score(raw_subscriptions(spark, data_dir), modulus)
