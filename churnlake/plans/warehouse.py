@@ -150,7 +150,8 @@ class BuildLog:
         return builds[0]["build_id"], set(builds[0]["steps"])
 
 
-def _views(spark: SparkSession, variant: str) -> None:
+def publish_views(spark: SparkSession, variant: str) -> None:
+    """Publish the two mart views of ``variant`` over the gold tables."""
     state_sql, support_sql = VIEWS[variant]
     catalog.replace_view(spark, "gold", "mart_churn_by_state", state_sql)
     catalog.replace_view(spark, "gold", "mart_support_calls_impact", support_sql)
@@ -207,7 +208,7 @@ def build_from_bronze(
     step("silver.stg_subscriptions", silver_subscriptions)
     step("gold.dim_customers", gold_customers)
     step("gold.fact_subscriptions", gold_subscriptions)
-    _views(spark, variant)
+    publish_views(spark, variant)
     log.record(build_id, key, "done")
     return relation_counts(spark)
 

@@ -9,6 +9,7 @@ next run replaces it, and dropping a catalog entry never deletes data.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,22 @@ def replace_table(df: DataFrame, layer: str, name: str, partition_by=()) -> str:
     return target
 
 
+def replace_table_by_generation(df: DataFrame, layer: str, name: str) -> str:
+    """Replace ``layer.name`` with ``df`` even when ``df`` reads that table.
+
+    The rows are written to a new folder beside the table's location and the
+    catalog entry is then pointed at it, so readers see either the old rows
+    or the new ones. Earlier folders are left in place.
+    """
+    spark = df.sparkSession
+    ensure_schemas(spark, [layer])
+    location = f"{table_location(spark, layer, name)}__{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(location)
+    register_parquet(spark, layer, name, location)
+    spark.catalog.refreshTable(qualified(layer, name))
+    return qualified(layer, name)
+
+
 def append_to_table(df: DataFrame, layer: str, name: str) -> str:
     """Append ``df`` to table ``layer.name`` at its fixed location, creating it if missing."""
     spark = df.sparkSession
