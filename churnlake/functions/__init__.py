@@ -1,6 +1,6 @@
 """Column expressions: text cleaning, flags, rounding, money and rates."""
 
-from churnlake.functions.numeric import MONEY, MONEY_SUM, rate_pct, round2, to_int, to_money
+from churnlake.functions.numeric import MONEY, MONEY_SUM, rate_pct, round2, text_to_money, to_int, to_money
 from churnlake.functions.text import (
     SPACES,
     flatten_lines,
@@ -22,6 +22,7 @@ __all__ = [
     "parse_flag",
     "rate_pct",
     "round2",
+    "text_to_money",
     "to_int",
     "to_money",
     "trim_text",

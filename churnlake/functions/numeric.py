@@ -40,6 +40,15 @@ def to_money(c: Column | str) -> Column:
     return F.when(bad, F.raise_error(F.lit("non-finite value cannot become money"))).otherwise(exact)
 
 
+def text_to_money(c: Column | str) -> Column:
+    """Fix a decimal number written as text to ``decimal(10,2)``, rounding half away from zero exactly.
+
+    Text carries its decimal digits, so ``"1.005"`` gives 1.01 (the double
+    nearest 1.005 would give 1.00).
+    """
+    return F.round(_col(c).cast("decimal(38,18)"), 2).cast(MONEY)
+
+
 def to_int(c: Column | str) -> Column:
     """Strict integer cast; text that is not a number fails under ANSI mode."""
     return _col(c).cast("int")
