@@ -11,8 +11,12 @@ order without moving the table through one partition, which is what a plain
    consecutively inside a partition;
 3. count the rows of each partition and turn the counts into offsets with a
    running sum over one row per partition;
-4. broadcast the offsets (one row per partition, a bound fixed by the caller)
-   and add them to each row's place in its partition.
+4. broadcast the offsets (one row per partition, a bound fixed before the
+   shuffle) and add them to each row's place in its partition.
+
+The partition count is fixed up front (adaptive execution must not merge or
+split these partitions, or the counts would no longer match) and is sized from
+the row count, so partitions stay a few million rows whatever the volume.
 
 Steps 2 and 3 must read the same range exchange, so that the counts describe
 the partitions that are numbered. The exchange partitions and sorts on the
@@ -58,9 +62,20 @@ def _sort_exprs(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.asc_nulls_last(c) if isinstance(c, str) else c for c in order_by]
 
 
-def default_partitions(df: DataFrame) -> int:
-    """Number of range partitions: the session's shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Rows per range partition when the partition count is derived from the data:
+# a few million narrow rows keep each sorted partition to a few hundred MB.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def default_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Range partitions for numbering ``df``: enough for ``rows_per_partition`` each.
+
+    Never fewer than the session's shuffle partition count. The row count is
+    one extra, cheap job (Parquet answers it from file footers).
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    return max(floor, -(-rows // rows_per_partition))
 
 
 def number_rows(
