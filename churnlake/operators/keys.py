@@ -56,6 +56,7 @@ _PART = "_seq_part"
 _COUNT = "_seq_count"
 _FIRST = "_seq_first"
 _BASE = "_seq_base"
+_TIE = "_seq_tie"
 
 
 def _sort_exprs(order_by: Sequence[str | Column]) -> list[Column]:
@@ -94,9 +95,14 @@ def number_rows(
         raise ValueError("number_rows needs spark.sql.exchange.reuse=true")
     n = partitions or default_partitions(df)
     named = {c for c in order_by if isinstance(c, str)}
-    sort = _sort_exprs([*order_by, *[c for c in df.columns if c not in named]])
+    rest = [c for c in df.columns if c not in named]
+    # Rows equal in every column would all fall into one range partition; the
+    # input-order id breaks those ties so that even a huge group of copies is
+    # spread over several partitions.
+    with_tie = df.withColumn(_TIE, F.monotonically_increasing_id())
+    sort = _sort_exprs([*order_by, *rest, _TIE])
     tagged = (
-        df.repartitionByRange(n, *sort)
+        with_tie.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_POS, F.monotonically_increasing_id())
         .withColumn(_PART, F.spark_partition_id())
@@ -110,7 +116,7 @@ def number_rows(
     )
     keyed = tagged.join(F.broadcast(offsets), _PART)
     position = F.col(_BASE) + (F.col(_POS) - F.col(_FIRST)) + F.lit(1)
-    return keyed.withColumn(name, position.cast("bigint")).drop(_POS, _PART, _FIRST, _BASE)
+    return keyed.withColumn(name, position.cast("bigint")).drop(_POS, _PART, _FIRST, _BASE, _TIE)
 
 
 def first_rows(

@@ -85,3 +85,13 @@ def test_first_rows_equals_numbering_then_filter(spark):
 def test_round_robin_key_wraps_at_the_modulus(spark):
     df = spark.createDataFrame([(1,), (500,), (501,), (1001,)], "n long")
     assert [r[0] for r in df.select(round_robin_key("n", 500)).collect()] == [1, 500, 1, 1]
+
+
+def test_a_huge_group_of_copies_is_spread_over_partitions(spark):
+    copies = [("landing/s/f.csv", 1, 7, "same")] * 3000
+    others = [("landing/s/f.csv", 1, line, "x") for line in range(8, 6008)]
+    df = spark.createDataFrame(copies + others, "source_file string, delivery_id long, source_line long, payload string")
+    numbered = number_rows(df.repartition(6), ORDER, "n", 9)
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, 9001))
+    sizes = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 3000
