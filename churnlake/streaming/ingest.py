@@ -42,15 +42,24 @@ def delivery_stream(
 
 
 def append_new_deliveries(records: DataFrame, layer: str, name: str) -> None:
-    """Append ``records`` to ``layer.name``, leaving out deliveries the table already holds."""
+    """Append ``records`` to ``layer.name``, leaving out deliveries the table already holds.
+
+    Only the table's ``delivery_id`` column is read, semi-joined with the
+    batch's deliveries; nothing is collected to the driver.
+    """
     spark = records.sparkSession
-    ids = [r.delivery_id for r in records.select("delivery_id").distinct().collect()]
-    if not ids:
+    if records.isEmpty():
         return
     fresh = records
     if catalog.table_exists(spark, layer, name):
-        present = catalog.scan_table(spark, layer, name).where(F.col("delivery_id").isin(ids)).select("delivery_id")
-        fresh = records.join(present.distinct(), "delivery_id", "left_anti").select(*records.columns)
+        incoming = records.select("delivery_id").distinct()
+        present = (
+            catalog.scan_table(spark, layer, name)
+            .select("delivery_id")
+            .join(incoming, "delivery_id", "left_semi")
+            .distinct()
+        )
+        fresh = records.join(present, "delivery_id", "left_anti").select(*records.columns)
     catalog.append_to_table(fresh, layer, name)
 
 
