@@ -36,8 +36,9 @@ def to_money(c: Column | str) -> Column:
     x = _col(c).cast("double")
     cents = F.round(x * F.lit(100.0), 0)
     exact = (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
-    bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-    return F.when(bad, F.raise_error(F.lit("non-finite value cannot become money"))).otherwise(exact)
+    # Checked here rather than left to ANSI casts, so the rule holds in any session.
+    bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) | (F.abs(cents) >= F.lit(1e10))
+    return F.when(bad, F.raise_error(F.lit("value cannot become decimal(10,2) money"))).otherwise(exact)
 
 
 def text_to_money(c: Column | str) -> Column:
