@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.functions import normalize_text, to_money
 from churnlake.operators import quality
 from churnlake.operators.joins import matched_facts, orphan_facts, star_join
-from churnlake.operators.keys import TOP_K_LIMIT
-from churnlake.functions import normalize_text, to_money
 from churnlake.plans import analyses, loading, marts, models, risk
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
@@ -46,17 +45,8 @@ def dim_from_raw(spark: SparkSession, data_dir: str, columns=models.DIM_CUSTOMER
 def reachable_dim(
     spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS, columns=models.DIM_CUSTOMER_COLUMNS
 ):
-    """Customer dimension rows that a subscription can point at, and their key bound.
-
-    Round-robin assignment only produces customer ids 1..modulus, so for a
-    moderate modulus the first ``modulus`` customers in file order are taken
-    as a top-k instead of numbering every customer. Returns ``(dim, max_key)``;
-    ``max_key`` is None when the full dimension is used.
-    """
-    raw = raw_customers(spark, data_dir)
-    if modulus <= TOP_K_LIMIT:
-        return models.leading_customers(raw, modulus, columns=columns), modulus
-    return models.stg_customers(raw, columns=columns), None
+    """Customer dimension rows a subscription can point at, and their key bound (see ``reachable_customers``)."""
+    return models.reachable_customers(raw_customers(spark, data_dir), modulus, columns)
 
 
 def enriched_from_raw(
@@ -302,8 +292,7 @@ def customers_without_subscriptions(
     """Customers that no subscription maps to."""
     dim = dim_from_raw(spark, data_dir, ("customer_id", "email", "yearly_amount_spent_usd"))
     fact = fact_from_raw(spark, data_dir, modulus, ("customer_id",))
-    bound = modulus if modulus <= TOP_K_LIMIT else None
-    return analyses.customers_without_subscriptions(dim, fact, bound)
+    return analyses.customers_without_subscriptions(dim, fact, modulus)
 
 
 def churn_by_avatar(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:

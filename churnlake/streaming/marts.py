@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.functions import parse_flag, rate_pct, to_int
 from churnlake.operators.joins import star_join
-from churnlake.operators.keys import TOP_K_LIMIT
 from churnlake.plans import marts, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
@@ -71,11 +70,7 @@ def state_mart_from_bronze(
     fact = models.stg_subscriptions(
         raw_subs, modulus, columns=("customer_id", "state_code", "customer_service_calls", "is_churned")
     )
-    columns = ("customer_id", "yearly_amount_spent_usd")
-    if modulus <= TOP_K_LIMIT:
-        dim, bound = models.leading_customers(raw_cust, modulus, columns=columns), modulus
-    else:
-        dim, bound = models.stg_customers(raw_cust, columns=columns), None
+    dim, bound = models.reachable_customers(raw_cust, modulus, ("customer_id", "yearly_amount_spent_usd"))
     return marts.churn_by_state_unordered(star_join(fact, dim, "customer_id", bound))
 
 
