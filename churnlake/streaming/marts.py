@@ -14,14 +14,16 @@ after every micro-batch, one refresh at a time.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlake.functions import parse_flag, rate_pct, to_int
+from churnlake.functions import MONEY_SUM, parse_flag, rate_pct, round2, to_int
 from churnlake.operators.joins import star_join
+from churnlake.operators.keys import file_order, number_rows, round_robin_key
 from churnlake.plans import marts, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
@@ -74,6 +76,166 @@ def state_mart_from_bronze(
     return marts.churn_by_state_unordered(star_join(fact, dim, "customer_id", bound))
 
 
+SEGMENT = ("source_file", "delivery_id")
+_MART_INPUTS = ("customer_id", "state_code", "customer_service_calls", "is_churned", "delivery_id", "source_file")
+
+
+def _at_or_after(df: DataFrame, key) -> DataFrame:
+    """Rows whose delivery sorts at or after ``key`` = (source_file, delivery_id) in file order."""
+    if key is None:
+        return df
+    file, delivery = key
+    later = (F.col("source_file") > F.lit(file)) | (
+        (F.col("source_file") == F.lit(file)) & (F.col("delivery_id") >= F.lit(delivery))
+    )
+    return df.where(later)
+
+
+def _first_key(df: DataFrame):
+    """The least (source_file, delivery_id) of ``df``, or None when it is empty (one row to the driver)."""
+    row = df.agg(F.min(F.struct(*SEGMENT)).alias("k")).first()
+    return None if row is None or row.k is None else (row.k.source_file, row.k.delivery_id)
+
+
+def _rows_before(segments: DataFrame, key) -> int:
+    """Records in the segments that sort before ``key`` (one number to the driver)."""
+    file, delivery = key
+    earlier = (F.col("source_file") < F.lit(file)) | (
+        (F.col("source_file") == F.lit(file)) & (F.col("delivery_id") < F.lit(delivery))
+    )
+    return int(segments.where(earlier).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+
+
+def _segments(raw: DataFrame) -> DataFrame:
+    return raw.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def state_parts(raw_subs: DataFrame, dim: DataFrame, bound, base: int, modulus: int) -> DataFrame:
+    """Per delivery and state: sums the state mart adds up, for ``raw_subs`` keyed from ``base + 1``."""
+    keep = ("delivery_id", "state", "custserv_calls", "churn")
+    numbered = number_rows(raw_subs.select(*file_order(raw_subs), *keep[1:]), file_order(raw_subs), "_n")
+    keyed = numbered.select(
+        "source_file",
+        "delivery_id",
+        (F.col("_n") + F.lit(base)).alias("subscription_id"),
+        round_robin_key(F.col("_n") + F.lit(base), modulus).alias("customer_id"),
+        *keep[1:],
+    )
+    fact = models.clean_subscriptions(keyed, _MART_INPUTS)
+    joined = star_join(fact, dim, "customer_id", bound)
+    return joined.groupBy("source_file", "delivery_id", "state_code").agg(
+        F.count(F.lit(1)).alias("total_subscriptions"),
+        F.count_if(F.col("is_churned")).alias("churned_subscriptions"),
+        F.sum(F.col("customer_service_calls").cast("bigint")).alias("calls_sum"),
+        F.count("customer_service_calls").alias("calls_n"),
+        F.sum("yearly_amount_spent_usd").cast(MONEY_SUM).alias("revenue"),
+    )
+
+
+def mart_from_parts(parts: DataFrame) -> DataFrame:
+    """The state mart from per-delivery parts."""
+    totals = parts.groupBy("state_code").agg(
+        F.sum("total_subscriptions").alias("total_subscriptions"),
+        F.sum("churned_subscriptions").alias("churned_subscriptions"),
+        F.sum("calls_sum").alias("calls_sum"),
+        F.sum("calls_n").alias("calls_n"),
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue_usd"),
+    )
+    mean = F.col("calls_sum").cast("double") / F.when(F.col("calls_n") > 0, F.col("calls_n").cast("double"))
+    return totals.select(
+        "state_code",
+        F.col("total_subscriptions").cast("bigint").alias("total_subscriptions"),
+        F.col("churned_subscriptions").cast("bigint").alias("churned_subscriptions"),
+        rate_pct(F.col("churned_subscriptions"), F.col("total_subscriptions")).alias("churn_rate_pct"),
+        round2(mean).alias("avg_support_calls"),
+        "total_revenue_usd",
+    )
+
+
+class IncrementalStateMart:
+    """The state mart kept as per-delivery parts, recomputed only from the first changed delivery on.
+
+    Deliveries are contiguous runs in file order. When new subscription
+    deliveries arrive, every record before the first of them keeps its key,
+    so only the records from that delivery on are renumbered (from the count
+    of records before it) and re-aggregated; deliveries that arrive in file
+    order cost only their own records. New customer deliveries change the
+    mart only when they alter the first ``modulus`` customers; then all parts
+    are recomputed. Each step is keyed by delivery and repeatable, so a
+    replayed micro-batch leaves the same state. The state tables are named
+    for the stream's checkpoint; if they are missing the parts are rebuilt
+    from the bronze tables.
+    """
+
+    def __init__(
+        self, spark: SparkSession, layer: str, name: str, bronze: tuple[str, str], modulus: int, scope: str
+    ):
+        self.spark = spark
+        self.layer = layer
+        self.name = name
+        self.subs, self.cust = bronze
+        self.modulus = modulus
+        # The state belongs to one stream's progress: a new checkpoint starts afresh.
+        self.scope = hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12]
+
+    def _table(self, suffix: str) -> str:
+        return f"_{self.name}_{self.scope}_{suffix}"
+
+    def _read(self, suffix: str) -> DataFrame | None:
+        if not catalog.table_exists(self.spark, self.layer, self._table(suffix)):
+            return None
+        return catalog.scan_table(self.spark, self.layer, self._table(suffix))
+
+    def _raw(self, table: str) -> DataFrame | None:
+        if not catalog.table_exists(self.spark, "bronze", table):
+            return None
+        return catalog.scan_table(self.spark, "bronze", table)
+
+    def _fresh_segments(self, batch: DataFrame, suffix: str) -> tuple[DataFrame, DataFrame | None]:
+        known = self._read(suffix)
+        incoming = _segments(batch)
+        if known is None:
+            return incoming, None
+        return incoming.join(known.select(*SEGMENT), list(SEGMENT), "left_anti"), known
+
+    def _recompute_from(self, key) -> None:
+        raw_subs, raw_cust = self._raw(self.subs), self._raw(self.cust)
+        if raw_subs is None or raw_cust is None:
+            return
+        segments = self._read("subscription_segments")
+        base = 0 if key is None or segments is None else _rows_before(segments, key)
+        dim, bound = models.reachable_customers(raw_cust, self.modulus, ("customer_id", "yearly_amount_spent_usd"))
+        fresh = state_parts(_at_or_after(raw_subs, key), dim, bound, base, self.modulus)
+        old = self._read("parts")
+        if key is not None and old is not None:
+            kept = old.join(_at_or_after(old.select(*SEGMENT).distinct(), key), list(SEGMENT), "left_anti")
+            fresh = kept.unionByName(fresh)
+        catalog.replace_table_by_generation(fresh, self.layer, self._table("parts"))
+
+    def subscriptions_arrived(self, batch: DataFrame) -> None:
+        new, known = self._fresh_segments(batch, "subscription_segments")
+        key = _first_key(new)
+        if key is not None:
+            self._recompute_from(None if known is None or self._read("parts") is None else key)
+            catalog.append_to_table(new, self.layer, self._table("subscription_segments"))
+        self.publish()
+
+    def customers_arrived(self, batch: DataFrame) -> None:
+        new, known = self._fresh_segments(batch, "customer_segments")
+        key = _first_key(new)
+        if key is not None:
+            before = 0 if known is None else _rows_before(known, key)
+            if before < self.modulus:
+                self._recompute_from(None)
+            catalog.append_to_table(new, self.layer, self._table("customer_segments"))
+        self.publish()
+
+    def publish(self) -> None:
+        parts = self._read("parts")
+        if parts is not None:
+            catalog.replace_table(mart_from_parts(parts), self.layer, self.name)
+
+
 def start_state_mart(
     subscription_stream: DataFrame,
     customer_stream: DataFrame,
@@ -87,30 +249,34 @@ def start_state_mart(
     """Keep ``mart_layer.mart_name`` equal to the state mart over every record seen so far.
 
     Both streams carry raw records with their lineage columns; each appends
-    to its bronze table and then refreshes the mart.
+    its deliveries to a bronze table (once each) and then updates the mart
+    through ``IncrementalStateMart``, one micro-batch at a time.
     """
     spark = subscription_stream.sparkSession
     catalog.ensure_schemas(spark)
     lock = threading.Lock()
     subs_name, cust_name = bronze_names
+    mart = IncrementalStateMart(spark, mart_layer, mart_name, bronze_names, modulus, checkpoint_root)
 
-    def refresh() -> None:
-        if catalog.table_exists(spark, "bronze", subs_name) and catalog.table_exists(spark, "bronze", cust_name):
-            mart = state_mart_from_bronze(spark, subs_name, cust_name, "bronze", modulus)
-            catalog.replace_table(mart, mart_layer, mart_name)
-
-    def feeder(table: str):
+    def feeder(table: str, arrived):
         def load_batch(batch: DataFrame, batch_id: int) -> None:
             with lock:
-                append_new_deliveries(batch, "bronze", table)
-                refresh()
+                records = batch.persist()
+                try:
+                    append_new_deliveries(records, "bronze", table)
+                    arrived(records)
+                finally:
+                    records.unpersist()
 
         return load_batch
 
     queries = []
-    for stream, table in ((subscription_stream, subs_name), (customer_stream, cust_name)):
+    for stream, table, arrived in (
+        (subscription_stream, subs_name, mart.subscriptions_arrived),
+        (customer_stream, cust_name, mart.customers_arrived),
+    ):
         writer = (
-            stream.writeStream.foreachBatch(feeder(table))
+            stream.writeStream.foreachBatch(feeder(table, arrived))
             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{table}")
         )
         if trigger:

@@ -80,3 +80,54 @@ def test_streamed_support_mart_equals_the_batch_mart(spark):
     batch = [tuple(r) for r in marts.support_calls_impact(fact).collect()]
     assert streamed == batch
     assert sum(r[1] for r in streamed) == len(everything)
+
+
+def _delivery(spark, file_date, delivery, rows, schema):
+    data = [(*row, f"landing/x/dt={file_date}/f.csv", line + 2, delivery) for line, row in enumerate(rows)]
+    return spark.createDataFrame(data, schema)
+
+
+def test_incremental_state_mart_equals_the_batch_mart(spark, scratch):
+    from churnlake.streaming.marts import IncrementalStateMart
+
+    sub_schema = SUBSCRIPTION_SCHEMA
+    cust_schema = (
+        "email string, address string, avatar string, avg_session_length double, time_on_app double, "
+        "time_on_website double, length_of_membership double, yearly_amount_spent double, "
+        "source_file string, source_line long, delivery_id long"
+    )
+
+    def subs(states):
+        return [(s, 10, 415, "555-0100", "no", "no", 0, 1.0, 1, 1.0, 1.0, 1.0, 1, calls, churn) for s, calls, churn in states]
+
+    def cust(spends):
+        return [(f"p{i}@example.com", "1 Elm St", "Red", 1.0, 1.0, 1.0, 1.0, v) for i, v in enumerate(spends)]
+
+    # Made-up deliveries: the second and third arrive first, the first arrives late.
+    arrivals = [
+        ("c", _delivery(spark, "2026-01-01", 21, cust([10.0, 20.0]), cust_schema)),
+        ("s", _delivery(spark, "2026-01-02", 12, subs([("KS", 1, "True."), ("OH", 2, "False.")]), sub_schema)),
+        ("s", _delivery(spark, "2026-01-03", 13, subs([("KS", 0, "False.")] * 3), sub_schema)),
+        ("c", _delivery(spark, "2026-01-05", 22, cust([40.0, 50.0]), cust_schema)),
+        ("s", _delivery(spark, "2026-01-01", 11, subs([("OH", None, "TRUE"), ("NJ", 4, "no")]), sub_schema)),
+        ("s", _delivery(spark, "2026-01-04", 14, subs([("NJ", 1, "True.")]), sub_schema)),
+    ]
+    names = ("inc_test_subscriptions", "inc_test_customers")
+    mart = IncrementalStateMart(spark, "gold", "inc_test_mart", names, 3, os.path.join(scratch, "inc-mart"))
+    seen = {"s": [], "c": []}
+    for kind, batch in arrivals:
+        append_new_deliveries(batch, "bronze", names[0] if kind == "s" else names[1])
+        (mart.subscriptions_arrived if kind == "s" else mart.customers_arrived)(batch)
+        seen[kind].append(batch)
+    all_subs = seen["s"][0]
+    for b in seen["s"][1:]:
+        all_subs = all_subs.unionByName(b)
+    all_cust = seen["c"][0].unionByName(seen["c"][1])
+    fact = models.fact_subscriptions(models.stg_subscriptions(all_subs, 3))
+    dim = models.dim_customers(models.stg_customers(all_cust))
+    expected = sorted(tuple(r) for r in marts.churn_by_state_unordered(marts.enriched_subscriptions(fact, dim)).collect())
+    got = sorted(tuple(r) for r in catalog.scan_table(spark, "gold", "inc_test_mart").collect())
+    assert got == expected
+    # a replayed batch changes nothing
+    mart.subscriptions_arrived(arrivals[-1][1])
+    assert sorted(tuple(r) for r in catalog.scan_table(spark, "gold", "inc_test_mart").collect()) == expected
