@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions import MONEY_SUM, parse_flag, rate_pct, round2, trim_text
+from churnlake.functions import MONEY_SUM, normalize_text, parse_flag, rate_pct, round2, trim_text
 from churnlake.operators.joins import bounded_side
 from churnlake.operators.metrics import churn_counts, mean_money, row_count
 
@@ -242,3 +242,22 @@ def approx_distinct_emails(stg_customers: DataFrame, rsd: float = 0.01) -> DataF
         row_count().alias("customer_rows"),
         F.approx_count_distinct("email", rsd).cast("bigint").alias("distinct_emails_estimate"),
     )
+
+
+def churn_by_plan_and_call_threshold(fact: DataFrame, threshold: int = 4) -> DataFrame:
+    """Churn per international-plan flag and side of the support-call threshold.
+
+    The stored plan text is read as a flag: ``yes`` after trimming and
+    lower-casing is true, ``no`` is false, anything else (including NULL) is
+    NULL. Rows with no call count are left out. Shows whether heavy support
+    use predicts churn within each plan, not only overall.
+    """
+    plan = normalize_text("has_international_plan")
+    flag = F.when(plan == "yes", F.lit(True)).when(plan == "no", F.lit(False))
+    calls = F.col("customer_service_calls")
+    known = fact.where(calls.isNotNull()).select(
+        flag.alias("international_plan"),
+        (calls >= F.lit(threshold)).alias("reaches_threshold"),
+        "is_churned",
+    )
+    return churn_by(known, "international_plan", "reaches_threshold")

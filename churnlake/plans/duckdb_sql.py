@@ -504,3 +504,12 @@ BUILD_WAREHOUSE_SQL = _relation_counts("fact_subscriptions")
 BUILD_WAREHOUSE_SCRIPTED_SQL = _relation_counts(
     "fact_subscriptions f WHERE EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_id = f.customer_id)"
 )
+
+
+CHURN_BY_PLAN_AND_CALL_THRESHOLD_SQL = _with(GOLD_CTES) + _churn_by(
+    f"CASE lower({_trim('has_international_plan')}) WHEN 'yes' THEN true WHEN 'no' THEN false END"
+    " AS international_plan, customer_service_calls >= 4 AS reaches_threshold",
+    "fact_subscriptions",
+    "customer_service_calls IS NOT NULL",
+    group="international_plan, reaches_threshold",
+)

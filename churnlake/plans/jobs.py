@@ -259,6 +259,14 @@ def churn_by_call_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFra
     return analyses.churn_by_call_threshold_sweep(fact)
 
 
+def churn_by_plan_and_call_threshold(spark: SparkSession, data_dir: str, threshold: int = 4) -> DataFrame:
+    """Churn per international-plan flag and side of the support-call threshold."""
+    fact = fact_from_raw(
+        spark, data_dir, DEFAULT_MODULUS, ("has_international_plan", "customer_service_calls", "is_churned")
+    )
+    return analyses.churn_by_plan_and_call_threshold(fact, threshold)
+
+
 def churned_revenue_by_state(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Spend on churned subscriptions per state and its share of the state's spend."""
     return analyses.churned_revenue_by_state(state_enriched(spark, data_dir, modulus))

@@ -40,6 +40,10 @@ CASES = {
     "churn_by_state_and_calls": (jobs.churn_by_state_and_calls, sql.CHURN_BY_STATE_AND_CALLS_SQL),
     "churn_by_call_threshold_sweep": (jobs.churn_by_call_threshold_sweep, sql.CHURN_BY_CALL_THRESHOLD_SWEEP_SQL),
     "churned_revenue_by_state": (jobs.churned_revenue_by_state, sql.CHURNED_REVENUE_BY_STATE_SQL),
+    "churn_by_plan_and_call_threshold": (
+        jobs.churn_by_plan_and_call_threshold,
+        sql.CHURN_BY_PLAN_AND_CALL_THRESHOLD_SQL,
+    ),
     "distinct_customer_revenue_by_state": (
         jobs.distinct_customer_revenue_by_state,
         sql.DISTINCT_CUSTOMER_REVENUE_BY_STATE_SQL,
