@@ -51,6 +51,15 @@ def file_order(df: DataFrame) -> tuple[str, str, str]:
 # the full numbering and a shuffled join are used instead.
 TOP_K_LIMIT = 1_000_000
 
+# A top-k sends up to k rows from every input partition to one final task;
+# beyond this many gathered rows the full numbering is used instead.
+TOP_K_GATHER_LIMIT = 20_000_000
+
+
+def top_k_fits(df: DataFrame, k: int) -> bool:
+    """Whether a top-k of ``df`` gathers few enough rows into its final task."""
+    return k <= TOP_K_LIMIT and k * df.rdd.getNumPartitions() <= TOP_K_GATHER_LIMIT
+
 _POS = "_seq_pos"
 _PART = "_seq_part"
 _COUNT = "_seq_count"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions import flatten_lines, normalize_text, parse_flag, to_int, to_money, trim_text
-from churnlake.operators.keys import TOP_K_LIMIT, file_order, first_rows, number_rows, round_robin_key
+from churnlake.operators.keys import file_order, first_rows, number_rows, round_robin_key, top_k_fits
 
 DEFAULT_MODULUS = 500
 
@@ -210,14 +210,17 @@ def leading_customers(raw: DataFrame, k: int, columns=STG_CUSTOMER_COLUMNS) -> D
 def reachable_customers(raw: DataFrame, modulus: int = DEFAULT_MODULUS, columns=DIM_CUSTOMER_COLUMNS):
     """Silver customer rows a subscription can point at, and the bound on their keys.
 
-    Round-robin assignment only produces customer ids 1..modulus, so for a
-    moderate modulus the first ``modulus`` customers in file order are taken
-    as a top-k instead of numbering every customer. Returns ``(rows, max_key)``;
-    ``max_key`` is None when every customer is numbered.
+    Round-robin assignment only produces customer ids 1..modulus. While a
+    top-k stays small (``top_k_fits``) the first ``modulus`` customers in file
+    order are taken as a top-k; otherwise every customer is numbered with the
+    distributed numbering and ids up to ``modulus`` are kept. Either way at
+    most ``modulus`` rows come back, and ``max_key`` (``modulus``) tells the
+    join it may broadcast them.
     """
-    if modulus <= TOP_K_LIMIT:
+    if top_k_fits(raw, modulus):
         return leading_customers(raw, modulus, columns=columns), modulus
-    return stg_customers(raw, columns=columns), None
+    keyed = stg_customers(raw, columns=columns)
+    return keyed.where(F.col("customer_id") <= F.lit(modulus)), modulus
 
 
 def dim_customers(stg: DataFrame) -> DataFrame:

@@ -95,3 +95,18 @@ def test_a_huge_group_of_copies_is_spread_over_partitions(spark):
     assert sorted(r.n for r in numbered.collect()) == list(range(1, 9001))
     sizes = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert max(r["count"] for r in sizes) < 3000
+
+
+def test_reachable_customers_agree_whichever_way_they_are_selected(spark, monkeypatch):
+    from churnlake.operators import keys
+    from churnlake.plans import models
+    from tests.builders import customers
+
+    raw = customers(spark, [float(i) for i in range(40)]).repartition(5)
+    top, bound = models.reachable_customers(raw, 7)
+    monkeypatch.setattr(keys, "TOP_K_GATHER_LIMIT", 0)
+    monkeypatch.setattr(models, "top_k_fits", keys.top_k_fits)
+    numbered, other_bound = models.reachable_customers(raw, 7)
+    assert bound == other_bound == 7
+    assert sorted(tuple(r) for r in top.collect()) == sorted(tuple(r) for r in numbered.collect())
+    assert numbered.count() == 7
