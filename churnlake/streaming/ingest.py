@@ -41,11 +41,17 @@ def delivery_stream(
     )
 
 
+# Up to this many deliveries in one micro-batch are looked up by value, which lets
+# Parquet skip row groups by their statistics; larger batches use a semi join.
+DELIVERY_LOOKUP_LIMIT = 10_000
+
+
 def append_new_deliveries(records: DataFrame, layer: str, name: str) -> None:
     """Append ``records`` to ``layer.name``, leaving out deliveries the table already holds.
 
-    Only the table's ``delivery_id`` column is read, semi-joined with the
-    batch's deliveries; nothing is collected to the driver.
+    Only the table's ``delivery_id`` column is read: filtered by the batch's
+    delivery ids when there are few of them (a bounded list on the driver),
+    semi-joined with them otherwise.
     """
     spark = records.sparkSession
     if records.isEmpty():
@@ -53,12 +59,12 @@ def append_new_deliveries(records: DataFrame, layer: str, name: str) -> None:
     fresh = records
     if catalog.table_exists(spark, layer, name):
         incoming = records.select("delivery_id").distinct()
-        present = (
-            catalog.scan_table(spark, layer, name)
-            .select("delivery_id")
-            .join(incoming, "delivery_id", "left_semi")
-            .distinct()
-        )
+        stored = catalog.scan_table(spark, layer, name).select("delivery_id")
+        ids = [r.delivery_id for r in incoming.limit(DELIVERY_LOOKUP_LIMIT + 1).collect()]
+        if len(ids) <= DELIVERY_LOOKUP_LIMIT:
+            present = stored.where(F.col("delivery_id").isin(ids)).distinct()
+        else:
+            present = stored.join(incoming, "delivery_id", "left_semi").distinct()
         fresh = records.join(present, "delivery_id", "left_anti").select(*records.columns)
     catalog.append_to_table(fresh, layer, name)
 
