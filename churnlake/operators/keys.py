@@ -57,8 +57,18 @@ TOP_K_GATHER_LIMIT = 20_000_000
 
 
 def top_k_fits(df: DataFrame, k: int) -> bool:
-    """Whether a top-k of ``df`` gathers few enough rows into its final task."""
-    return k <= TOP_K_LIMIT and k * df.rdd.getNumPartitions() <= TOP_K_GATHER_LIMIT
+    """Whether a top-k of ``df`` gathers few enough rows into its final task.
+
+    Where the input's partition count cannot be read, the answer is no and
+    callers take the distributed path.
+    """
+    if k > TOP_K_LIMIT:
+        return False
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return False
+    return k * partitions <= TOP_K_GATHER_LIMIT
 
 _POS = "_seq_pos"
 _PART = "_seq_part"
