@@ -86,16 +86,24 @@ def _sort_exprs(order_by: Sequence[str | Column]) -> list[Column]:
 # a few million narrow rows keep each sorted partition to a few hundred MB.
 ROWS_PER_PARTITION = 2_000_000
 
+# Below this many rows per task, spreading the numbering over more tasks costs
+# more in task start-up than it saves.
+MIN_ROWS_PER_TASK = 50_000
+
 
 def default_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Range partitions for numbering ``df``: enough for ``rows_per_partition`` each.
+    """Range partitions for numbering ``df``, sized from its row count.
 
-    Never fewer than the session's shuffle partition count. The row count is
-    one extra, cheap job (Parquet answers it from file footers).
+    About ``rows_per_partition`` rows each, and spread over up to the
+    cluster's default parallelism while every task still gets at least
+    ``MIN_ROWS_PER_TASK`` rows. The row count is one extra, cheap job
+    (Parquet answers it from file footers).
     """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = df.count()
-    return max(floor, -(-rows // rows_per_partition))
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    by_size = -(-rows // rows_per_partition)
+    by_cores = min(parallel, -(-rows // MIN_ROWS_PER_TASK))
+    return max(1, by_size, by_cores)
 
 
 def number_rows(
