@@ -96,14 +96,15 @@ def default_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITI
 
     About ``rows_per_partition`` rows each, and spread over up to the
     cluster's default parallelism while every task still gets at least
-    ``MIN_ROWS_PER_TASK`` rows. The row count is one extra, cheap job
-    (Parquet answers it from file footers).
+    ``MIN_ROWS_PER_TASK`` rows, and never fewer than two. The row count is
+    one extra, cheap job (Parquet answers it from file footers).
     """
     rows = df.count()
     parallel = df.sparkSession.sparkContext.defaultParallelism
     by_size = -(-rows // rows_per_partition)
     by_cores = min(parallel, -(-rows // MIN_ROWS_PER_TASK))
-    return max(1, by_size, by_cores)
+    # Never fewer than two: the numbering stays a range exchange, never a gather.
+    return max(2, by_size, by_cores)
 
 
 def number_rows(
