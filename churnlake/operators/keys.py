@@ -164,6 +164,38 @@ def first_rows(
     return leading.withColumn(name, F.row_number().over(Window.orderBy(*sort)).cast("bigint"))
 
 
+# A delivery's records form one contiguous run ("segment") in file order.
+SEGMENT = ("source_file", "delivery_id")
+
+
+def at_or_after_segment(df: DataFrame, key) -> DataFrame:
+    """Rows whose segment sorts at or after ``key`` = (source_file, delivery_id); all rows for None."""
+    if key is None:
+        return df
+    file, delivery = key
+    later = (F.col("source_file") > F.lit(file)) | (
+        (F.col("source_file") == F.lit(file)) & (F.col("delivery_id") >= F.lit(delivery))
+    )
+    return df.where(later)
+
+
+def before_segment(df: DataFrame, key) -> DataFrame:
+    """Rows whose segment sorts before ``key``; no rows for None."""
+    if key is None:
+        return df.where(F.lit(False))
+    file, delivery = key
+    earlier = (F.col("source_file") < F.lit(file)) | (
+        (F.col("source_file") == F.lit(file)) & (F.col("delivery_id") < F.lit(delivery))
+    )
+    return df.where(earlier)
+
+
+def first_segment(df: DataFrame):
+    """The least (source_file, delivery_id) of ``df``, or None when it is empty (one row to the driver)."""
+    row = df.agg(F.min(F.struct(*SEGMENT)).alias("k")).first()
+    return None if row is None or row.k is None else (row.k.source_file, row.k.delivery_id)
+
+
 def round_robin_key(ordinal: Column | str, modulus: int) -> Column:
     """``(ordinal - 1) mod modulus + 1``: row ``modulus`` gets ``modulus``, the next gets 1."""
     o = F.col(ordinal) if isinstance(ordinal, str) else ordinal

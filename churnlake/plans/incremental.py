@@ -5,9 +5,12 @@ already keyed moves their keys (and the customer each subscription is dealt).
 A refresh therefore renumbers, but it does not re-read or re-clean old raw
 records: silver keeps a keyed copy of each model with the records' lineage
 (``silver.stg_subscriptions_keyed`` and ``silver.stg_customers_keyed``). A
-refresh reads only the raw rows of the new deliveries, cleans them, merges
-them with the kept silver rows by lineage and renumbers the union with the
-same distributed numbering as a full build. The plain silver tables, the gold
+refresh reads only the raw rows of the new deliveries and cleans them. Kept
+rows that sort before the first new delivery keep their keys and are copied
+unchanged; the rest are merged with the new rows by lineage and renumbered,
+from the count before that delivery, with the same distributed numbering as
+a full build. Deliveries that arrive in file order therefore renumber only
+themselves. The plain silver tables, the gold
 tables and the views are then rebuilt from the keyed copies, and bronze gets
 the new deliveries appended (once each). The result equals a full build over
 everything delivered.
@@ -18,7 +21,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.operators.keys import FILE_ORDER, file_order, number_rows, round_robin_key
+from churnlake.operators.keys import (
+    FILE_ORDER,
+    SEGMENT,
+    at_or_after_segment,
+    before_segment,
+    file_order,
+    first_segment,
+    number_rows,
+    round_robin_key,
+)
 from churnlake.plans import models, warehouse
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
@@ -41,8 +53,8 @@ def _clean_customer_values(raw: DataFrame) -> DataFrame:
     return models.clean_customers(raw, (*order, *_CUSTOMER_VALUES)).toDF(*FILE_ORDER, *_CUSTOMER_VALUES)
 
 
-def _key_subscriptions(values: DataFrame, modulus: int) -> DataFrame:
-    numbered = number_rows(values, FILE_ORDER, "subscription_id")
+def _key_subscriptions(values: DataFrame, modulus: int, base: int = 0) -> DataFrame:
+    numbered = number_rows(values, FILE_ORDER, "_n").withColumn("subscription_id", F.col("_n") + F.lit(base))
     return numbered.select(
         *FILE_ORDER,
         "subscription_id",
@@ -51,11 +63,30 @@ def _key_subscriptions(values: DataFrame, modulus: int) -> DataFrame:
     )
 
 
-def _key_customers(values: DataFrame) -> DataFrame:
-    numbered = number_rows(values, FILE_ORDER, "customer_id")
+def _key_customers(values: DataFrame, base: int = 0) -> DataFrame:
+    numbered = number_rows(values, FILE_ORDER, "_n").withColumn("customer_id", F.col("_n") + F.lit(base))
     return numbered.select(*FILE_ORDER, "customer_id", *_CUSTOMER_VALUES)
 
 
+def _merge_keyed(spark: SparkSession, table: str, fresh_values: DataFrame, values, key_rows) -> None:
+    """Fold cleaned new rows into a keyed silver copy, renumbering only from the first new delivery.
+
+    Rows before that delivery keep their keys and are copied as they are; the
+    rest are merged with the new rows and numbered from the count before it.
+    """
+    kept = catalog.scan_table(spark, "silver", table)
+    # Deliveries merged by an earlier attempt of the same refresh are not merged twice.
+    fresh_values = fresh_values.join(kept.select(*SEGMENT).distinct(), list(SEGMENT), "left_anti")
+    key = first_segment(fresh_values)
+    if key is None:
+        return
+    prefix = before_segment(kept, key)
+    base = prefix.count()
+    suffix = at_or_after_segment(kept, key).select(*FILE_ORDER, *values).unionByName(fresh_values)
+    merged = prefix.unionByName(key_rows(suffix, base).select(*kept.columns))
+    catalog.replace_table_by_generation(merged, "silver", table)
+
+
 def _publish(spark: SparkSession) -> DataFrame:
     """Rebuild plain silver, gold and the views from the keyed silver copies."""
     keyed_subs = catalog.scan_table(spark, "silver", KEYED_SUBSCRIPTIONS)
@@ -95,15 +126,14 @@ def refresh(
     fresh_subs = _only_new(spark, new_subscriptions, "raw_subscriptions")
     fresh_cust = _only_new(spark, new_customers, "raw_customers")
 
-    kept_cust = catalog.scan_table(spark, "silver", KEYED_CUSTOMERS).select(*FILE_ORDER, *_CUSTOMER_VALUES)
-    merged_cust = kept_cust.unionByName(_clean_customer_values(fresh_cust))
-    catalog.replace_table_by_generation(_key_customers(merged_cust), "silver", KEYED_CUSTOMERS)
-
-    kept_subs = catalog.scan_table(spark, "silver", KEYED_SUBSCRIPTIONS).select(
-        *FILE_ORDER, *_SUBSCRIPTION_VALUES
+    _merge_keyed(spark, KEYED_CUSTOMERS, _clean_customer_values(fresh_cust), _CUSTOMER_VALUES, _key_customers)
+    _merge_keyed(
+        spark,
+        KEYED_SUBSCRIPTIONS,
+        _clean_subscription_values(fresh_subs),
+        _SUBSCRIPTION_VALUES,
+        lambda rows, base: _key_subscriptions(rows, modulus, base),
     )
-    merged_subs = kept_subs.unionByName(_clean_subscription_values(fresh_subs))
-    catalog.replace_table_by_generation(_key_subscriptions(merged_subs, modulus), "silver", KEYED_SUBSCRIPTIONS)
 
     append_new_deliveries(new_customers, "bronze", "raw_customers")
     append_new_deliveries(new_subscriptions, "bronze", "raw_subscriptions")

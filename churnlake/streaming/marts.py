@@ -23,7 +23,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.functions import MONEY_SUM, parse_flag, rate_pct, round2, to_int
 from churnlake.operators.joins import star_join
-from churnlake.operators.keys import file_order, number_rows, round_robin_key
+from churnlake.operators.keys import (
+    SEGMENT,
+    at_or_after_segment,
+    before_segment,
+    file_order,
+    first_segment,
+    number_rows,
+    round_robin_key,
+)
 from churnlake.plans import marts, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
@@ -76,34 +84,12 @@ def state_mart_from_bronze(
     return marts.churn_by_state_unordered(star_join(fact, dim, "customer_id", bound))
 
 
-SEGMENT = ("source_file", "delivery_id")
 _MART_INPUTS = ("customer_id", "state_code", "customer_service_calls", "is_churned", "delivery_id", "source_file")
 
 
-def _at_or_after(df: DataFrame, key) -> DataFrame:
-    """Rows whose delivery sorts at or after ``key`` = (source_file, delivery_id) in file order."""
-    if key is None:
-        return df
-    file, delivery = key
-    later = (F.col("source_file") > F.lit(file)) | (
-        (F.col("source_file") == F.lit(file)) & (F.col("delivery_id") >= F.lit(delivery))
-    )
-    return df.where(later)
-
-
-def _first_key(df: DataFrame):
-    """The least (source_file, delivery_id) of ``df``, or None when it is empty (one row to the driver)."""
-    row = df.agg(F.min(F.struct(*SEGMENT)).alias("k")).first()
-    return None if row is None or row.k is None else (row.k.source_file, row.k.delivery_id)
-
-
 def _rows_before(segments: DataFrame, key) -> int:
     """Records in the segments that sort before ``key`` (one number to the driver)."""
-    file, delivery = key
-    earlier = (F.col("source_file") < F.lit(file)) | (
-        (F.col("source_file") == F.lit(file)) & (F.col("delivery_id") < F.lit(delivery))
-    )
-    return int(segments.where(earlier).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+    return int(before_segment(segments, key).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
 
 
 def _segments(raw: DataFrame) -> DataFrame:
@@ -205,16 +191,16 @@ class IncrementalStateMart:
         segments = self._read("subscription_segments")
         base = 0 if key is None or segments is None else _rows_before(segments, key)
         dim, bound = models.reachable_customers(raw_cust, self.modulus, ("customer_id", "yearly_amount_spent_usd"))
-        fresh = state_parts(_at_or_after(raw_subs, key), dim, bound, base, self.modulus)
+        fresh = state_parts(at_or_after_segment(raw_subs, key), dim, bound, base, self.modulus)
         old = self._read("parts")
         if key is not None and old is not None:
-            kept = old.join(_at_or_after(old.select(*SEGMENT).distinct(), key), list(SEGMENT), "left_anti")
+            kept = before_segment(old, key)
             fresh = kept.unionByName(fresh)
         catalog.replace_table_by_generation(fresh, self.layer, self._table("parts"))
 
     def subscriptions_arrived(self, batch: DataFrame) -> None:
         new, known = self._fresh_segments(batch, "subscription_segments")
-        key = _first_key(new)
+        key = first_segment(new)
         if key is not None:
             self._recompute_from(None if known is None or self._read("parts") is None else key)
             catalog.append_to_table(new, self.layer, self._table("subscription_segments"))
@@ -222,7 +208,7 @@ class IncrementalStateMart:
 
     def customers_arrived(self, batch: DataFrame) -> None:
         new, known = self._fresh_segments(batch, "customer_segments")
-        key = _first_key(new)
+        key = first_segment(new)
         if key is not None:
             before = 0 if known is None else _rows_before(known, key)
             if before < self.modulus:

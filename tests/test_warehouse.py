@@ -75,6 +75,12 @@ def test_incremental_refresh_equals_a_full_build(spark, sf001):
     cut = times[len(times) // 2]
     refreshed = as_multiset(incremental.build_then_refresh(spark, sf001, cut).collect())
     refreshed_tables = _tables(spark)
+    landing = landing_files(spark, sf001)
+    _, late_subs = incremental.split_by_cut(spark.read.parquet(f"{sf001}/raw_subscriptions.parquet"), landing, cut)
+    _, late_cust = incremental.split_by_cut(spark.read.parquet(f"{sf001}/raw_customers.parquet"), landing, cut)
+    again = as_multiset(incremental.refresh(spark, late_subs, late_cust).collect())
+    assert again == refreshed
+    assert _tables(spark) == refreshed_tables
     full = as_multiset(warehouse.build_warehouse(spark, sf001).collect())
     assert refreshed == full
     assert refreshed_tables == _tables(spark)
