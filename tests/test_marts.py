@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from churnlake.operators.joins import orphan_facts
@@ -107,3 +109,12 @@ def test_padded_and_lower_case_states_stay_apart(spark):
     fact, dim = _star(spark, subs, SPEND)
     rows = {r.state_code: r.total_subscriptions for r in marts.churn_by_state(marts.enriched_subscriptions(fact, dim)).collect()}
     assert rows == {"ks": 2, "KS": 1, "\tKS": 1}
+
+
+def test_a_missing_raw_column_stops_the_silver_models(spark):
+    raw_subs = subscriptions(spark, FIVE).drop("churn")
+    raw_cust = customers(spark, SPEND).drop("avatar")
+    with pytest.raises(ValueError, match="churn"):
+        models.stg_subscriptions(raw_subs)
+    with pytest.raises(ValueError, match="avatar"):
+        models.stg_customers(raw_cust)
