@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import bpe, exact_dedup
+from churnlake.llm import bpe, exact_dedup, passage_quality, rule_stats, toxicity
+from churnlake.llm.labelled import held_out
+
+#: Scores from which a document counts as good, and as toxic.
+KEEP_FROM, TOXIC_FROM = 0.3, 0.5
 
 
 def ranks_path() -> str:
@@ -19,6 +23,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_dedup.deduplicate(documents(spark, data_dir)).select(
@@ -35,3 +43,26 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, learnt from labelled documents that are not held out."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = passage_quality.learn(docs, labels(spark, data_dir))
+    return passage_quality.score(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learnt from labelled documents that are not held out."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = toxicity.learn(docs, labels(spark, data_dir))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics of each document and whether it stays."""
+    return rule_stats.judge(documents(spark, data_dir), labels(spark, data_dir)).withColumnRenamed("id", "doc_id")
