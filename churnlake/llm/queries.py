@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import bpe, exact_dedup, passage_quality, rule_stats, toxicity
+from churnlake.llm import bpe, exact_dedup, near_dedup, passage_quality, rule_stats, toxicity
 from churnlake.llm.labelled import held_out
 
 #: Scores from which a document counts as good, and as toxic.
@@ -66,3 +66,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics of each document and whether it stays."""
     return rule_stats.judge(documents(spark, data_dir), labels(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
