@@ -145,12 +145,12 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column:
     return fit(values, counts, found.column("label").to_numpy())
 
 
-def score(docs: DataFrame, model: dict[str, np.ndarray] | None, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with `score` from 0 to 1 in place of the text.
+def score(docs: DataFrame, model: dict[str, np.ndarray] | None, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """`docs` with `score` from 0 to 1, by default in place of the text.
 
     Empty and null texts are scored as one empty passage. Without a model every score is 0.5.
     """
-    kept = [x for x in docs.columns if x not in (text, "score")]
+    kept = [x for x in docs.columns if x != "score" and (keep_text or x != text)]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):

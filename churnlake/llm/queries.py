@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import bpe, exact_dedup, near_dedup, passage_quality, rule_stats, toxicity
+from churnlake.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, passage_quality, rule_stats, toxicity, warc
 from churnlake.llm.labelled import held_out
+from churnlake.llm.storage import work_folder
 
 #: Scores from which a document counts as good, and as toxic.
 KEEP_FROM, TOXIC_FROM = 0.3, 0.5
@@ -71,3 +72,22 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicates(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be drawn for a mix with evened sources, languages and topics."""
+    return mixing.mix_sources(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written as web archives and read back."""
+    folder = work_folder(spark, "archives")
+    manifest = warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return warc.read_archives(manifest, folder, payload=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier document has, with what was removed where."""
+    return line_dedup.without_repeats(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,3 +30,8 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = work_folder(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that a folder lies in, and its path there."""
+    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)

@@ -196,13 +196,13 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_column: s
     return ToxicityModel(names, fit_linear(doc, term, len(names), chance))
 
 
-def score(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with `score` from 0 to 1 in place of the text.
+def score(docs: DataFrame, model: ToxicityModel | None, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """`docs` with `score` from 0 to 1, by default in place of the text.
 
     A text without known terms, null or empty ones included, gets the model's constant. Without a
     model every score is 0.
     """
-    kept = [x for x in docs.columns if x not in (text, "score")]
+    kept = [x for x in docs.columns if x != "score" and (keep_text or x != text)]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
