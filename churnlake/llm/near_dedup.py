@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import components
-from churnlake.llm.storage import written
+from churnlake.llm.storage import narrowed, written
 from churnlake.llm.words import mix, split_words, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     entries = heads.select("id", F.explode("keys").alias("key"))
     pairs = written(alike(pivot_pairs(entries), heads), "near-pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(full_sets(texts.join(paired, "id", "left_semi")), "shingle-sets")
+    sets = written(full_sets(narrowed(texts, paired, "id").join(paired, "id", "left_semi")), "shingle-sets")
     joined = components(confirmed(pairs, sets))
     return (
         found.select("id", *same)

@@ -6,6 +6,10 @@ from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Slots of the filter that `narrowed` broadcasts: at most a million whole numbers, whatever the data.
+SLOTS = 1 << 20
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -35,3 +39,14 @@ def written(frame: DataFrame, name: str) -> DataFrame:
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The store that a folder lies in, and its path there."""
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`rows` without most of those whose `key` is not in `wanted`.
+
+    Spares a following join from shuffling wide rows that it would drop. Keys are compared by a hash
+    slot, so the exact join is still needed; where `wanted` fills all slots, every row passes.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    taken = wanted.select(slot.alias("_slot")).distinct()
+    return rows.withColumn("_slot", slot).join(F.broadcast(taken), "_slot", "left_semi").drop("_slot")
