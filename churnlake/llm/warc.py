@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import zlib
 from collections.abc import Iterator
 from uuid import uuid4
@@ -48,11 +49,23 @@ def record(page: str | None, url: str | None, payload: bytes, refers_to: str | N
     return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def as_revisit(response: bytes, refers_to: str) -> bytes:
+    """The record of the same page that refers to another page's response instead of repeating it."""
+    headers, block = next(records_of(io.BytesIO(response)))
+    payload = block.partition(b"\r\n\r\n")[2]
+    page = page_of(headers, "warc-record-id")
+    return record(page, headers.get("warc-target-uri"), payload, refers_to, headers["warc-date"])
+
+
+def page_of(headers: dict[str, str], name: str) -> str | None:
+    return headers[name][len("<urn:page:") : -1] or None if name in headers else None
+
+
 def _facts(pages: DataFrame, id_column: str, url: str, payload: str) -> DataFrame:
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     return pages.select(
         F.col(id_column).alias("id"), F.col(url).alias("url"), body.alias("payload"),
-        F.sha1(body).alias("sha1"), F.octet_length(body).alias("size"),
+        F.unhex(F.sha1(body)).alias("sha1"), F.octet_length(body).alias("size"),
     )
 
 
@@ -100,11 +113,11 @@ def write_archives(
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                rows = zip(*(part.column(x).to_pylist() for x in ("page", "url", "payload", "refers_to")))
-                records = [record(*row, at) for row in rows]
+                rows = zip(*(part.column(x).to_pylist() for x in ("page", "url", "payload")))
+                records = [record(*row, None, at) for row in rows]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("shard"), part.column("id"), part.column("sha1"), pa.array(records, pa.binary())],
-                    names=["shard", "id", "sha1", "record"],
+                    [part.column("id"), part.column("sha1"), part.column("size"), pa.array(records, pa.binary())],
+                    names=["id", "sha1", "size", "record"],
                 )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +134,8 @@ def write_archives(
             files.append((name, records, size, seen.hexdigest()))
 
         for batch in batches:
-            for own, data in zip(batch.column("shard").to_pylist(), batch.column("record")):
+            columns = (batch.column("shard").to_pylist(), batch.column("refers_to").to_pylist(), batch.column("record"))
+            for own, refers_to, data in zip(*columns):
                 if out and (own != shard or size >= file_bytes):
                     close()
                     out, number = None, number + 1 if own == shard else 0
@@ -129,7 +143,7 @@ def write_archives(
                     shard, records, size, seen = own, 0, 0, hashlib.sha256()
                     temporary = f"{root}/.{uuid4().hex}.part"
                     out = store.open_output_stream(temporary, compression=None)
-                data = data.as_py()
+                data = data.as_py() if refers_to is None else as_revisit(data.as_py(), refers_to)
                 out.write(data)
                 seen.update(data)
                 records, size = records + 1, size + len(data)
@@ -140,17 +154,16 @@ def write_archives(
         yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names=["file", "records", "bytes", "sha256"])
 
     kind = facts.schema["id"].dataType.simpleString()
-    composed = (
-        facts.join(planned, same)
-        .select("shard", "id", "sha1", F.col("id").cast("string").alias("page"), "url", "payload", "refers_to")
-        .mapInArrow(compose, f"shard long, id {kind}, sha1 string, record binary")
+    composed = facts.select("id", F.col("id").cast("string").alias("page"), "url", "payload", "sha1", "size").mapInArrow(
+        compose, f"id {kind}, sha1 binary, size int, record binary"
     )
-    manifest = composed.repartition("shard").sortWithinPartitions("shard", "id", "sha1").mapInArrow(write, MANIFEST)
+    placed = composed.join(planned, same).select("shard", "id", "sha1", "refers_to", "record")
+    manifest = placed.repartition("shard").sortWithinPartitions("shard", "id", "sha1").mapInArrow(write, MANIFEST)
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
-def records_of(stream: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
+def records_of(stream: pa.NativeFile | io.BytesIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names in lower case) and block of each record, one at a time."""
     inflate, parts = zlib.decompressobj(31), []
     while chunk := stream.read(1 << 20):
@@ -175,7 +188,6 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "long", paylo
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = file_system(folder)
-        page = lambda headers, name: headers[name][len("<urn:page:") : -1] or None if name in headers else None
         for batch in batches:
             for file in batch.column("file").to_pylist():
                 rows = []
@@ -186,7 +198,7 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "long", paylo
                         size = int(http.rpartition(b"Content-Length: ")[2])
                         if headers["warc-type"] == "response" and (digest(body) != stated or len(body) != size):
                             raise ValueError(f"{file}: the payload of {headers['warc-record-id']} is damaged")
-                        own, to = page(headers, "warc-record-id"), page(headers, "warc-refers-to")
+                        own, to = page_of(headers, "warc-record-id"), page_of(headers, "warc-refers-to")
                         rows.append((own, headers.get("warc-target-uri"), headers["warc-type"], to, size, stated, body if payload else None))
                         if len(rows) == 256:
                             yield batch_of(rows)
