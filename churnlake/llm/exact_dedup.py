@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm.storage import work_folder, written
+from churnlake.llm.storage import narrowed, work_folder, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Keyed state on disk, with one memory bound for all state stores of an executor.
@@ -82,9 +82,11 @@ def decide(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: id, place, digest, keep (id and place) and copies, checked on full bytes."""
     content = spark.read.parquet(f"{folder}/content")
     found = written(content.select("id", "place", "digest").join(update_state(spark, folder), "digest"), "decisions")
+    copied = found.where("copies > 1").select("place", "digest", "id")
     hits = (
-        content.select("place", normalised(F.col("text")).alias("bytes"))
-        .join(found.where("copies > 1").select("place", "digest", "id"), "place")
+        narrowed(content.select("place", "text"), copied, "place")
+        .select("place", normalised(F.col("text")).alias("bytes"))
+        .join(copied, "place")
     )
     differing = written(
         hits.groupBy("digest").agg(F.min("bytes").alias("least"), F.max("bytes").alias("most"))
