@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.llm.storage import written
+from churnlake.llm.storage import narrowed, written
 from churnlake.llm.words import text_slices
 
 MIN_WORDS = 25
@@ -59,8 +59,9 @@ def units(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`id` and `removed`: the spans (start, end, words) of `docs` to take out, by original offset."""
     found = units(docs)
-    shared = found.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeats = found.join(shared, ["high", "low"]).where(F.col("again") | F.coalesce(F.col("id") > F.col("first"), F.col("first").isNotNull()))
+    counted = found.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("times"))
+    shared = written(counted.where("times > 1"), "shared-units")
+    repeats = narrowed(found, shared, "low").join(shared, ["high", "low"]).where(F.col("again") | F.coalesce(F.col("id") > F.col("first"), F.col("first").isNotNull()))
     in_text = Window.partitionBy("id").orderBy("no")
     runs = (
         repeats.select("id", "no", "start", "end", "words").distinct()
