@@ -179,9 +179,12 @@ def stg_subscriptions(
     """Silver subscriptions: keyed in file order, customer assigned round-robin.
 
     ``columns`` selects which silver columns to produce; only their raw inputs
-    travel through the keying shuffle.
+    travel through the keying shuffle. Without a key column among them the rows
+    are not numbered at all.
     """
     require_columns(raw, (*file_order(raw), *SUBSCRIPTION_INPUTS))
+    if not {"subscription_id", "customer_id", *file_order(raw)} & set(columns):
+        return clean_subscriptions(raw, columns)
     keyed = subscription_keys(raw, modulus, partitions, keep=_inputs(_SUBSCRIPTION_EXPRESSIONS, columns))
     return clean_subscriptions(keyed, columns)
 

@@ -101,7 +101,10 @@ VIEWS = {
 
 
 class BuildLog:
-    """Append-only record of finished build steps, kept as Parquet in the warehouse."""
+    """Record of begun and finished build steps, kept as Parquet in the warehouse.
+
+    Every entry has a folder of its own, so builds that run at the same time never share a write.
+    """
 
     SCHEMA = StructType(
         [
@@ -119,17 +122,20 @@ class BuildLog:
 
     def _rows(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+            return self.spark.read.schema(self.SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
         except Exception:
             return None
 
     def record(self, build_id: str, params: str, step: str) -> None:
         stamp = datetime.now(timezone.utc).isoformat()
         row = self.spark.createDataFrame([(build_id, params, step, stamp)], self.SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        row.coalesce(1).write.mode("overwrite").parquet(posixpath.join(self.path, build_id, step.replace(" ", "_")))
 
     def unfinished(self, params: str) -> tuple[str, set[str]] | None:
-        """The latest build with these parameters that has no ``done`` step, and its finished steps."""
+        """The latest build with these parameters that has no ``done`` step, and its steps that still hold.
+
+        A step holds while no other build has begun to write its relation since.
+        """
         rows = self._rows()
         if rows is None:
             return None
@@ -147,7 +153,14 @@ class BuildLog:
         )
         if not builds:
             return None
-        return builds[0]["build_id"], set(builds[0]["steps"])
+        build_id = builds[0]["build_id"]
+        latest = (
+            rows.groupBy(F.regexp_replace("step", "^begin ", "").alias("relation"))
+            .agg(F.max_by(F.struct("build_id", "step"), F.struct("finished_at", F.length("step") * -1)).alias("last"))
+            .where((F.col("last.build_id") == build_id) & (F.col("last.step") == F.col("relation")))
+            .collect()
+        )
+        return build_id, {row["relation"] for row in latest}
 
 
 def publish_views(spark: SparkSession, variant: str) -> None:
@@ -185,6 +198,7 @@ def build_from_bronze(
     def step(name: str, action) -> None:
         if name in done:
             return
+        log.record(build_id, key, f"begin {name}")
         action()
         log.record(build_id, key, name)
 

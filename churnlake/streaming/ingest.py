@@ -4,7 +4,7 @@ A file stream over ``ROOT`` picks up each new ``<delivery_id>/<source_file>``
 once; its progress is kept in the checkpoint, so a stopped load resumes with
 the next unprocessed file. Each micro-batch numbers its records like the batch
 load and appends them. A micro-batch that is replayed after a restart (its
-files were read but the batch was not committed) finds its deliveries already
+files were read but the batch was not committed) finds its records already
 in the table and appends nothing, so every file is loaded exactly once.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from churnlake.operators.keys import file_order
 from churnlake.sources import catalog
 from churnlake.sources.csv_landing import _BLOCK, _FILE, NULL_MARKER, number_records
 
@@ -41,31 +42,22 @@ def delivery_stream(
     )
 
 
-# Up to this many deliveries in one micro-batch are looked up by value, which lets
-# Parquet skip row groups by their statistics; larger batches use a semi join.
-DELIVERY_LOOKUP_LIMIT = 10_000
-
-
 def append_new_deliveries(records: DataFrame, layer: str, name: str) -> None:
-    """Append ``records`` to ``layer.name``, leaving out deliveries the table already holds.
+    """Append ``records`` to ``layer.name``, leaving out records the table already holds.
 
-    Only the table's ``delivery_id`` column is read: filtered by the batch's
-    delivery ids when there are few of them (a bounded list on the driver),
-    semi-joined with them otherwise.
+    A record is known by its delivery, file and place in the file. A delivery may
+    so arrive in several batches, and a batch that is replayed, or that was stored
+    in part before a failure, adds only what is missing. Copies of a record within
+    one batch are all appended. Only the three lineage columns of the table are read.
     """
     spark = records.sparkSession
     if records.isEmpty():
         return
     fresh = records
     if catalog.table_exists(spark, layer, name):
-        incoming = records.select("delivery_id").distinct()
-        stored = catalog.scan_table(spark, layer, name).select("delivery_id")
-        ids = [r.delivery_id for r in incoming.limit(DELIVERY_LOOKUP_LIMIT + 1).collect()]
-        if len(ids) <= DELIVERY_LOOKUP_LIMIT:
-            present = stored.where(F.col("delivery_id").isin(ids)).distinct()
-        else:
-            present = stored.join(incoming, "delivery_id", "left_semi").distinct()
-        fresh = records.join(present, "delivery_id", "left_anti").select(*records.columns)
+        place = list(file_order(records))
+        stored = catalog.scan_table(spark, layer, name).select(*place)
+        fresh = records.join(stored, place, "left_anti").select(*records.columns)
     catalog.append_to_table(fresh, layer, name)
 
 

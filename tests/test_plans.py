@@ -33,7 +33,7 @@ def test_state_mart_broadcasts_a_top_k_slice_of_customers(spark, sf01):
 
 
 def test_no_raw_rows_pass_through_a_single_partition(spark, sf01):
-    for job in (jobs.churn_by_state, jobs.subscription_keys, jobs.support_calls_impact, jobs.customer_keys):
+    for job in (jobs.churn_by_state, jobs.subscription_keys, jobs.customer_keys):
         plan = _plan(job(spark, sf01))
         lines = plan.split("== Initial Plan ==")[-1].splitlines()
         for i, line in enumerate(lines):
@@ -41,3 +41,9 @@ def test_no_raw_rows_pass_through_a_single_partition(spark, sf01):
                 # only per-partition counts or an already bounded top-k reach one partition
                 assert "HashAggregate" in lines[i + 1] or "TakeOrderedAndProject" in lines[i + 1], lines[i + 1]
         assert "rangepartitioning(source_file" in plan
+
+
+def test_rows_are_not_numbered_where_no_key_is_read(spark, sf01):
+    for job in (jobs.support_calls_impact, jobs.churn_by_area_code, jobs.churn_by_state_and_calls):
+        plan = _plan(job(spark, sf01))
+        assert "rangepartitioning(source_file" not in plan and "monotonically_increasing_id" not in plan

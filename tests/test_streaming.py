@@ -45,13 +45,22 @@ def test_ingest_loads_each_file_once_across_a_restart(spark):
     assert rows == [("a", 1, 1, 1), ("b", 2, 1, 2), ("c", 3, 2, 1), ("d", 4, 3, 1), ("e", 5, 3, 2), ("f", 6, 3, 3)]
 
 
+LOADED = "name string, source_file string, delivery_id long, record_no long"
+
+
 def test_a_replayed_batch_appends_nothing(spark):
-    batch = spark.createDataFrame([("a", 1, 7), ("b", 2, 7)], "name string, n int, delivery_id long")
+    batch = spark.createDataFrame([("a", "f", 7, 1), ("b", "f", 7, 2)], LOADED)
     append_new_deliveries(batch, "bronze", "replay_test_rows")
     append_new_deliveries(batch, "bronze", "replay_test_rows")
     assert catalog.scan_table(spark, "bronze", "replay_test_rows").count() == 2
 
 
+def test_a_delivery_split_over_two_batches_loads_whole(spark):
+    for rows in ([("a", "f", 7, 1)], [("b", "f", 7, 2)], [("a", "f", 7, 1), ("b", "f", 7, 2), ("c", "f", 7, 3)]):
+        append_new_deliveries(spark.createDataFrame(rows, LOADED), "bronze", "split_test_rows")
+    assert sorted(r.name for r in catalog.scan_table(spark, "bronze", "split_test_rows").collect()) == ["a", "b", "c"]
+
+
 def test_streamed_support_mart_equals_the_batch_mart(spark):
     base = tempfile.mkdtemp(prefix="support-")
     root = os.path.join(base, "arrivals")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlake.plans import incremental, jobs, models, warehouse
 from churnlake.sources import catalog
@@ -70,6 +72,25 @@ def test_resume_skips_finished_steps_and_repairs_a_partial_table(spark, sf001):
     assert resumed_tables == _tables(spark)
 
 
+def test_resume_redoes_steps_that_another_build_has_overwritten(spark, sf001, sf01):
+    warehouse.register_bronze(spark, sf001)
+    params, build = f"{sf001}|500|models", uuid.uuid4().hex
+    stg = models.stg_customers(catalog.scan_table(spark, "bronze", "raw_customers"))
+    catalog.replace_table(stg, "silver", "stg_customers")
+    warehouse.BuildLog(spark).record(build, params, "silver.stg_customers")
+    warehouse.build_warehouse(spark, sf01)
+    warehouse.resume_warehouse_build(spark, sf001)
+    expected = spark.read.parquet(f"{sf001}/raw_customers.parquet").count()
+    assert catalog.scan_table(spark, "silver", "stg_customers").count() == expected
+
+
+def test_builds_can_log_at_the_same_time(spark):
+    log, build = warehouse.BuildLog(spark), uuid.uuid4().hex
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: log.record(f"{build}-{n}", f"params {build}", "silver.stg_customers"), range(12)))
+    assert log._rows().where(F.col("params") == f"params {build}").count() == 12
+
+
 def test_incremental_refresh_equals_a_full_build(spark, sf001):
     times = sorted(r.delivered_at for r in landing_files(spark, sf001).collect())
     cut = times[len(times) // 2]
