@@ -7,9 +7,11 @@ indexing each chunk once per left-out value finds every such pair. Pairs at a si
 differ in 15 values on average; beyond 23 a pair is still found unless all twelve chunks differ
 twice, which happens about six times in a million.
 
-Equal sets are joined first. Within an index entry every document is compared with two pivots, not
-with all others, so an entry costs its size and never its square. Where an entry's documents are
-then not all connected, the rest of its pairs is compared too (`remaining_pairs`).
+Equal sets are joined first. Within an index entry every document is then compared with two pivots,
+which connects most entries whole at the cost of their size (`pivot_pairs`). Pairs that lie in one
+component by then need no comparison. All others, in entries that still hold several
+components, are compared by signature and, where alike, on their full sets (`remaining_pairs`), so no
+link between components is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ HASHES = CHUNKS * CHUNK
 #: Signatures that differ in more values are not compared in full: five standard deviations above
 #: what the least similar linked pairs differ in.
 MAX_DIFFERENT = 32
+#: Documents of an index entry that one task compares with the entry's others.
+BLOCK = 2048
 _RNG = np.random.default_rng(11)
 FACTORS = (_RNG.integers(0, 2**31, HASHES) * 2 + 1).astype(np.uint32)
 SHIFTS = _RNG.integers(0, 2**32, HASHES).astype(np.uint32)
@@ -144,6 +148,80 @@ def alike(pairs: DataFrame, heads: DataFrame) -> DataFrame:
     )
 
 
+def open_entries(entries: DataFrame, joined: DataFrame) -> DataFrame:
+    """`entries` with `component` and the entry's `size`, where an entry's documents are not all connected."""
+    placed = entries.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spread = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(spread.where("low < high").select("key", "size"), "key")
+
+
+def first_shared_place(same: np.ndarray) -> np.ndarray:
+    """The first index key that two signatures share, by its place; `same` tells which values agree."""
+    chunks = same.reshape(-1, CHUNKS, CHUNK)
+    chunk = (chunks.sum(axis=2) >= CHUNK - 1).argmax(axis=1)
+    return chunk * CHUNK + chunks[np.arange(len(chunks)), chunk].argmin(axis=1)
+
+
+def pairs_in_cells(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs of rows of one cell that may be linked. `rows` are sorted by `cell`.
+
+    Each row is compared with the one `step` places on, for all cells at once. A pair that meets in
+    several index entries is returned for the first of them only.
+    """
+    cell, own, single, place, ids, component, size = (
+        rows.column(x).to_numpy() for x in ("cell", "own", "single", "place", "id", "component", "n_shingles")
+    )
+    signature = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, HASHES).astype(np.uint16)
+    found, left, step = [], np.arange(len(cell)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(cell)]
+        left = left[cell[left] == cell[left + step]]
+        x, y = left, left + step
+        may = (component[x] != component[y]) & (single[x] | (own[x] != own[y]))
+        may &= 100 * np.minimum(size[x], size[y]) >= SIMILARITY_PERCENT * np.maximum(size[x], size[y])
+        x, y = x[may], y[may]
+        same = signature[x] == signature[y]
+        near = HASHES - same.sum(axis=1) <= MAX_DIFFERENT
+        near[near] = first_shared_place(same[near]) == place[x[near]]
+        found.append(np.stack([ids[x[near]], ids[y[near]]]))
+    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def remaining_pairs(opened: DataFrame, heads: DataFrame) -> DataFrame:
+    """All pairs of an open entry that are not connected and whose signatures allow a link.
+
+    The entry's documents are dealt into blocks; a cell holds two of these, or the only one, so no task
+    holds more than some cells of `2 * BLOCK` documents, however large the entry is.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK)
+    cells = (
+        opened.join(heads.select("id", "n_shingles", "signature"), "id")
+        .withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .withColumn("cell", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("single", F.col("own") == F.col("other"))
+        .select("cell", "own", "single", "place", "id", "component", "n_shingles", "signature")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            cell = rows.column("cell").to_numpy()
+            last = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if last:
+                yield pairs_in_cells(rows.slice(0, last))
+            held = rows.slice(last)
+        if held is not None:
+            yield pairs_in_cells(held)
+
+    partitions = int(opened.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind = opened.schema["id"].dataType.simpleString()
+    return cells.repartition(partitions, "cell").sortWithinPartitions("cell").mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that are similar enough on their full sets."""
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -155,6 +233,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (`a`, `b`) that are similar enough, by the sets of their whole texts (`id`, `text`)."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = written(full_sets(narrowed(texts, paired, "id").join(paired, "id", "left_semi")), "shingle-sets")
+    return written(confirmed(pairs, sets), "links")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """`id`, `n_shingles`, `component_id` and `kept` of each document.
 
@@ -168,11 +253,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     same = ["n_shingles", "sum_a", "sum_b"]
     groups = found.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("head"))
     heads = written(found.join(groups.withColumnRenamed("head", "id"), ["id", *same], "left_semi").drop("sum_a", "sum_b"), "heads")
-    entries = heads.select("id", F.explode("keys").alias("key"))
-    pairs = written(alike(pivot_pairs(entries), heads), "near-pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(full_sets(narrowed(texts, paired, "id").join(paired, "id", "left_semi")), "shingle-sets")
-    joined = components(confirmed(pairs, sets))
+    entries = heads.select("id", F.posexplode("keys").alias("place", "key"))
+    known = links(written(alike(pivot_pairs(entries), heads), "near-pairs"), texts)
+    opened = open_entries(entries, components(known))
+    known = known.union(links(written(remaining_pairs(opened, heads), "near-pairs"), texts))
+    joined = components(known)
     return (
         found.select("id", *same)
         .join(groups, same, "left")

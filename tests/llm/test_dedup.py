@@ -56,27 +56,47 @@ def shingles(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def test_near_duplicates_equal_all_pairs_in_plain_python(spark):
-    texts = [None, "", " ", "one two", "One  two", "one two three"]
-    for _ in range(12):
-        base = words(RNG.choice([8, 40, 300]))
-        for edits in (0, 0, 1, 2, 4, 9):
-            copy = list(base)
-            for _ in range(edits):
-                copy[RNG.randrange(len(copy))] = words(1)[0]
-            texts.append(" ".join(copy))
-    sets, leader = [shingles(t) for t in texts], list(range(len(texts)))
+def smallest_linked(sets):
+    """The smallest document that each one is connected to, from all pairs."""
+    leader = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 low, high = sorted((leader[i], leader[j]))
                 leader = [low if x == high else x for x in leader]
+    return leader
+
+
+def edited(base, edits):
+    copy = list(base)
+    for _ in range(edits):
+        copy[RNG.randrange(len(copy))] = words(1)[0]
+    return " ".join(copy)
+
+
+def test_near_duplicates_equal_all_pairs_in_plain_python(spark):
+    texts = [None, "", " ", "one two", "One  two", "one two three"]
+    for _ in range(12):
+        base = words(RNG.choice([8, 40, 300]))
+        texts += [edited(base, edits) for edits in (0, 0, 1, 2, 4, 9)]
+    sets = [shingles(t) for t in texts]
     rows = {r.id: r for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
-    assert [rows[i].component_id for i in range(len(texts))] == leader
+    assert [rows[i].component_id for i in range(len(texts))] == smallest_linked(sets)
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(x) for x in sets]
     assert all(r.kept == (r.id == r.component_id) for r in rows.values())
 
 
+def test_links_between_documents_that_are_no_pivots_are_found(spark, monkeypatch):
+    """Copies that are about as unlike as links allow, so that groups hang together by single links."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    base = words(200)
+    texts = [edited(base, RNG.choice([3, 4, 5])) for _ in range(90)]
+    rows = {r.id: r for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    leaders = smallest_linked([shingles(t) for t in texts])
+    assert 1 < len(set(leaders)) < len(texts)
+    assert [rows[i].component_id for i in range(len(texts))] == leaders
+
+
 def test_index_keys_meet_for_every_signature_within_the_guaranteed_distance():
     import numpy as np
 
