@@ -31,6 +31,44 @@ def churn_by_account_length_band(fact: DataFrame, band: int = 12) -> DataFrame:
     return churn_by(fact.withColumn("band_start", start), "band_start")
 
 
+def churn_by_state_tenure_trend(fact: DataFrame, band: int = 12) -> DataFrame:
+    """Churn per state and tenure band, beside the state's own rate and its share of churn up to the band.
+
+    The windows run over one row per state and band, not over the subscriptions.
+    """
+    months = F.col("account_length_months")
+    start = (F.floor(months / F.lit(band)) * F.lit(band)).cast("int")
+    counted = churn_by(fact.withColumn("band_start", start), "state_code", "band_start")
+    state = Window.partitionBy("state_code")
+    so_far = state.orderBy(F.asc_nulls_last("band_start")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = F.when(F.col("band_start").isNotNull(), F.col("churned_subscriptions"))
+    state_rate = rate_pct(F.sum("churned_subscriptions").over(state), F.sum("total_subscriptions").over(state))
+    by_then = F.when(
+        F.col("band_start").isNotNull() & (F.sum(dated).over(state) > 0),
+        rate_pct(F.sum(dated).over(so_far), F.sum(dated).over(state)),
+    )
+    return counted.select(
+        "*", state_rate.alias("state_churn_rate_pct"), by_then.alias("churned_by_then_pct")
+    )
+
+
+def retention_curve_by_state(fact: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate, per state, of the share of subscriptions held after each month of tenure.
+
+    A subscription that has not churned was still held at its tenure and leaves the count after it.
+    """
+    months = fact.where(F.col("account_length_months").isNotNull())
+    counted = churn_by(months.withColumnRenamed("account_length_months", "tenure_months"), "state_code", "tenure_months")
+    state = Window.partitionBy("state_code").orderBy("tenure_months")
+    onwards = state.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = state.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = counted.withColumn("at_risk", F.sum("total_subscriptions").over(onwards))
+    held = F.lit(1.0) - F.col("churned_subscriptions") / F.col("at_risk")
+    return at_risk.select(
+        "state_code", "tenure_months", "at_risk", "churned_subscriptions", F.product(held).over(so_far).alias("retained_share")
+    )
+
+
 def churn_label_values(raw: DataFrame) -> DataFrame:
     """Each distinct raw churn label, its row count and how it is parsed."""
     counted = raw.groupBy(F.col("churn").alias("raw_label")).agg(row_count().alias("rows"))

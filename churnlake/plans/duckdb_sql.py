@@ -513,3 +513,50 @@ CHURN_BY_PLAN_AND_CALL_THRESHOLD_SQL = _with(GOLD_CTES) + _churn_by(
     "customer_service_calls IS NOT NULL",
     group="international_plan, reaches_threshold",
 )
+
+CHURN_BY_STATE_TENURE_TREND_SQL = f"""
+WITH {STG_SUBSCRIPTIONS_CTE},
+banded AS (
+  SELECT state_code, is_churned, CAST(floor(account_length_months / 12.0) * 12 AS INTEGER) AS band_start
+  FROM stg_subscriptions
+),
+bands AS (
+  SELECT state_code, band_start, count(*) AS total, count_if(is_churned) AS churned FROM banded GROUP BY ALL
+)
+SELECT b.state_code, b.band_start, b.total, CAST(b.churned AS BIGINT), {_rate("b.churned", "b.total")},
+  (SELECT {_rate("sum(s.churned)", "sum(s.total)")} FROM bands s WHERE s.state_code IS NOT DISTINCT FROM b.state_code),
+  CASE WHEN b.band_start IS NOT NULL THEN
+    (SELECT {_rate("coalesce(sum(s.churned) FILTER (s.band_start <= b.band_start), 0)", "nullif(sum(s.churned), 0)")}
+     FROM bands s WHERE s.state_code IS NOT DISTINCT FROM b.state_code AND s.band_start IS NOT NULL) END
+FROM bands b"""
+
+DELIVERY_LATENCY_BY_DATASET_SQL = """
+WITH late AS (
+  SELECT dataset, CAST(regexp_extract(file_path, 'dt=([0-9-]{10})', 1) AS DATE) AS path_date, delivered_at FROM landing_files
+),
+hours AS (
+  SELECT dataset, CAST(date_trunc('week', path_date) AS DATE) AS week_start,
+    CAST(floor((epoch_us(delivered_at) - epoch_us(CAST(path_date AS TIMESTAMP))) / 3600000000.0) AS BIGINT) AS h
+  FROM late
+)
+SELECT dataset, week_start, count(*), min(h), quantile_disc(h, 0.5), quantile_disc(h, 0.9), max(h), count_if(h > 48)::BIGINT
+FROM hours GROUP BY dataset, week_start"""
+
+_RAW_VALUES = (
+    "state, account_length, area_code, phone, intl_plan, vmail_plan, vmail_message, day_mins, day_calls, "
+    "eve_mins, night_mins, intl_mins, intl_calls, custserv_calls, churn"
+)
+
+SUBSCRIPTION_HISTORY_SQL = f"""
+WITH delivered AS (
+  SELECT DISTINCT source_file, source_line, delivery_id, l.delivered_at, {_RAW_VALUES}
+  FROM raw_subscriptions LEFT JOIN landing_files l USING (delivery_id)
+),
+compared AS (
+  SELECT *, row({_RAW_VALUES}) IS DISTINCT FROM lag(row({_RAW_VALUES})) OVER record AS starts FROM delivered
+  WINDOW record AS (PARTITION BY source_file, source_line ORDER BY delivered_at NULLS FIRST, delivery_id)
+)
+SELECT source_file, source_line, CAST(row_number() OVER record AS INTEGER), delivery_id, delivered_at,
+  lead(delivered_at) OVER record, lead(1) OVER record IS NULL, {_RAW_VALUES}
+FROM compared WHERE starts
+WINDOW record AS (PARTITION BY source_file, source_line ORDER BY delivered_at NULLS FIRST, delivery_id)"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlake.functions import normalize_text, to_money
 from churnlake.operators import quality
 from churnlake.operators.joins import matched_facts, orphan_facts, star_join
-from churnlake.plans import analyses, loading, marts, models, risk
+from churnlake.plans import analyses, drivers, loading, marts, models, risk, warehouse
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
 from churnlake.sources.raw_tables import landing_files, raw_customers, raw_subscriptions
@@ -128,19 +128,34 @@ def orphan_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DEFA
 # Marts and dashboard figures ---------------------------------------------------------------------
 
 
+def publish_mart(spark: SparkSession, data_dir: str, modulus: int, name: str, statement: str) -> None:
+    """Publish a mart as a view over the gold tables, first building those that do not exist yet.
+
+    The view is recomputed on every read, so it follows later builds of the gold tables.
+    """
+    if not catalog.table_exists(spark, "gold", "fact_subscriptions"):
+        build_fact_subscriptions(spark, data_dir, modulus)
+    if not catalog.table_exists(spark, "gold", "dim_customers"):
+        build_dim_customers(spark, data_dir)
+    catalog.replace_view(spark, "gold", name, statement)
+
+
 def churn_by_state(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Per state churn, support calls and summed spend, highest churn rate first."""
+    publish_mart(spark, data_dir, modulus, "mart_churn_by_state", warehouse.CHURN_BY_STATE_VIEW)
     return marts.churn_by_state(state_enriched(spark, data_dir, modulus))
 
 
 def support_calls_impact(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Churn per number of support calls over every fact subscription."""
+    publish_mart(spark, data_dir, modulus, "mart_support_calls_impact", warehouse.SUPPORT_CALLS_IMPACT_VIEW)
     calls = ("customer_service_calls", "is_churned")
     return marts.support_calls_impact(fact_from_raw(spark, data_dir, modulus, calls))
 
 
 def churn_by_state_mean_spend(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """The state mart with mean instead of summed spend."""
+    publish_mart(spark, data_dir, modulus, "mart_churn_by_state", warehouse.CHURN_BY_STATE_MEAN_SPEND_VIEW)
     return marts.churn_by_state_mean_spend(state_enriched(spark, data_dir, modulus))
 
 
@@ -148,6 +163,7 @@ def support_calls_impact_matched(
     spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS
 ) -> DataFrame:
     """The support-call mart over subscriptions that have a customer, descending."""
+    publish_mart(spark, data_dir, modulus, "mart_support_calls_impact", warehouse.SUPPORT_CALLS_IMPACT_MATCHED_VIEW)
     dim, bound = reachable_dim(spark, data_dir, modulus, ("customer_id",))
     fact = fact_from_raw(spark, data_dir, modulus, ("customer_id", "customer_service_calls", "is_churned"))
     return marts.support_calls_impact_matched(fact, dim, bound)
@@ -247,6 +263,28 @@ def churn_by_account_length_band(spark: SparkSession, data_dir: str, band: int =
     return analyses.churn_by_account_length_band(fact, band)
 
 
+def churn_by_state_tenure_trend(spark: SparkSession, data_dir: str, band: int = 12) -> DataFrame:
+    """Churn per state and tenure band: whether a state's churn comes early or late."""
+    fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("state_code", "account_length_months", "is_churned"))
+    return analyses.churn_by_state_tenure_trend(fact, band)
+
+
+def retention_curve_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated share of subscriptions still held after each month of tenure, per state."""
+    fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("state_code", "account_length_months", "is_churned"))
+    return analyses.retention_curve_by_state(fact)
+
+
+def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each subscription attribute goes with churn, strongest first."""
+    return drivers.churn_drivers(raw_subscriptions(spark, data_dir))
+
+
+def spend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of session length, app and web time and membership on yearly spend."""
+    return drivers.spend_drivers(raw_customers(spark, data_dir))
+
+
 def churn_by_state_and_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn per state and number of support calls."""
     fact = fact_from_raw(spark, data_dir, DEFAULT_MODULUS, ("state_code", "customer_service_calls", "is_churned"))
@@ -372,6 +410,16 @@ def late_deliveries(spark: SparkSession, data_dir: str, max_hours: int = 48) ->
     return loading.late_deliveries(landing_files(spark, data_dir), max_hours)
 
 
+def delivery_latency_by_dataset(spark: SparkSession, data_dir: str, late_after: int = 48) -> DataFrame:
+    """Spread of the hours from path date to delivery, per dataset and week."""
+    return loading.delivery_latency_by_dataset(landing_files(spark, data_dir), late_after)
+
+
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every subscription record across repeated deliveries."""
+    return loading.subscription_history(landing_files(spark, data_dir), raw_subscriptions(spark, data_dir))
+
+
 def daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and loaded records per dataset and delivery day."""
     return loading.daily_load_volume(

@@ -8,7 +8,7 @@ numbers per delivery rather than the records themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.operators.metrics import row_count
@@ -92,17 +92,70 @@ def redelivered_files(landing: DataFrame, raw_subscriptions: DataFrame, raw_cust
     )
 
 
-def late_deliveries(landing: DataFrame, max_hours: int = 48) -> DataFrame:
-    """Deliveries that arrived more than ``max_hours`` after 00:00 UTC of their path date."""
+def with_hours_late(landing: DataFrame) -> DataFrame:
+    """``landing`` with ``path_date`` and the whole hours from its 00:00 UTC to the delivery."""
     path_date = F.to_date(F.regexp_extract("file_path", r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     dated = landing.withColumn("path_date", path_date)
     elapsed = F.unix_micros("delivered_at") - F.unix_date("path_date").cast("bigint") * F.lit(86_400_000_000)
     hours = ((elapsed - F.pmod(elapsed, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR)).cast("bigint")
-    return dated.withColumn("hours_late", hours).where(F.col("hours_late") > max_hours).select(
+    return dated.withColumn("hours_late", hours)
+
+
+def late_deliveries(landing: DataFrame, max_hours: int = 48) -> DataFrame:
+    """Deliveries that arrived more than ``max_hours`` after 00:00 UTC of their path date."""
+    return with_hours_late(landing).where(F.col("hours_late") > max_hours).select(
         "delivery_id", "dataset", "file_path", "path_date", "delivered_at", "hours_late"
     )
 
 
+def delivery_latency_by_dataset(landing: DataFrame, late_after: int = 48) -> DataFrame:
+    """Spread of the hours from path date to delivery, per dataset and week (from Monday) of the path date.
+
+    The median and 90th percentile are values that occur: the least that so many deliveries do not exceed.
+    """
+    week = F.to_date(F.date_trunc("week", "path_date")).alias("week_start")
+    counted = with_hours_late(landing).groupBy("dataset", week, "hours_late").agg(row_count().alias("n"))
+    group = Window.partitionBy("dataset", "week_start")
+    up_to = group.orderBy("hours_late").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counted.withColumn("upto", F.sum("n").over(up_to)).withColumn("total", F.sum("n").over(group))
+    hours = F.col("hours_late")
+    return placed.groupBy("dataset", "week_start").agg(
+        F.sum("n").alias("deliveries"),
+        F.min(hours).alias("min_hours"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("total") * 5, hours)).alias("median_hours"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("total") * 9, hours)).alias("p90_hours"),
+        F.max(hours).alias("max_hours"),
+        F.coalesce(F.sum(F.when(hours > late_after, F.col("n"))), F.lit(0)).alias("late_deliveries"),
+    )
+
+
+def subscription_history(landing: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
+    """Versions of each subscription record over the deliveries of its file, and which one is current.
+
+    A delivery starts a version when any raw column differs from the record's delivery before. Copies
+    within a delivery are equal, so they never start one. All steps share one shuffle by record.
+    """
+    arrived = landing.select("delivery_id", F.col("delivered_at").alias("valid_from"))
+    values = F.struct(*SUBSCRIPTION_COLUMNS)
+    record = Window.partitionBy("source_file", "source_line")
+    order = record.orderBy(F.asc_nulls_first("valid_from"), "delivery_id")
+    started = (
+        raw_subscriptions.join(arrived, "delivery_id", "left")
+        .withColumn("starts", (F.row_number().over(order) == 1) | ~values.eqNullSafe(F.lag(values).over(order)))
+        .where("starts")
+    )
+    return started.select(
+        "source_file",
+        "source_line",
+        F.row_number().over(order).alias("version"),
+        "delivery_id",
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+        F.lead(F.lit(True)).over(order).isNull().alias("is_current"),
+        *SUBSCRIPTION_COLUMNS,
+    )
+
+
 def daily_load_volume(landing: DataFrame, raw_subscriptions: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Deliveries, empty deliveries and loaded rows per dataset and UTC delivery day."""
     loaded = rows_per_delivery(raw_subscriptions, raw_customers).select("dataset", "delivery_id", "loaded_rows")

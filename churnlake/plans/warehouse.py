@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from churnlake.operators import quality
-from churnlake.plans import models
+from churnlake.plans import bronze, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
 from churnlake.sources.raw_tables import table_path
@@ -239,6 +239,15 @@ def build_warehouse(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_M
     return build_from_bronze(spark, modulus, "models", params=f"{data_dir}|{modulus}|models")
 
 
+def build_warehouse_from_csv(
+    spark: SparkSession, subscriptions: str, customers: str, modulus: int = DEFAULT_MODULUS
+) -> DataFrame:
+    """Load the delivered CSV files below two folders into bronze, then build everything up to the mart views."""
+    bronze.load_raw_subscriptions(spark, subscriptions)
+    bronze.load_raw_customers(spark, customers)
+    return build_from_bronze(spark, modulus, "models", params=f"{subscriptions}|{customers}|{modulus}|models")
+
+
 def build_warehouse_scripted(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """The same tables with the mean-spend and matched-only mart views under the same names."""
     register_bronze(spark, data_dir)

@@ -60,6 +60,9 @@ CASES = {
     "mart_reconciliation": (jobs.mart_reconciliation, sql.MART_RECONCILIATION_SQL),
     "load_reconciliation": (jobs.load_reconciliation, sql.LOAD_RECONCILIATION_SQL),
     "redelivered_files": (jobs.redelivered_files, sql.REDELIVERED_FILES_SQL),
+    "churn_by_state_tenure_trend": (jobs.churn_by_state_tenure_trend, sql.CHURN_BY_STATE_TENURE_TREND_SQL),
+    "delivery_latency_by_dataset": (jobs.delivery_latency_by_dataset, sql.DELIVERY_LATENCY_BY_DATASET_SQL),
+    "subscription_history": (jobs.subscription_history, sql.SUBSCRIPTION_HISTORY_SQL),
     "late_deliveries": (jobs.late_deliveries, sql.LATE_DELIVERIES_SQL),
     "daily_load_volume": (jobs.daily_load_volume, sql.DAILY_LOAD_VOLUME_SQL),
     "duplicate_raw_rows": (jobs.duplicate_raw_rows, sql.DUPLICATE_RAW_ROWS_SQL),
