@@ -13,8 +13,8 @@ from churnlake.plans import marts, models
 from tests.builders import customers, subscriptions
 
 # Five subscriptions and five customers, worked out by hand.
-FIVE = [("KS", 1, "False."), ("OH", 1, "False."), ("NJ", 0, "False."), ("OH", 2, "False."), ("OK", 3, "True.")]
-SPEND = [587.95, 392.20, 487.55, 581.85, 599.41]
+FIVE = [("TX", 5, "True."), ("TX", 2, "False."), ("VT", 2, "False."), ("MT", 0, "False."), ("CA", 4, "False.")]
+SPEND = [310.10, 420.30, 515.00, 298.40, 640.20]
 
 
 def _star(spark, subs, spends, modulus=500):
@@ -27,17 +27,17 @@ def test_state_mart_of_the_five_row_example(spark):
     fact, dim = _star(spark, FIVE, SPEND)
     rows = [tuple(r) for r in marts.churn_by_state(marts.enriched_subscriptions(fact, dim)).collect()]
     assert rows == [
-        ("OK", 1, 1, 100.0, 3.0, Decimal("599.41")),
-        ("KS", 1, 0, 0.0, 1.0, Decimal("587.95")),
-        ("NJ", 1, 0, 0.0, 0.0, Decimal("487.55")),
-        ("OH", 2, 0, 0.0, 1.5, Decimal("974.05")),
+        ("TX", 2, 1, 50.0, 3.5, Decimal("730.40")),
+        ("CA", 1, 0, 0.0, 4.0, Decimal("640.20")),
+        ("MT", 1, 0, 0.0, 0.0, Decimal("298.40")),
+        ("VT", 1, 0, 0.0, 2.0, Decimal("515.00")),
     ]
 
 
 def test_support_mart_of_the_five_row_example(spark):
     fact, dim = _star(spark, FIVE, SPEND)
     rows = [tuple(r) for r in marts.support_calls_impact(fact).collect()]
-    assert rows == [(0, 1, 0, 0.0), (1, 2, 0, 0.0), (2, 1, 0, 0.0), (3, 1, 1, 100.0)]
+    assert rows == [(0, 1, 0, 0.0), (2, 2, 0, 0.0), (4, 1, 0, 0.0), (5, 1, 1, 100.0)]
     matched = [tuple(r) for r in marts.support_calls_impact_matched(fact, dim).collect()]
     assert matched == list(reversed(rows))
 
@@ -45,22 +45,21 @@ def test_support_mart_of_the_five_row_example(spark):
 def test_kpis_of_the_five_row_example(spark):
     fact, dim = _star(spark, FIVE, SPEND)
     mart = marts.churn_by_state_unordered(marts.enriched_subscriptions(fact, dim))
-    assert tuple(marts.dashboard_kpis(mart).first()) == (5, 1, 20.0, Decimal("2648.96"))
+    assert tuple(marts.dashboard_kpis(mart).first()) == (5, 1, 20.0, Decimal("2184.00"))
 
 
-def test_mean_spend_variant_changes_only_oh(spark):
+def test_mean_spend_variant_averages_each_state(spark):
     fact, dim = _star(spark, FIVE, SPEND)
     rows = {r.state_code: r for r in marts.churn_by_state_mean_spend(marts.enriched_subscriptions(fact, dim)).collect()}
-    assert rows["KS"].total_revenue_usd == 587.95
-    assert rows["OH"].total_subscription == 2
-    # 487.025 is an exact tie between two cents; either neighbour is right.
-    assert rows["OH"].total_revenue_usd in (487.02, 487.03)
+    assert rows["CA"].total_revenue_usd == 640.20
+    assert (rows["TX"].total_subscription, rows["TX"].total_revenue_usd) == (2, 365.20)
 
 
 def test_threshold_and_retention_of_the_five_row_example(spark):
     fact, dim = _star(spark, FIVE, SPEND)
-    assert [tuple(r) for r in marts.churn_by_call_threshold(fact).collect()] == [(False, 5, 1, 20.0)]
-    assert marts.retention_candidates(marts.enriched_subscriptions(fact, dim)).count() == 0
+    sides = sorted(tuple(r) for r in marts.churn_by_call_threshold(fact).collect())
+    assert sides == [(False, 3, 0, 0.0), (True, 2, 1, 50.0)]
+    assert [r.state_code for r in marts.retention_candidates(marts.enriched_subscriptions(fact, dim)).collect()] == ["CA"]
 
 
 def test_kpis_of_an_empty_mart_are_zero(spark):
