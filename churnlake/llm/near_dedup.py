@@ -10,8 +10,9 @@ twice, which happens about six times in a million.
 Equal sets are joined first. Within an index entry every document is then compared with two pivots,
 which connects most entries whole at the cost of their size (`pivot_pairs`). Pairs that lie in one
 component by then need no comparison. All others, in entries that still hold several
-components, are compared by signature and, where alike, on their full sets (`remaining_pairs`), so no
-link between components is lost.
+components, are compared by signature and by odd sketch (`odd_sketches`) and, where alike, on their full
+sets (`remaining_pairs`), so no link between components is lost. The odd sketch rules out nearly all
+pairs just below the limit, so that few others than links are confirmed in full.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ HASHES = CHUNKS * CHUNK
 #: Signatures that differ in more values are not compared in full: five standard deviations above
 #: what the least similar linked pairs differ in.
 MAX_DIFFERENT = 32
+#: Bits of an odd sketch.
+ODD_BITS = 2048
 #: Documents of an index entry that one task compares with the entry's others.
 BLOCK = 2048
 _RNG = np.random.default_rng(11)
@@ -70,6 +73,19 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return (np.column_stack(least) & np.uint32(0xFFFF)).astype(np.uint16)
 
 
+def odd_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, one bit for each slot that an odd number of its hashes fall into, as rows of bytes.
+
+    Two sketches never differ in more bits than their sets differ in members (Mitzenmacher, Pagh and
+    Pham, 2014), so they can rule a link out without losing any.
+    """
+    bits = np.zeros(len(sets) * ODD_BITS // 8, np.uint8)
+    slot = np.concatenate(sets) & np.uint64(ODD_BITS - 1)
+    place = np.repeat(np.arange(len(sets)), [len(x) for x in sets]) * (ODD_BITS // 8) + (slot >> np.uint64(3)).astype(np.int64)
+    np.bitwise_xor.at(bits, place, np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
+    return bits.reshape(len(sets), -1)
+
+
 def index_keys(signature: np.ndarray) -> np.ndarray:
     """One key per chunk and left-out value."""
     keys = []
@@ -90,7 +106,7 @@ def _lists(values: np.ndarray, filled: np.ndarray, kind: pa.DataType) -> pa.Arra
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document (`id`, `text`): size and two checksums of its set, signature and index keys."""
+    """Per document (`id`, `text`): size, two checksums and odd sketch of its set, signature and index keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -102,13 +118,14 @@ def sketches(docs: DataFrame) -> DataFrame:
             sums = [np.array([mix(x + np.uint64(salt)).sum(dtype=np.uint64) for x in sets], np.uint64) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(sizes), *(pa.array(x.astype(np.int64)) for x in sums),
+                 pa.array([x.tobytes() for x in odd_sketches(sets)], pa.binary()),
                  _lists(signature.astype(np.int32), filled, pa.int32()), _lists(index_keys(signature), filled, pa.int64())],
-                names=["id", "n_shingles", "sum_a", "sum_b", "signature", "keys"],
+                names=["id", "n_shingles", "sum_a", "sum_b", "odd", "signature", "keys"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(
-        sketch, f"id {kind}, n_shingles long, sum_a long, sum_b long, signature array<int>, keys array<long>"
+        sketch, f"id {kind}, n_shingles long, sum_a long, sum_b long, odd binary, signature array<int>, keys array<long>"
     )
 
 
@@ -162,6 +179,11 @@ def first_shared_place(same: np.ndarray) -> np.ndarray:
     return chunk * CHUNK + chunks[np.arange(len(chunks)), chunk].argmin(axis=1)
 
 
+def may_link(sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes together, with at least `differing` members in only one, can be linked."""
+    return 100 * (sizes - differing) >= SIMILARITY_PERCENT * (sizes + differing)
+
+
 def pairs_in_cells(rows: pa.Table) -> pa.RecordBatch:
     """Pairs of rows of one cell that may be linked. `rows` are sorted by `cell`.
 
@@ -172,6 +194,7 @@ def pairs_in_cells(rows: pa.Table) -> pa.RecordBatch:
         rows.column(x).to_numpy() for x in ("cell", "own", "single", "place", "id", "component", "n_shingles")
     )
     signature = rows.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, HASHES).astype(np.uint16)
+    odd = np.frombuffer(b"".join(rows.column("odd").to_pylist()), np.uint64).reshape(len(cell), -1)
     found, left, step = [], np.arange(len(cell)), 0
     while len(left):
         step += 1
@@ -182,7 +205,8 @@ def pairs_in_cells(rows: pa.Table) -> pa.RecordBatch:
         may &= 100 * np.minimum(size[x], size[y]) >= SIMILARITY_PERCENT * np.maximum(size[x], size[y])
         x, y = x[may], y[may]
         same = signature[x] == signature[y]
-        near = HASHES - same.sum(axis=1) <= MAX_DIFFERENT
+        differing = np.bitwise_count(odd[x] ^ odd[y]).sum(axis=1, dtype=np.int64)
+        near = (HASHES - same.sum(axis=1) <= MAX_DIFFERENT) & may_link(size[x] + size[y], differing)
         near[near] = first_shared_place(same[near]) == place[x[near]]
         found.append(np.stack([ids[x[near]], ids[y[near]]]))
     a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
@@ -197,12 +221,12 @@ def remaining_pairs(opened: DataFrame, heads: DataFrame) -> DataFrame:
     """
     blocks = F.ceil(F.col("size") / BLOCK)
     cells = (
-        opened.join(heads.select("id", "n_shingles", "signature"), "id")
+        opened.join(heads.select("id", "n_shingles", "odd", "signature"), "id")
         .withColumn("own", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("cell", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
         .withColumn("single", F.col("own") == F.col("other"))
-        .select("cell", "own", "single", "place", "id", "component", "n_shingles", "signature")
+        .select("cell", "own", "single", "place", "id", "component", "n_shingles", "odd", "signature")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,6 +108,19 @@ def test_index_keys_meet_for_every_signature_within_the_guaranteed_distance():
     assert (near_dedup.index_keys(one) == near_dedup.index_keys(other)).any(axis=1).all()
 
 
+def test_odd_sketches_never_differ_in_more_bits_than_sets_in_members():
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 1 << 63, 9000).astype(np.uint64)
+    sets = [np.zeros(0, np.uint64)] + [np.unique(rng.choice(pool, size)) for size in (1, 30, 400, 420, 8000, 8500)]
+    sketches = near_dedup.odd_sketches(sets)
+    for a, one in zip(sketches, sets):
+        for b, other in zip(sketches, sets):
+            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(one, other))
+    assert np.bitwise_count(sketches[0] ^ sketches[2]).sum() >= 28
+
+
 def test_repeated_passages_go_and_short_phrases_stay(spark):
     passage = " ".join(words(20)) + ". " + " ".join(words(35)) + "."
     own = [" ".join(words(30)) + "." for _ in range(3)]
