@@ -3,9 +3,8 @@
 The warehouse has one star join: subscriptions to customers on
 ``customer_id``. Subscriptions only point at customers 1..modulus, so the
 useful part of the dimension never holds more than ``modulus`` rows whatever
-the data volume. When that bound is small the dimension side is broadcast;
-beyond it Spark's size-based planning (a shuffled join, or a broadcast that
-adaptive execution chooses at run time) takes over.
+the data volume. The joins drop the rest and force no strategy: Spark
+broadcasts the dimension side where its size in bytes allows that.
 """
 
 from __future__ import annotations
@@ -13,16 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast on the strength of a proven bound.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def bounded_side(dim: DataFrame, key: str, max_key: int | None) -> DataFrame:
-    """The rows of ``dim`` with ``key <= max_key``, broadcast when that bound is small."""
-    if max_key is None:
-        return dim
-    bounded = dim.where(F.col(key) <= F.lit(max_key))
-    return F.broadcast(bounded) if max_key <= BROADCAST_ROW_LIMIT else bounded
+    """The rows of ``dim`` with ``key <= max_key``; all rows where no bound is known."""
+    return dim if max_key is None else dim.where(F.col(key) <= F.lit(max_key))
 
 
 def star_join(
@@ -33,7 +26,7 @@ def star_join(
     Facts with a NULL or unmatched key drop out; dimension values repeat on
     each matching fact. ``max_key`` is an upper bound on the fact's key values
     (and the dimension's keys are unique 1..N); it lets the join drop
-    dimension rows no fact can reach and broadcast the rest.
+    dimension rows no fact can reach.
     """
     dim_cols = [c for c in dim.columns if c != key]
     joined = fact.join(bounded_side(dim, key, max_key), key, "inner")

@@ -47,28 +47,6 @@ def file_order(df: DataFrame) -> tuple[str, str, str]:
     place = "source_line" if "source_line" in df.columns else "record_no"
     return ("source_file", "delivery_id", place)
 
-# Above this many rows a "first k rows" selection is not kept in task memory;
-# the full numbering and a shuffled join are used instead.
-TOP_K_LIMIT = 1_000_000
-
-# A top-k sends up to k rows from every input partition to one final task;
-# beyond this many gathered rows the full numbering is used instead.
-TOP_K_GATHER_LIMIT = 20_000_000
-
-
-def top_k_fits(df: DataFrame, k: int) -> bool:
-    """Whether a top-k of ``df`` gathers few enough rows into its final task.
-
-    Where the input's partition count cannot be read, the answer is no and
-    callers take the distributed path.
-    """
-    if k > TOP_K_LIMIT:
-        return False
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return False
-    return k * partitions <= TOP_K_GATHER_LIMIT
 
 _POS = "_seq_pos"
 _PART = "_seq_part"
@@ -154,10 +132,8 @@ def first_rows(
 
     Equal to ``number_rows(...).where(name <= k)`` but planned as a top-k:
     each task keeps at most ``k`` rows, so only ``k`` rows per partition ever
-    leave their task. ``k`` must not exceed ``TOP_K_LIMIT``.
+    leave their task.
     """
-    if k > TOP_K_LIMIT:
-        raise ValueError(f"k={k} exceeds the top-k bound {TOP_K_LIMIT}; number the full table")
     named = {c for c in order_by if isinstance(c, str)}
     sort = _sort_exprs([*order_by, *[c for c in df.columns if c not in named]])
     leading = df.orderBy(*sort).limit(k)
@@ -168,6 +144,20 @@ def first_rows(
 SEGMENT = ("source_file", "delivery_id")
 
 
+def leading_deliveries(df: DataFrame, k: int) -> DataFrame:
+    """All rows of the deliveries that hold the first ``k`` rows in file order.
+
+    No delivery is empty, so the first ``k`` deliveries are enough to count
+    through, however many there are.
+    """
+    order = _sort_exprs(["_file", "_delivery"])
+    sizes = df.groupBy(*(F.col(c).alias(a) for c, a in zip(SEGMENT, ("_file", "_delivery")))).agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    needed = sizes.orderBy(*order).limit(k).withColumn("_before", before).where(F.coalesce("_before", F.lit(0)) < k)
+    same = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("delivery_id").eqNullSafe(F.col("_delivery"))
+    return df.join(needed, same, "left_semi")
+
+
 def at_or_after_segment(df: DataFrame, key) -> DataFrame:
     """Rows whose segment sorts at or after ``key`` = (source_file, delivery_id); all rows for None."""
     if key is None:

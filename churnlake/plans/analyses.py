@@ -108,11 +108,14 @@ def customer_subscription_summary(enriched: DataFrame) -> DataFrame:
 def customers_without_subscriptions(dim: DataFrame, fact: DataFrame, max_key: int | None = None) -> DataFrame:
     """Dimension rows that no subscription points at.
 
-    The fact's distinct customer keys are collapsed first; with a known key
-    bound they are at most ``max_key`` rows and are broadcast.
+    The fact's distinct customer keys are collapsed first. Keys count from 1, so
+    a known bound is also the most distinct keys there can be: the limit drops
+    none, and tells Spark how small this side of the join is.
     """
     keys = fact.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return dim.join(bounded_side(keys, "customer_id", max_key), "customer_id", "left_anti").select(
+    if max_key is not None:
+        keys = keys.where(F.col("customer_id").between(1, max_key)).limit(max_key)
+    return dim.join(keys, "customer_id", "left_anti").select(
         "customer_id", "email", "yearly_amount_spent_usd"
     )
 

@@ -171,14 +171,12 @@ def daily_load_volume(landing: DataFrame, raw_subscriptions: DataFrame, raw_cust
 def duplicate_raw_rows(raw_subscriptions: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Raw rows that occur two or more times with every column equal.
 
-    Candidates are found on the lineage columns alone (a cheap, pre-aggregated
-    count); only those rows are then grouped on every column.
+    One count over all columns: copies are added up before the rows are
+    shuffled, so a record with very many copies loads no single task.
     """
 
     def per(raw: DataFrame, dataset: str) -> DataFrame:
-        lineage = raw.groupBy("delivery_id", "source_line").agg(row_count().alias("n")).where(F.col("n") >= 2)
-        candidates = raw.join(lineage.select("delivery_id", "source_line"), ["delivery_id", "source_line"], "left_semi")
-        copies = candidates.groupBy(*raw.columns).agg(row_count().alias("copies")).where(F.col("copies") >= 2)
+        copies = raw.groupBy(*raw.columns).agg(row_count().alias("copies")).where(F.col("copies") >= 2)
         return copies.select(
             F.lit(dataset).alias("dataset"), "delivery_id", "source_line", "source_file", "copies"
         )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions import flatten_lines, normalize_text, parse_flag, to_int, to_money, trim_text
-from churnlake.operators.keys import file_order, first_rows, number_rows, round_robin_key, top_k_fits
+from churnlake.operators.keys import file_order, first_rows, leading_deliveries, number_rows, round_robin_key
 
 DEFAULT_MODULUS = 500
 
@@ -200,30 +200,23 @@ def leading_customers(raw: DataFrame, k: int, columns=STG_CUSTOMER_COLUMNS) -> D
     """The silver rows of the first ``k`` customers in file order.
 
     Subscriptions only ever point at customers 1..modulus, so the marts need
-    no more of the dimension than this; it is selected as a top-k instead of
-    numbering every customer.
+    no more of the dimension than this. The deliveries that hold these
+    customers are found from row counts, and only their rows are sorted.
     """
     require_columns(raw, (*file_order(raw), *CUSTOMER_INPUTS))
     keep = _inputs(_CUSTOMER_EXPRESSIONS, columns)
     order = file_order(raw)
-    keyed = first_rows(raw.select(*order, *keep), order, "customer_id", k)
+    keyed = first_rows(leading_deliveries(raw.select(*order, *keep), k), order, "customer_id", k)
     return clean_customers(keyed, columns)
 
 
 def reachable_customers(raw: DataFrame, modulus: int = DEFAULT_MODULUS, columns=DIM_CUSTOMER_COLUMNS):
     """Silver customer rows a subscription can point at, and the bound on their keys.
 
-    Round-robin assignment only produces customer ids 1..modulus. While a
-    top-k stays small (``top_k_fits``) the first ``modulus`` customers in file
-    order are taken as a top-k; otherwise every customer is numbered with the
-    distributed numbering and ids up to ``modulus`` are kept. Either way at
-    most ``modulus`` rows come back, and ``max_key`` (``modulus``) tells the
-    join it may broadcast them.
+    Round-robin assignment only produces customer ids 1..modulus, so these are
+    the first ``modulus`` customers in file order.
     """
-    if top_k_fits(raw, modulus):
-        return leading_customers(raw, modulus, columns=columns), modulus
-    keyed = stg_customers(raw, columns=columns)
-    return keyed.where(F.col("customer_id") <= F.lit(modulus)), modulus
+    return leading_customers(raw, modulus, columns=columns), modulus
 
 
 def dim_customers(stg: DataFrame) -> DataFrame:

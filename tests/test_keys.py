@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from churnlake.operators.keys import first_rows, number_rows, round_robin_key
+from churnlake.operators.keys import first_rows, leading_deliveries, number_rows, round_robin_key
 
 ORDER = ("source_file", "delivery_id", "source_line")
 
@@ -97,16 +97,24 @@ def test_a_huge_group_of_copies_is_spread_over_partitions(spark):
     assert max(r["count"] for r in sizes) < 3000
 
 
-def test_reachable_customers_agree_whichever_way_they_are_selected(spark, monkeypatch):
-    from churnlake.operators import keys
+def test_reachable_customers_are_the_first_of_all_numbered_ones(spark):
     from churnlake.plans import models
     from tests.builders import customers
 
     raw = customers(spark, [float(i) for i in range(40)]).repartition(5)
-    top, bound = models.reachable_customers(raw, 7)
-    monkeypatch.setattr(keys, "TOP_K_GATHER_LIMIT", 0)
-    monkeypatch.setattr(models, "top_k_fits", keys.top_k_fits)
-    numbered, other_bound = models.reachable_customers(raw, 7)
-    assert bound == other_bound == 7
-    assert sorted(tuple(r) for r in top.collect()) == sorted(tuple(r) for r in numbered.collect())
-    assert numbered.count() == 7
+    reachable, bound = models.reachable_customers(raw, 7)
+    numbered = models.stg_customers(raw, columns=reachable.columns).where("customer_id <= 7")
+    assert bound == 7 and numbered.count() == 7
+    assert sorted(tuple(r) for r in reachable.collect()) == sorted(tuple(r) for r in numbered.collect())
+
+
+def test_leading_deliveries_hold_the_first_rows_and_no_later_delivery(spark):
+    rows = [("b", 2, i) for i in range(4)] + [("a", 9, i) for i in range(3)] + [("a", None, 0), ("b", 3, 0), (None, 1, 0)]
+    df = spark.createDataFrame(rows, "source_file string, delivery_id long, source_line long").repartition(3)
+
+    def found(k):
+        return {(r.source_file, r.delivery_id): r["count"] for r in leading_deliveries(df, k).groupBy("source_file", "delivery_id").count().collect()}
+
+    assert found(3) == {("a", 9): 3}
+    assert found(5) == {("a", 9): 3, ("a", None): 1, ("b", 2): 4}
+    assert sum(found(100).values()) == len(rows)
