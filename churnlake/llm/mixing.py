@@ -1,8 +1,10 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Documents fall into cells of source, language and topic. The cells' token weights are raked until
-each margin has its target shares; a document's chance to be drawn is its cell's raked weight over the
-tokens it has, so the expected tokens of the sample follow all three targets at once.
+each margin has its target shares and then scaled to the tokens that the sample is to have. A document
+is used as often as its cell's share of the sample holds the cell's tokens: less than once by chance, more
+than once by repeats. So the expected tokens of the sample follow all three targets at once, and a rare
+cell takes nothing from the others beyond its target share.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ TOPIC_BITS = 3
 #: Without given targets a margin's shares are raised to this power: large ones shrink, small ones grow.
 TEMPER = 0.7
 MARGINS = ("source", "lang", "topic")
+#: Tokens of the sample over those of the documents. At a half, cells that are to double their share need no repeats.
+RATE = 0.5
 
 
 def token_facts(docs: DataFrame) -> DataFrame:
@@ -89,12 +93,14 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[object, float]], rou
 def mix_sources(
     docs: DataFrame, targets: Mapping[str, Mapping[object, float]] | None = None,
     id_column: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang", seed: int = 1,
+    rate: float = RATE,
 ) -> DataFrame:
-    """`id`, source, lang, topic, `n_tokens`, `probability` and `sampled` of each document.
+    """`id`, source, lang, topic, `n_tokens`, `probability`, `copies` and `sampled` of each document.
 
-    `targets` gives shares per category of `source`, `lang` and `topic`. The cell most wanted is taken
-    whole (probability 1), the others in proportion. Cells go through the driver: there is one per
-    source, language and topic, not per document. A null source or language is a category of its own.
+    `targets` gives shares per category of `source`, `lang` and `topic`; the sample is to have `rate` times
+    the tokens of `docs`. `copies` tells how often a document is in the sample, `probability` is its chance
+    to be there at all. A cell with fewer tokens than it is to give is taken whole and repeated. Cells go
+    through the driver: there is one per source, language and topic, not per document. A null source or language is a category of its own.
     Texts without words have no weight and follow their cell. The draw depends on id and seed only, so
     rows that repeat an id share it. An empty table gives an empty result.
     """
@@ -103,15 +109,19 @@ def mix_sources(
     cells = facts.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).orderBy(*MARGINS).toPandas()
     weight = rake(cells, targets or {margin: tempered(cells, margin) for margin in MARGINS})
     tokens = cells["tokens"].to_numpy(float)
-    ratio = np.divide(weight, tokens, out=np.zeros_like(weight), where=tokens > 0)
-    chances = [
-        (None if pd.isna(row.source) else row.source, None if pd.isna(row.lang) else row.lang, int(row.topic), float(chance))
-        for row, chance in zip(cells.itertuples(), ratio / max(ratio.max(initial=0), 1e-300))
+    uses = np.divide(rate * tokens.sum() * weight, tokens, out=np.zeros_like(weight), where=tokens > 0)
+    wanted = [
+        (None if pd.isna(row.source) else row.source, None if pd.isna(row.lang) else row.lang, int(row.topic), float(often))
+        for row, often in zip(cells.itertuples(), uses)
     ]
-    table = docs.sparkSession.createDataFrame(chances, "cell_source string, cell_lang string, cell_topic int, probability double")
+    table = docs.sparkSession.createDataFrame(wanted, "cell_source string, cell_lang string, cell_topic int, uses double")
     same = F.col("source").eqNullSafe(F.col("cell_source")) & F.col("lang").eqNullSafe(F.col("cell_lang"))
     drawn = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / float(1 << 53)
     return (
         facts.join(F.broadcast(table), same & (F.col("topic") == F.col("cell_topic")))
-        .select("id", "source", "lang", "topic", "n_tokens", "probability", (drawn < F.col("probability")).alias("sampled"))
+        .withColumn("copies", (F.floor("uses") + (drawn < F.col("uses") - F.floor("uses")).cast("int")).cast("int"))
+        .select(
+            "id", "source", "lang", "topic", "n_tokens", F.least("uses", F.lit(1.0)).alias("probability"), "copies",
+            (F.col("copies") > 0).alias("sampled"),
+        )
     )

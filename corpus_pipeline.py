@@ -35,8 +35,16 @@ def unlike_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target shares of tokens."""
-    return without(docs, mixing.mix_sources(docs), "sampled")
+    """A sample in which sources, languages and topics have their target shares of tokens.
+
+    Documents of categories that have fewer tokens than wanted are repeated.
+    """
+    uses = mixing.mix_sources(docs).groupBy("id").agg(F.max("copies").alias("copies"))
+    return (
+        docs.join(uses, F.col("doc_id").eqNullSafe(F.col("id")))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        .select(*docs.columns)
+    )
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -70,6 +70,20 @@ def test_raking_meets_all_margins():
     assert weight[cells["lang"] == "x"].sum() == pytest.approx(0.5) and weight[cells["topic"] == 1].sum() == pytest.approx(0.6)
 
 
+def test_rare_categories_do_not_thin_out_the_others(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(list("abcdefghijklmnop"), 50)), "web" if i % 3 else "books", "en") for i in range(2_000)]
+    rare = (2_000, "ten words of the only document that its source has", "notes", "en")
+    schema = "doc_id long, text string, source string, lang string"
+    for extra in ([], [rare]):
+        found = mixing.mix_sources(spark.createDataFrame(rows + extra, schema)).toPandas()
+        used = (found["copies"] * found["n_tokens"]).groupby(found["source"]).sum() / found["n_tokens"].sum()
+        assert used[["web", "books"]].sum() == pytest.approx(mixing.RATE, abs=0.05)
+        assert (found["sampled"] == (found["copies"] > 0)).all() and found["probability"].between(0, 1).all()
+    share = mixing.tempered(found.rename(columns={"n_tokens": "tokens"}), "source")["notes"]
+    assert used["notes"] == pytest.approx(mixing.RATE * share, abs=10 / found["n_tokens"].sum())
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, sf001):
     good = "The of and was here to be with some more words that differ each time {} indeed."
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
