@@ -3,8 +3,10 @@
 Texts up to `chunk_chars` are encoded as they are. Longer ones are cut into overlapping chunks
 that different tasks split into pre-tokens. Matching depends only on the text ahead, so once two
 neighbouring chunks share a pre-token boundary they agree from there on; the text is cut at the
-first such boundary of each overlap and the pieces are encoded apart. Where an overlap has no
-common boundary (one run of letters or blanks longer than the overlap), the text is encoded whole.
+first such boundary of each overlap that follows no white space, and the pieces are encoded apart. After
+white space a cut could change the pre-tokens before it: blanks at the end of a piece stay together, while
+before a letter the last one is split off. Where an overlap has no such boundary (one run of letters or
+blanks longer than the overlap), the text is encoded whole.
 Decoding joins the raw bytes of the tokens, so it returns the exact text.
 """
 
@@ -32,6 +34,7 @@ BOUNDARIES = regex.compile(
 )
 #: So many texts are encoded at a time.
 SLICE_ROWS = 512
+BLANK = regex.compile(f"[{BLANKS}]")
 
 
 @lru_cache(maxsize=2)
@@ -74,7 +77,8 @@ def _encoded(docs: DataFrame, ranks, text: str, ids: str) -> DataFrame:
 def _boundaries(chunks: DataFrame, overlap: int) -> DataFrame:
     """Per chunk, the pre-token ends within its first and last `overlap` characters.
 
-    An end at the very end of a chunk may depend on the text after it and does not count.
+    An end at the very end of a chunk may depend on the text after it and does not count, nor does one
+    after white space. The start of a chunk counts if the chunk before agrees.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +86,7 @@ def _boundaries(chunks: DataFrame, overlap: int) -> DataFrame:
             heads, tails = [], []
             for start, chunk in zip(batch.column("start").to_pylist(), batch.column("chunk").to_pylist()):
                 ends = [m.end() for m in BOUNDARIES.finditer(chunk)]
-                ends = [x for x in ends if x < len(chunk)]
+                ends = [x for x in ends if x < len(chunk) and not BLANK.match(chunk, x - 1)]
                 heads.append([start + x for x in [0, *ends] if x <= overlap])
                 tails.append([start + x for x in ends if x >= len(chunk) - overlap])
             points = pa.list_(pa.int64())

@@ -26,6 +26,14 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
             assert rows[i].token_ids == encoder.encode_ordinary(text or "") and rows[i].decoded.decode() == (text or "")
 
 
+def test_blank_lines_around_a_chunk_start_keep_their_ids(spark):
+    texts = ["ab " * 30 + "c" * shift + blank + "cd ef" * 40 for shift in range(20) for blank in ("\n\n", " \n", "\u3000\u3000")]
+    encoder = bpe.encoding(open(ranks_path(), "rb").read())
+    encoded = bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks_path(), chunk_chars=100, overlap=20)
+    for row in encoded.collect():
+        assert row.token_ids == encoder.encode_ordinary(row.text)
+
+
 @pytest.mark.parametrize("block", [2, 6, 1 << 20])
 def test_token_scan_finds_documents_across_blocks(spark, block):
     folder = work_folder(spark, "test-tokens")
