@@ -1,28 +1,42 @@
-"""Repeated passages: lines and sentences hashed over the whole corpus.
+"""Repeated passages: lines, sentences and windows of words hashed over the whole corpus.
 
-A unit is a line, or a sentence of a line. Units are compared in lower case with all but letters and
-digits dropped. The occurrence in the document with the smallest id stays, the first one there if it
-repeats inside. Of the others, runs of neighbouring units with at least `min_words` words are removed;
-short phrases that many documents share by chance stay.
+All are compared in lower case with all but letters and digits dropped. The occurrence in the document
+with the smallest id stays, the first one there if it repeats inside. Of the others are removed:
+
+* whole lines, however short;
+* runs of neighbouring sentences with at least `min_words` words together;
+* every passage of at least `min_words` words, wherever in a sentence it starts and ends.
+
+Shorter phrases inside a line, which many documents share by chance, stay.
+
+To find passages without a row per word, each window of `min_words` words is filed under the least hash
+of the short word groups in it. Equal windows have the same least group, so only windows whose group
+occurs again are compared.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.llm.storage import narrowed, written
-from churnlake.llm.words import text_slices
+from churnlake.llm.words import mix, text_slices, window_hashes
 
 MIN_WORDS = 25
+#: Words of the groups under which windows are filed.
+GROUP_WORDS = 8
 #: A unit ends after a line break, or after sentence marks that a blank follows.
 UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n|$)", re.S)
 DROPPED = re.compile(r"[\W_]+")
+#: A word and the sentence marks that end it.
+WORD = re.compile(r"([^\W_]+)(?:[.!?]+(?!\S))?")
 
 
 def text_units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
@@ -33,8 +47,21 @@ def text_units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
             yield found.start(), found.end(), words.count(" ") + 1, words.encode("utf-8", "replace")
 
 
+def text_lines(text: str) -> Iterator[tuple[int, int, int, bytes]]:
+    """The same of each line; the form starts with a line break, so it equals that of no sentence."""
+    start = 0
+    for line in text.split("\n"):
+        words = DROPPED.sub(" ", line.lower()).strip()
+        if words:
+            yield start, min(start + len(line) + 1, len(text)), words.count(" ") + 1, b"\n" + words.encode("utf-8", "replace")
+        start += len(line) + 1
+
+
 def units(docs: DataFrame) -> DataFrame:
-    """A row per unit of `docs` (`id`, `text`); `again` marks what its document had before."""
+    """A row per sentence and line of `docs` (`id`, `text`); `again` marks what its document had before.
+
+    `no` numbers a document's sentences; lines have -1.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["no", "start", "end", "words", "high", "low", "again"]
@@ -43,7 +70,8 @@ def units(docs: DataFrame) -> DataFrame:
             rows, owner = [], []
             for row, text in enumerate(part.column("text").to_pylist()):
                 seen = set()
-                for no, (start, end, words, form) in enumerate(text_units(text or "")):
+                numbered = chain(enumerate(text_units(text or "")), ((-1, x) for x in text_lines(text or "")))
+                for no, (start, end, words, form) in numbered:
                     key = xxhash.xxh3_128_intdigest(form)
                     rows.append((no, start, end, words, (key >> 64) - (1 << 63), (key & (1 << 64) - 1) - (1 << 63), key in seen))
                     seen.add(key)
@@ -56,25 +84,97 @@ def units(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(split, f"id {kind}, no int, start int, end int, words int, high long, low long, again boolean")
 
 
+def filed_windows(text: str, width: int) -> tuple[np.ndarray, ...]:
+    """Per least group, in order: its hash and its first window; then hash, start and end of all windows."""
+    found = [(m.start(), m.end(), m[1]) for m in WORD.finditer(text)]
+    if len(found) < width:
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    hashes = np.array([xxhash.xxh3_64_intdigest(x.lower().encode("utf-8", "replace")) for _, _, x in found], np.uint64)
+    row, size = np.zeros(len(hashes), np.int8), min(GROUP_WORDS, width)
+    groups, _ = window_hashes(hashes, row, size)
+    windows, first = window_hashes(mix(hashes), row, width)
+    least = first + np.lib.stride_tricks.sliding_window_view(groups, width - size + 1).argmin(axis=1)
+    heads = np.flatnonzero(np.diff(least, prepend=-1))
+    starts, ends = np.array([x[0] for x in found]), np.array([x[1] for x in found])
+    return groups[least[heads]].view(np.int64), heads, windows.view(np.int64), starts[first], ends[first + width - 1]
+
+
+def windows_by_group(docs: DataFrame, width: int) -> DataFrame:
+    """A row per place of a least group in `docs` (`id`, `text`): `least` and its windows' `hashes`, `starts` and `ends`."""
+    names = ["least", "hashes", "starts", "ends"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            found = [filed_windows(text or "", width) for text in part.column("text").to_pylist()]
+            owner = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
+            before = np.cumsum([0, *(len(x[2]) for x in found)])
+            cuts = pa.array(np.concatenate([*(x[1] + n for x, n in zip(found, before)), before[-1:]]), pa.int32())
+            least, hashes, starts, ends = (np.concatenate([x[i] for x in found]) for i in (0, 2, 3, 4))
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(x, k)) for x, k in ((hashes, pa.int64()), (starts, pa.int32()), (ends, pa.int32()))]
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), pa.array(least), *lists], names=["id", *names])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(split, f"id {kind}, least long, hashes array<long>, starts array<int>, ends array<int>")
+
+
+def repeated_passages(docs: DataFrame, width: int) -> DataFrame:
+    """`id`, `start` and `end` of windows of `width` words that occur before, in this document or another.
+
+    Windows that overlap their own first occurrence (one phrase over and over) do not count.
+    """
+    filed = windows_by_group(docs, width)
+    shared = written(filed.groupBy("least").agg(F.count("*").alias("times")).where("times > 1").select("least"), "shared-groups")
+    windows = written(
+        narrowed(filed, shared, "least").join(shared, "least", "left_semi")
+        .select("id", "least", F.explode(F.arrays_zip("hashes", "starts", "ends")).alias("window"))
+        .select("id", "least", F.col("window.hashes").alias("hash"), F.col("window.starts").alias("start"), F.col("window.ends").alias("end")),
+        "windows",
+    )
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "start", "end")
+    firsts = windows.groupBy("least", "hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    return windows.join(firsts, ["least", "hash"]).where(
+        (place > F.col("first")) & (~F.col("id").eqNullSafe(F.col("first.id")) | (F.col("start") >= F.col("first.end")))
+    ).select("id", "start", "end")
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """`spans` (`id`, `start`, `end`) with those that overlap or touch made one."""
+    before = Window.partitionBy("id").orderBy("start", "end")
+    reach = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
+        .withColumn("span", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("span")
+    )
+
+
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """`id` and `removed`: the spans (start, end, words) of `docs` to take out, by original offset."""
+    """`id` and `removed`: the spans (start, end) of `docs` to take out, by original offset."""
     found = units(docs)
     counted = found.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("times"))
     shared = written(counted.where("times > 1"), "shared-units")
-    repeats = narrowed(found, shared, "low").join(shared, ["high", "low"]).where(F.col("again") | F.coalesce(F.col("id") > F.col("first"), F.col("first").isNotNull()))
+    repeats = written(
+        narrowed(found, shared, "low").join(shared, ["high", "low"])
+        .where(F.col("again") | F.coalesce(F.col("id") > F.col("first"), F.col("first").isNotNull()))
+        .select("id", "no", "start", "end", "words").distinct(),
+        "repeated-units",
+    )
     in_text = Window.partitionBy("id").orderBy("no")
     runs = (
-        repeats.select("id", "no", "start", "end", "words").distinct()
+        repeats.where("no >= 0")
         .withColumn("run", F.col("no") - F.row_number().over(in_text))
         .groupBy("id", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
         .where(F.col("words") >= min_words)
     )
-    return runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("removed"))
+    spans = [x.select("id", "start", "end") for x in (runs, repeats.where("no < 0"), repeated_passages(docs, min_words))]
+    return merged(spans[0].union(spans[1]).union(spans[2])).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """`id`, `removed` (original offsets) and `kept_text` of each document.
+    """`id`, `removed` (start, end and words, by original offset) and `kept_text` of each document.
 
     Null texts stay null; empty ones stay empty. Rows that repeat an id count as one document. Rows
     without an id rank last. An empty table gives an empty result.
@@ -85,9 +185,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         "array_join(transform(sequence(0, size(removed)), i -> substring(text, if(i = 0, 0, removed[i - 1].end) + 1, "
         "if(i = size(removed), length(text), get(removed, i).start) - if(i = 0, 0, removed[i - 1].end))), '')"
     )
-    none = F.array().cast(spans.schema["removed"].dataType)
+    counted = (
+        "transform(coalesce(removed, array()), x -> named_struct('start', x.start, 'end', x.end, "
+        "'words', regexp_count(substring(text, x.start + 1, x.end - x.start), '[\\\\p{L}\\\\p{N}]+')))"
+    )
     return texts.join(spans, "id", "left").select(
         "id",
-        F.coalesce("removed", none).alias("removed"),
+        F.expr(counted).alias("removed"),
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.expr(kept.replace("removed[i - 1]", "get(removed, i - 1)"))).alias("kept_text"),
     )

@@ -131,3 +131,13 @@ def test_repeated_passages_go_and_short_phrases_stay(spark):
     (span,) = rows[1].removed
     assert passage in texts[1][span.start : span.end]
     assert rows[3].kept_text is None and rows[4].kept_text == ""
+
+
+def test_short_lines_and_passages_inside_sentences_go(spark):
+    passage, line = " ".join(words(30)), "A short line"
+    own = [" ".join(words(12)) for _ in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}.\n{line}.\nEnd", f"{own[2]} {passage.upper()} {own[3]}.\n{line}!\n{line} more", "so " * 90]
+    rows = {r.id: r for r in line_dedup.without_repeats(table(spark, texts)).collect()}
+    assert rows[0].kept_text == texts[0] and not rows[0].removed
+    assert rows[1].kept_text == f"{own[2]}  {own[3]}.\n{line} more" and [x.words for x in rows[1].removed] == [30, 3]
+    assert rows[2].kept_text.split() == ["so"] * 25
