@@ -45,18 +45,18 @@ FACTORS = (_RNG.integers(0, 2**31, HASHES) * 2 + 1).astype(np.uint32)
 SHIFTS = _RNG.integers(0, 2**32, HASHES).astype(np.uint32)
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Sorted 64-bit hashes of each text's distinct shingles.
+def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Sorted 64-bit hashes of each text's distinct shingles of `width` words.
 
-    A text of fewer than five words has its whole word sequence as its only shingle; one without
+    A text of fewer words has its whole word sequence as its only shingle; one without
     words has none.
     """
     words = split_words(texts, lower=True)
     hashes = word_hashes(words.vocabulary)[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
-    windows, first = window_hashes(hashes, words.row, SHINGLE_WORDS)
+    windows, first = window_hashes(hashes, words.row, width)
     counts, starts = words.counts(), words.starts()
     sets = [np.unique(x) for x in np.split(windows, np.searchsorted(words.row[first], np.arange(1, words.rows)))]
-    for row in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)):
+    for row in np.flatnonzero((counts > 0) & (counts < width)):
         whole = np.array([counts[row]], np.uint64)
         for hash_ in hashes[starts[row] : starts[row] + counts[row]]:
             whole = mix(whole + hash_)

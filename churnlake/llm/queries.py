@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, passage_quality, rule_stats, toxicity, warc
+from churnlake.llm import bpe, exact_dedup, hard_negatives, line_dedup, mixing, near_dedup, ngram_join, passage_quality, rule_stats, toxicity, warc, whitening
 from churnlake.llm.labelled import held_out
 from churnlake.llm.storage import work_folder
 
@@ -91,3 +91,38 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has, with what was removed where."""
     return line_dedup.without_repeats(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings along the 16 directions in which they vary most, each scaled to variance 1."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(whitening.finite("embedding"))
+    steps = vectors.select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("vector"))
+    rows, fit, error = whitening.whiten(steps, "vec_id", "vector")
+    away = F.aggregate(
+        whitening.differences("vector", fit.n, fit.sums), F.lit(0).cast("decimal(38,0)"),
+        lambda total, x: (total + x.cast("decimal(19,0)") * x.cast("decimal(19,0)")).cast("decimal(38,0)"),
+    )
+    shares = F.array(*(F.lit(float(x / fit.total_variance)) for x in fit.variances)).cast("array<double>")
+    return (
+        rows.select("id", away.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"),
+            "deviation", "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def hard_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Every seventh row takes the next label, so that labels do not simply follow the vectors' groups.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(whitening.finite("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.select(F.col("vec_id").alias("id"), label.alias("label"), whitening.fixed_point("embedding", 256).alias("vector"))
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of documents with nearly the same three-word shingles that each document belongs to."""
+    return ngram_join.ngram_classes(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
