@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import components
-from churnlake.llm.near_dedup import odd_sketches, open_entries, pivot_pairs, shingle_sets
+from churnlake.llm.near_dedup import odd_sketches, open_entries, shingle_sets
 from churnlake.llm.storage import narrowed, written
 from churnlake.llm.words import mix, text_slices
 
@@ -68,11 +68,21 @@ def prefix_length(size: int) -> int:
 
 
 def index_keys(prefix: np.ndarray, size: int, frequent: np.ndarray) -> np.ndarray:
-    """The rare tokens of a prefix and the pairs of frequent ones, as one key each."""
-    common = np.isin(prefix, frequent)
-    keys, tokens = [prefix[~common]], prefix[common]
+    """The rare tokens of a prefix and the pairs of frequent ones, as one key each.
+
+    The prefix is cut where enough is left in common whatever a linked set lacks. Every key holds the power
+    of two, so documents of very different sizes do not meet.
+    """
+    keys, common = [], np.isin(prefix, frequent)
     for scale in scales(size):
-        kind = mix(tokens) % np.uint64(classes(scale))
+        kind = np.where(common, mix(prefix) % np.uint64(classes(scale)), np.uint64(1 << 63))
+        alone = np.unique(kind, return_index=True)[1]
+        counts = np.ones(len(prefix), bool)
+        counts[alone[common[alone]]] = False
+        end = np.searchsorted(np.cumsum(counts), missing(size) + 1) + 1
+        rare, tokens = prefix[:end][~common[:end]], prefix[:end][common[:end]]
+        keys.append(mix(rare + np.uint64(scale)))
+        kind = kind[:end][common[:end]]
         order = np.argsort(kind, kind="stable")
         ordered, kind, step = tokens[order], kind[order], 1
         while step < len(ordered) and (same := kind[:-step] == kind[step:]).any():
@@ -82,7 +92,10 @@ def index_keys(prefix: np.ndarray, size: int, frequent: np.ndarray) -> np.ndarra
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document (`id`, `text`): size, two checksums, odd sketch and prefix of its set."""
+    """Per document (`id`, `text`): size, two checksums, odd sketch and prefix of its set.
+
+    The sketch is folded to half its bits: sets that may be linked differ in few tokens.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -90,7 +103,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             sums = [np.array([mix(x + np.uint64(salt)).sum(dtype=np.uint64) for x in sets], np.uint64) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([len(x) for x in sets], pa.int64()), *(pa.array(x.view(np.int64)) for x in sums),
-                 pa.array([x.view(np.int64) for x in odd_sketches(sets)], pa.list_(pa.int64())),
+                 pa.array(list(np.bitwise_xor.reduce(odd_sketches(sets).view(np.int64).reshape(len(sets), 2, -1), axis=1)), pa.list_(pa.int64())),
                  pa.array([x[: prefix_length(len(x))].view(np.int64) for x in sets], pa.list_(pa.int64()))],
                 names=["id", "n_shingles", "sum_a", "sum_b", "odd", "prefix"],
             )
@@ -100,7 +113,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def indexed(heads: DataFrame) -> DataFrame:
-    """`id` and `key` of each index entry that more than one document has."""
+    """`id` and `key` of each document in an index entry that others are in, with the entry's ends and size."""
     tokens = heads.select("id", F.explode("prefix").alias("token"))
     frequent = written(tokens.groupBy("token").agg(F.count("*").alias("times")).where(F.col("times") > FREQUENT).select("token"), "frequent-tokens")
     marked = narrowed(tokens, frequent, "token").join(frequent, "token", "left_semi").groupBy("id").agg(F.collect_set("token").alias("frequent"))
@@ -123,8 +136,14 @@ def indexed(heads: DataFrame) -> DataFrame:
         .mapInArrow(index, f"id {kind}, key long")
     )
     entries = written(entries, "index")
-    shared = entries.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
-    return written(entries.join(shared, "key", "left_semi"), "shared-entries")
+    ends = entries.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("times")).where("low < high")
+    return written(entries.join(ends, "key"), "shared-entries")
+
+
+def pairs_with_ends(entries: DataFrame) -> DataFrame:
+    """Each document of an index entry with the entry's smallest and largest id."""
+    pairs = F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("id").alias("b")), F.struct(F.col("id").alias("a"), F.col("high").alias("b"))))
+    return entries.select(pairs.alias("pair")).select("pair.a", "pair.b").where("a < b").distinct()
 
 
 def may_link(n_a, n_b, differing):
@@ -224,8 +243,9 @@ def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     groups = found.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("head"))
     heads = written(found.join(groups.withColumnRenamed("head", "id"), ["id", *same], "left_semi").drop("sum_a", "sum_b"), "heads")
     entries = indexed(heads)
-    known = links(written(alike(pivot_pairs(entries), heads), "pairs"), texts)
-    opened = open_entries(entries, components(known))
+    known = links(written(alike(pairs_with_ends(entries), heads), "pairs"), texts)
+    # In entries of up to three documents, the comparison with both ends was one of all pairs.
+    opened = open_entries(entries.where("times > 3").select("id", "key"), components(known))
     joined = components(known.union(links(written(remaining_pairs(opened, heads), "pairs"), texts)))
     return (
         found.select("id", *same).join(groups, same, "left")
