@@ -1,196 +1,220 @@
-"""Repeated passages: lines, sentences and windows of words hashed over the whole corpus.
+"""Repeated text: lines and passages hashed over the whole corpus.
 
-All are compared in lower case with all but letters and digits dropped. The occurrence in the document
+Words are compared in lower case; all but letters and digits is ignored. The occurrence in the document
 with the smallest id stays, the first one there if it repeats inside. Of the others are removed:
 
 * whole lines, however short;
-* runs of neighbouring sentences with at least `min_words` words together;
-* every passage of at least `min_words` words, wherever in a sentence it starts and ends.
+* every passage of at least `min_words` words, wherever in a line it starts and ends.
 
 Shorter phrases inside a line, which many documents share by chance, stay.
 
-To find passages without a row per word, each window of `min_words` words is filed under the least hash
-of the short word groups in it. Equal windows have the same least group, so only windows whose group
-occurs again are compared.
+A passage is a run of windows of `min_words` words that occur before. To avoid a row per window, each is
+filed under the least hash of the short word groups in it; about one word in ten gives its group to the
+windows around it. Equal windows have the same least group. So first only these groups are counted, and
+windows are listed and compared for groups that occur again.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.storage import narrowed, written
-from churnlake.llm.words import mix, text_slices, window_hashes
+from churnlake.llm.storage import written
+from churnlake.llm.words import mix, text_slices
 
 MIN_WORDS = 25
 #: Words of the groups under which windows are filed.
 GROUP_WORDS = 8
-#: A unit ends after a line break, or after sentence marks that a blank follows.
-UNIT = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n|$)", re.S)
-DROPPED = re.compile(r"[\W_]+")
-#: A word and the sentence marks that end it.
-WORD = re.compile(r"([^\W_]+)(?:[.!?]+(?!\S))?")
+WORD = re.compile(r"[^\W_]+")
+#: A document is known by its id and a hash of its text, so rows that repeat an id keep apart.
+DOC = ("id", "key")
 
 
-def text_units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """Start, end, words and normalised form of each unit that has a word."""
-    for found in UNIT.finditer(text):
-        words = DROPPED.sub(" ", found[0].lower()).strip()
-        if words:
-            yield found.start(), found.end(), words.count(" ") + 1, words.encode("utf-8", "replace")
+class WordHashes(dict):
+    """The hash of each word in lower case, computed when it is first asked for."""
 
+    def __missing__(self, word: str) -> int:
+        value = self[word] = xxhash.xxh3_64_intdigest(word.lower().encode("utf-8", "replace"))
+        return value
 
-def text_lines(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    """The same of each line; the form starts with a line break, so it equals that of no sentence."""
-    start = 0
-    for line in text.split("\n"):
-        words = DROPPED.sub(" ", line.lower()).strip()
-        if words:
-            yield start, min(start + len(line) + 1, len(text)), words.count(" ") + 1, b"\n" + words.encode("utf-8", "replace")
-        start += len(line) + 1
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of several texts in order, and the text of each."""
+    known = WordHashes()
+    found = [[known[word] for word in WORD.findall(text or "")] for text in texts.to_pylist()]
+    sizes = [len(x) for x in found]
+    return np.fromiter(chain.from_iterable(found), np.uint64, sum(sizes)), np.repeat(np.arange(len(found)), sizes)
 
-def units(docs: DataFrame) -> DataFrame:
-    """A row per sentence and line of `docs` (`id`, `text`); `again` marks what its document had before.
 
-    `no` numbers a document's sentences; lines have -1.
-    """
+def filed_windows(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
+    """Per window of `width` words within a text: its text, hash, first word, and its least group with that one's place."""
+    words, row = hashed_words(texts)
+    if len(words) < width:
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.int64, np.uint64, np.int64))
+    size, last = min(GROUP_WORDS, width), len(words) - width + 1
+    groups = np.zeros(len(words) - size + 1, np.uint64)
+    for offset in range(size):
+        groups = mix(groups + words[offset : offset + len(groups)])
+    windows = np.zeros(last, np.uint64)
+    for offset in (*range(0, width - size, size), width - size):
+        windows = mix(windows + groups[offset : offset + last])
+    least = np.arange(last) + np.lib.stride_tricks.sliding_window_view(groups, width - size + 1).argmin(axis=1)
+    whole = np.flatnonzero(row[:last] == row[width - 1 :])
+    starts = np.searchsorted(row, np.arange(len(texts)))
+    return row[whole], windows[whole], whole - starts[row[whole]], groups[least[whole]], least[whole]
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["no", "start", "end", "words", "high", "low", "again"]
-        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
-        for part in text_slices(batches, "text"):
-            rows, owner = [], []
-            for row, text in enumerate(part.column("text").to_pylist()):
-                seen = set()
-                numbered = chain(enumerate(text_units(text or "")), ((-1, x) for x in text_lines(text or "")))
-                for no, (start, end, words, form) in numbered:
-                    key = xxhash.xxh3_128_intdigest(form)
-                    rows.append((no, start, end, words, (key >> 64) - (1 << 63), (key & (1 << 64) - 1) - (1 << 63), key in seen))
-                    seen.add(key)
-                    owner.append(row)
-            if rows:
-                columns = [pa.array(x, k) for x, k in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), *columns], names=["id", *names])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(split, f"id {kind}, no int, start int, end int, words int, high long, low long, again boolean")
+def runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a value of any column differs from the one before it."""
+    if not len(columns[0]):
+        return np.zeros(0, np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.any([x[1:] != x[:-1] for x in columns], axis=0)]))
 
 
-def filed_windows(text: str, width: int) -> tuple[np.ndarray, ...]:
-    """Per least group, in order: its hash and its first window; then hash, start and end of all windows."""
-    found = [(m.start(), m.end(), m[1]) for m in WORD.finditer(text)]
-    if len(found) < width:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    hashes = np.array([xxhash.xxh3_64_intdigest(x.lower().encode("utf-8", "replace")) for _, _, x in found], np.uint64)
-    row, size = np.zeros(len(hashes), np.int8), min(GROUP_WORDS, width)
-    groups, _ = window_hashes(hashes, row, size)
-    windows, first = window_hashes(mix(hashes), row, width)
-    least = first + np.lib.stride_tricks.sliding_window_view(groups, width - size + 1).argmin(axis=1)
-    heads = np.flatnonzero(np.diff(least, prepend=-1))
-    starts, ends = np.array([x[0] for x in found]), np.array([x[1] for x in found])
-    return groups[least[heads]].view(np.int64), heads, windows.view(np.int64), starts[first], ends[first + width - 1]
+def shared_groups(docs: DataFrame, width: int) -> DataFrame:
+    """Per document the least groups that occur again, there or elsewhere, as `shared`."""
 
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            row, _, _, least, place = filed_windows(part.column("text"), width)
+            heads = runs(row, place)
+            owner = pa.array(row[heads])
+            yield pa.RecordBatch.from_arrays([*(part.column(x).take(owner) for x in DOC), pa.array(least[heads].view(np.int64))], names=[*DOC, "least"])
 
-def windows_by_group(docs: DataFrame, width: int) -> DataFrame:
-    """A row per place of a least group in `docs` (`id`, `text`): `least` and its windows' `hashes`, `starts` and `ends`."""
-    names = ["least", "hashes", "starts", "ends"]
+    kind = docs.schema["id"].dataType.simpleString()
+    filed = written(docs.mapInArrow(file, f"id {kind}, key long, least long"), "filed-groups")
+    again = filed.groupBy("least").agg(F.count("*").alias("times")).where("times > 1").select("least")
+    return filed.join(again, "least", "left_semi").groupBy(*DOC).agg(F.collect_set("least").alias("shared"))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def listed_windows(docs: DataFrame, width: int) -> DataFrame:
+    """A row per place of a shared group: `least`, the `first` word of its windows and their `hashes`."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            found = [filed_windows(text or "", width) for text in part.column("text").to_pylist()]
-            owner = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-            before = np.cumsum([0, *(len(x[2]) for x in found)])
-            cuts = pa.array(np.concatenate([*(x[1] + n for x, n in zip(found, before)), before[-1:]]), pa.int32())
-            least, hashes, starts, ends = (np.concatenate([x[i] for x in found]) for i in (0, 2, 3, 4))
-            lists = [pa.ListArray.from_arrays(cuts, pa.array(x, k)) for x, k in ((hashes, pa.int64()), (starts, pa.int32()), (ends, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), pa.array(least), *lists], names=["id", *names])
+            row, windows, first, least, _ = filed_windows(part.column("text"), width)
+            wanted = np.isin(least.view(np.int64), part.column("shared").flatten().to_numpy(zero_copy_only=False))
+            row, windows, first, least = (x[wanted] for x in (row, windows, first, least))
+            heads = runs(row, least, first - np.arange(len(first)))
+            owner = pa.array(row[heads])
+            hashes = pa.ListArray.from_arrays(pa.array([*heads, len(row)], pa.int32()), pa.array(windows.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(x).take(owner) for x in DOC), pa.array(least[heads].view(np.int64)), pa.array(first[heads]), hashes],
+                names=[*DOC, "least", "first", "hashes"],
+            )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(split, f"id {kind}, least long, hashes array<long>, starts array<int>, ends array<int>")
+    texts = docs.join(shared_groups(docs, width).withColumnRenamed("id", "doc"), "key").where(F.col("id").eqNullSafe(F.col("doc"))).drop("doc")
+    return texts.mapInArrow(file, f"id {kind}, key long, least long, first long, hashes array<long>")
 
 
 def repeated_passages(docs: DataFrame, width: int) -> DataFrame:
-    """`id`, `start` and `end` of windows of `width` words that occur before, in this document or another.
+    """Runs of words (`start`, `end`) of `docs` whose windows all occur before.
 
-    Windows that overlap their own first occurrence (one phrase over and over) do not count.
+    A window that overlaps its own first occurrence (one phrase over and over) does not count. The rows of a
+    group are read in order of rank; of a group that spans several batches, only its different windows are held.
     """
-    filed = windows_by_group(docs, width)
-    shared = written(filed.groupBy("least").agg(F.count("*").alias("times")).where("times > 1").select("least"), "shared-groups")
-    windows = written(
-        narrowed(filed, shared, "least").join(shared, "least", "left_semi")
-        .select("id", "least", F.explode(F.arrays_zip("hashes", "starts", "ends")).alias("window"))
-        .select("id", "least", F.col("window.hashes").alias("hash"), F.col("window.starts").alias("start"), F.col("window.ends").alias("end")),
-        "windows",
-    )
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "start", "end")
-    firsts = windows.groupBy("least", "hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    return windows.join(firsts, ["least", "hash"]).where(
-        (place > F.col("first")) & (~F.col("id").eqNullSafe(F.col("first.id")) | (F.col("start") >= F.col("first.end")))
-    ).select("id", "start", "end")
-
-
-def merged(spans: DataFrame) -> DataFrame:
-    """`spans` (`id`, `start`, `end`) with those that overlap or touch made one."""
-    before = Window.partitionBy("id").orderBy("start", "end")
-    reach = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("id", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("span")
-    )
+    listed = listed_windows(docs, width)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = listed.repartition(partitions, "least").sortWithinPartitions("least", F.asc_nulls_last("id"), "key", "first")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64) for _ in range(3)]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column("hashes")
+            sizes = lists.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            word = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes - batch.column("first").to_numpy(), sizes)
+            doc = batch.column("key").to_numpy()[row]
+            hashes, docs_, words = (np.concatenate(x) for x in zip(held, (lists.flatten().to_numpy(), doc, word)))
+            _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+            before = first[same][len(held[0]) :]
+            own = np.arange(len(held[0]), len(hashes))
+            again = np.flatnonzero((before < own) & ((docs_[before] != doc) | (word >= words[before] + width)))
+            heads = runs(row[again], word[again] - np.arange(len(again)))
+            ends = np.append(heads[1:], len(again))[: len(heads)] - 1
+            owner = pa.array(row[again][heads])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(x).take(owner) for x in DOC), pa.array(word[again][heads]), pa.array(word[again][ends] + width)],
+                names=[*DOC, "start", "end"],
+            )
+            least = batch.column("least").to_numpy()
+            group = np.concatenate([np.full(len(held[0]), least[0]), least[row]])
+            kept = first[group[first] == least[-1]]
+            held = [hashes[kept], docs_[kept], words[kept]]
 
+    kind = docs.schema["id"].dataType.simpleString()
+    return ranked.mapInArrow(find, f"id {kind}, key long, start long, end long")
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """`id` and `removed`: the spans (start, end) of `docs` to take out, by original offset."""
-    found = units(docs)
-    counted = found.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("times"))
-    shared = written(counted.where("times > 1"), "shared-units")
-    repeats = written(
-        narrowed(found, shared, "low").join(shared, ["high", "low"])
-        .where(F.col("again") | F.coalesce(F.col("id") > F.col("first"), F.col("first").isNotNull()))
-        .select("id", "no", "start", "end", "words").distinct(),
-        "repeated-units",
-    )
-    in_text = Window.partitionBy("id").orderBy("no")
-    runs = (
-        repeats.where("no >= 0")
-        .withColumn("run", F.col("no") - F.row_number().over(in_text))
-        .groupBy("id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The numbers (`line`) of lines of `docs` that occur before."""
+    form = F.trim(F.regexp_replace(F.lower("line_text"), r"[^\p{L}\p{N}]+", " "))
+    lines = (
+        docs.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "line_text")).withColumn("form", form).where("form <> ''")
+        .select(*DOC, "line", F.xxhash64(F.lit(1), "form").alias("high"), F.xxhash64(F.lit(2), "form").alias("low"))
     )
-    spans = [x.select("id", "start", "end") for x in (runs, repeats.where("no < 0"), repeated_passages(docs, min_words))]
-    return merged(spans[0].union(spans[1]).union(spans[2])).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    lines = written(lines, "line-hashes")
+    place = F.struct(F.col("id").isNull().alias("last"), *DOC, "line")
+    firsts = lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    return lines.join(firsts, ["high", "low"]).where(place > F.col("first")).select(*DOC, "line")
+
+
+def cut(text: str, lines: list[int], passages: list[dict]) -> tuple[list[tuple[int, int, int]], str]:
+    """What to remove, as start, end and words by original offset, and the text that stays."""
+    spans = []
+    if lines:
+        starts = [0, *(x.end() for x in re.finditer("\n", text)), len(text)]
+        spans = [(starts[x], starts[x + 1]) for x in lines]
+    found = [x.span() for x in WORD.finditer(text)]
+    spans += [(found[x["start"]][0], found[x["end"] - 1][1]) for x in passages]
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    borders = [0, *chain.from_iterable(merged), len(text)]
+    kept = "".join(text[x:y] for x, y in zip(borders[::2], borders[1::2]))
+    return [(x, y, bisect_left(found, (y,)) - bisect_left(found, (x,))) for x, y in merged], kept
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """`id`, `removed` (start, end and words, by original offset) and `kept_text` of each document.
 
-    Null texts stay null; empty ones stay empty. Rows that repeat an id count as one document. Rows
-    without an id rank last. An empty table gives an empty result.
+    Null texts stay null; empty ones stay empty. Rows that repeat both id and text count as one document;
+    with different texts they are documents of their own. Rows without an id rank last. An empty table gives
+    an empty result.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    spans = written(repeated_spans(texts, min_words), "repeated-spans")
-    kept = (
-        "array_join(transform(sequence(0, size(removed)), i -> substring(text, if(i = 0, 0, removed[i - 1].end) + 1, "
-        "if(i = size(removed), length(text), get(removed, i).start) - if(i = 0, 0, removed[i - 1].end))), '')"
-    )
-    counted = (
-        "transform(coalesce(removed, array()), x -> named_struct('start', x.start, 'end', x.end, "
-        "'words', regexp_count(substring(text, x.start + 1, x.end - x.start), '[\\\\p{L}\\\\p{N}]+')))"
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.col(text).alias("text"))
+    lines = repeated_lines(texts).select(*DOC, "line", F.lit(None).cast("struct<start:bigint,end:bigint>").alias("passage"))
+    passages = repeated_passages(texts, min_words).select(*DOC, F.lit(None).cast("int").alias("line"), F.struct("start", "end").alias("passage"))
+    repeats = written(
+        lines.distinct().union(passages).groupBy(*DOC).agg(F.collect_list("line").alias("lines"), F.collect_list("passage").alias("passages")), "repeats"
     )
-    return texts.join(spans, "id", "left").select(
-        "id",
-        F.expr(counted).alias("removed"),
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.expr(kept.replace("removed[i - 1]", "get(removed, i - 1)"))).alias("kept_text"),
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        removed_type = pa.list_(pa.struct([(x, pa.int32()) for x in ("start", "end", "words")]))
+        for part in text_slices(batches, "text"):
+            removed, kept = [], []
+            for body, lines, passages in zip(*(part.column(x).to_pylist() for x in ("text", "lines", "passages"))):
+                spans, left = cut(body, lines, passages) if lines or passages else ([], body)
+                removed.append([dict(zip(("start", "end", "words"), x)) for x in spans])
+                kept.append(left)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(removed, removed_type), pa.array(kept, pa.string())], names=["id", "removed", "kept_text"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    same = texts["key"].eqNullSafe(repeats["key"]) & texts["id"].eqNullSafe(repeats["id"])
+    return texts.join(repeats, same, "left").select(texts["id"], "text", "lines", "passages").mapInArrow(
+        remove, f"id {kind}, removed array<struct<start:int,end:int,words:int>>, kept_text string"
     )

@@ -141,3 +141,46 @@ def test_short_lines_and_passages_inside_sentences_go(spark):
     assert rows[0].kept_text == texts[0] and not rows[0].removed
     assert rows[1].kept_text == f"{own[2]}  {own[3]}.\n{line} more" and [x.words for x in rows[1].removed] == [30, 3]
     assert rows[2].kept_text.split() == ["so"] * 25
+
+
+def plain_removal(texts, width=25):
+    """What stays of each text once lines and windows of words that occurred before are gone."""
+    lines, windows, kept = set(), {}, []
+    for number, text in enumerate(texts):
+        gone, start = [False] * len(text), 0
+        for line in text.split("\n"):
+            form = " ".join(re.findall(r"[^\W_]+", line.lower()))
+            end = min(start + len(line) + 1, len(text))
+            if form in lines:
+                gone[start:end] = [True] * (end - start)
+            lines.add(form or None)
+            start = end
+        found = [(x.start(), x.end(), x[0].lower()) for x in re.finditer(r"[^\W_]+", text)]
+        for place in range(len(found) - width + 1):
+            first = windows.setdefault(tuple(x[2] for x in found[place : place + width]), (number, place))
+            if first[0] != number or place >= first[1] + width:
+                start, end = found[place][0], found[place + width - 1][1]
+                gone[start:end] = [True] * (end - start)
+        kept.append("".join(x for x, y in zip(text, gone) if not y))
+    return kept
+
+
+def test_removed_text_equals_a_plain_comparison_of_all_windows(spark):
+    pool = [words(RNG.randrange(20, 70)) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        parts = [words(RNG.randrange(0, 15)) + RNG.choice(pool) + RNG.choice(pool)[: RNG.randrange(70)] for _ in range(3)]
+        texts.append(RNG.choice(["\n", " ", ". "]).join(RNG.choice([" ", "  ", ", "]).join(x) for x in parts))
+    texts += [texts[3], texts[4].upper(), "İ ß " * 30, "ß_ İ " * 30]
+    rows = {r.id: r for r in line_dedup.without_repeats(table(spark, texts)).collect()}
+    assert [rows[i].kept_text for i in range(len(texts))] == plain_removal(texts)
+    for text, row in zip(texts, (rows[i] for i in range(len(texts)))):
+        assert sum(x.end - x.start for x in row.removed) == len(text) - len(row.kept_text)
+        assert all(x.words == len(re.findall(r"[^\W_]+", text[x.start : x.end])) for x in row.removed)
+
+
+def test_rows_without_an_id_and_repeated_rows_lose_repeats_too(spark):
+    text = " ".join(words(40))
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, "own"), (2, "own words")], "doc_id long, text string")
+    rows = sorted((r.id or 0, r.kept_text) for r in line_dedup.without_repeats(docs).collect())
+    assert rows == [(0, ""), (0, "own"), (1, text), (1, text), (2, "own words")]
