@@ -27,14 +27,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.storage import written
+from churnlake.llm.storage import narrowed, parted, written
 from churnlake.llm.words import mix, text_slices
 
 MIN_WORDS = 25
 #: Words of the groups under which windows are filed.
-GROUP_WORDS = 8
+GROUP_WORDS = 6
 WORD = re.compile(r"[^\W_]+")
-#: A document is known by its id and a hash of its text, so rows that repeat an id keep apart.
+#: The key is a hash of id and text, so rows that repeat an id keep apart.
 DOC = ("id", "key")
 
 
@@ -80,19 +80,18 @@ def runs(*columns: np.ndarray) -> np.ndarray:
 
 
 def shared_groups(docs: DataFrame, width: int) -> DataFrame:
-    """Per document the least groups that occur again, there or elsewhere, as `shared`."""
+    """Per document (`key`) the least groups that occur again, there or elsewhere, as `shared`."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             row, _, _, least, place = filed_windows(part.column("text"), width)
             heads = runs(row, place)
-            owner = pa.array(row[heads])
-            yield pa.RecordBatch.from_arrays([*(part.column(x).take(owner) for x in DOC), pa.array(least[heads].view(np.int64))], names=[*DOC, "least"])
+            owner = part.column("key").take(pa.array(row[heads]))
+            yield pa.RecordBatch.from_arrays([owner, pa.array(least[heads].view(np.int64))], names=["key", "least"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    filed = written(docs.mapInArrow(file, f"id {kind}, key long, least long"), "filed-groups")
+    filed = written(docs.select("key", "text").mapInArrow(file, "key long, least long"), "filed-groups")
     again = filed.groupBy("least").agg(F.count("*").alias("times")).where("times > 1").select("least")
-    return filed.join(again, "least", "left_semi").groupBy(*DOC).agg(F.collect_set("least").alias("shared"))
+    return filed.join(again, "least", "left_semi").groupBy("key").agg(F.collect_set("least").alias("shared"))
 
 
 def listed_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -112,8 +111,8 @@ def listed_windows(docs: DataFrame, width: int) -> DataFrame:
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    texts = docs.join(shared_groups(docs, width).withColumnRenamed("id", "doc"), "key").where(F.col("id").eqNullSafe(F.col("doc"))).drop("doc")
-    return texts.mapInArrow(file, f"id {kind}, key long, least long, first long, hashes array<long>")
+    shared = written(shared_groups(docs, width), "shared-groups")
+    return narrowed(docs, shared, "key").join(shared, "key").mapInArrow(file, f"id {kind}, key long, least long, first long, hashes array<long>")
 
 
 def repeated_passages(docs: DataFrame, width: int) -> DataFrame:
@@ -196,7 +195,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     with different texts they are documents of their own. Rows without an id rank last. An empty table gives
     an empty result.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text).alias("key"), F.col(text).alias("text"))
     lines = repeated_lines(texts).select(*DOC, "line", F.lit(None).cast("struct<start:bigint,end:bigint>").alias("passage"))
     passages = repeated_passages(texts, min_words).select(*DOC, F.lit(None).cast("int").alias("line"), F.struct("start", "end").alias("passage"))
     repeats = written(
@@ -214,7 +213,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(removed, removed_type), pa.array(kept, pa.string())], names=["id", "removed", "kept_text"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    same = texts["key"].eqNullSafe(repeats["key"]) & texts["id"].eqNullSafe(repeats["id"])
-    return texts.join(repeats, same, "left").select(texts["id"], "text", "lines", "passages").mapInArrow(
-        remove, f"id {kind}, removed array<struct<start:int,end:int,words:int>>, kept_text string"
-    )
+    schema = f"id {kind}, removed array<struct<start:int,end:int,words:int>>, kept_text string"
+    touched, whole = parted(texts, repeats, "key")
+    same = (touched["key"] == repeats["key"]) & touched["id"].eqNullSafe(repeats["id"])
+    cleaned = touched.join(repeats, same, "left").select(touched["id"], "text", "lines", "passages").mapInArrow(remove, schema)
+    none = F.array().cast("array<struct<start:int,end:int,words:int>>")
+    return cleaned.unionByName(whole.select("id", none.alias("removed"), F.col("text").alias("kept_text")))

@@ -47,6 +47,12 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Spares a following join from shuffling wide rows that it would drop. Keys are compared by a hash
     slot, so the exact join is still needed; where `wanted` fills all slots, every row passes.
     """
+    return parted(rows, wanted, key)[0]
+
+
+def parted(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """`rows` that `narrowed` keeps, and the others, none of whose keys are in `wanted`."""
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
-    taken = wanted.select(slot.alias("_slot")).distinct()
-    return rows.withColumn("_slot", slot).join(F.broadcast(taken), "_slot", "left_semi").drop("_slot")
+    taken = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    marked = rows.withColumn("_slot", slot)
+    return tuple(marked.join(taken, "_slot", how).drop("_slot") for how in ("left_semi", "left_anti"))
