@@ -125,6 +125,21 @@ def number_rows(
     return keyed.withColumn(name, position.cast("bigint")).drop(_POS, _PART, _FIRST, _BASE, _TIE)
 
 
+def running_total(df: DataFrame, order_by: Sequence[str], amount: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the sum of ``amount`` over the rows up to and including each one in ``order_by`` order.
+
+    Like ``number_rows``, it adds up within range partitions and takes one total per partition from there.
+    """
+    n = partitions or default_partitions(df)
+    sort = _sort_exprs([*order_by, *[c for c in df.columns if c not in order_by]])
+    placed = df.repartitionByRange(n, *sort).withColumn(_PART, F.spark_partition_id())
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(_PART).agg(F.sum(amount).alias(_COUNT))
+    offsets = totals.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_BASE))
+    within = Window.partitionBy(_PART).orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(F.broadcast(offsets), _PART).withColumn(name, F.col(_BASE) + F.sum(amount).over(within)).drop(_PART, _BASE)
+
+
 def first_rows(
     df: DataFrame, order_by: Sequence[str | Column], name: str, k: int
 ) -> DataFrame:

@@ -1,19 +1,11 @@
-"""Incremental warehouse refresh: fold newly delivered files into silver and gold.
-
-Keys are positions in file order, so a late file that sorts before records
-already keyed moves their keys (and the customer each subscription is dealt).
-A refresh therefore renumbers, but it does not re-read or re-clean old raw
-records: silver keeps a keyed copy of each model with the records' lineage
-(``silver.stg_subscriptions_keyed`` and ``silver.stg_customers_keyed``). A
-refresh reads only the raw rows of the new deliveries and cleans them. Kept
-rows that sort before the first new delivery keep their keys and are copied
-unchanged; the rest are merged with the new rows by lineage and renumbered,
-from the count before that delivery, with the same distributed numbering as
-a full build. Deliveries that arrive in file order therefore renumber only
-themselves. The plain silver tables, the gold
-tables and the views are then rebuilt from the keyed copies, and bronze gets
-the new deliveries appended (once each). The result equals a full build over
-everything delivered.
+"""Incremental warehouse refresh: newly delivered files reach silver, gold and the marts without a rebuild.
+
+Keys are positions in file order, so a late file that sorts before others moves their keys, and the
+customer each subscription is dealt. Silver therefore stores cleaned rows with their place in the delivery,
+and an index of deliveries gives the keys (see ``key_index``). A refresh reads and cleans the new rows only,
+adds them to bronze and silver and updates the index; rows of earlier deliveries stay as they are written.
+The silver and gold relations are views over rows and index, so they show every refresh at once and equal a
+full build over everything delivered.
 """
 
 from __future__ import annotations
@@ -21,82 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.operators.keys import (
-    FILE_ORDER,
-    SEGMENT,
-    at_or_after_segment,
-    before_segment,
-    file_order,
-    first_segment,
-    number_rows,
-    round_robin_key,
-)
-from churnlake.plans import models, warehouse
+from churnlake.operators.keys import FILE_ORDER, file_order
+from churnlake.plans import key_index, models, warehouse
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
-from churnlake.streaming.ingest import append_new_deliveries
-
-KEYED_SUBSCRIPTIONS = "stg_subscriptions_keyed"
-KEYED_CUSTOMERS = "stg_customers_keyed"
 
 _SUBSCRIPTION_VALUES = tuple(c for c in models.STG_SUBSCRIPTION_COLUMNS if c not in ("subscription_id", "customer_id"))
 _CUSTOMER_VALUES = tuple(c for c in models.STG_CUSTOMER_COLUMNS if c != "customer_id")
 
 
-def _clean_subscription_values(raw: DataFrame) -> DataFrame:
-    order = file_order(raw)
-    return models.clean_subscriptions(raw, (*order, *_SUBSCRIPTION_VALUES)).toDF(*FILE_ORDER, *_SUBSCRIPTION_VALUES)
-
-
-def _clean_customer_values(raw: DataFrame) -> DataFrame:
-    order = file_order(raw)
-    return models.clean_customers(raw, (*order, *_CUSTOMER_VALUES)).toDF(*FILE_ORDER, *_CUSTOMER_VALUES)
-
-
-def _key_subscriptions(values: DataFrame, modulus: int, base: int = 0) -> DataFrame:
-    numbered = number_rows(values, FILE_ORDER, "_n").withColumn("subscription_id", F.col("_n") + F.lit(base))
-    return numbered.select(
-        *FILE_ORDER,
-        "subscription_id",
-        round_robin_key("subscription_id", modulus).alias("customer_id"),
-        *_SUBSCRIPTION_VALUES,
-    )
-
-
-def _key_customers(values: DataFrame, base: int = 0) -> DataFrame:
-    numbered = number_rows(values, FILE_ORDER, "_n").withColumn("customer_id", F.col("_n") + F.lit(base))
-    return numbered.select(*FILE_ORDER, "customer_id", *_CUSTOMER_VALUES)
-
-
-def _merge_keyed(spark: SparkSession, table: str, fresh_values: DataFrame, values, key_rows) -> None:
-    """Fold cleaned new rows into a keyed silver copy, renumbering only from the first new delivery.
-
-    Rows before that delivery keep their keys and are copied as they are; the
-    rest are merged with the new rows and numbered from the count before it.
-    """
-    kept = catalog.scan_table(spark, "silver", table)
-    # Deliveries merged by an earlier attempt of the same refresh are not merged twice.
-    fresh_values = fresh_values.join(kept.select(*SEGMENT).distinct(), list(SEGMENT), "left_anti")
-    key = first_segment(fresh_values)
-    if key is None:
-        return
-    prefix = before_segment(kept, key)
-    base = prefix.count()
-    suffix = at_or_after_segment(kept, key).select(*FILE_ORDER, *values).unionByName(fresh_values)
-    merged = prefix.unionByName(key_rows(suffix, base).select(*kept.columns))
-    catalog.replace_table_by_generation(merged, "silver", table)
-
-
-def _publish(spark: SparkSession) -> DataFrame:
-    """Rebuild plain silver, gold and the views from the keyed silver copies."""
-    keyed_subs = catalog.scan_table(spark, "silver", KEYED_SUBSCRIPTIONS)
-    keyed_cust = catalog.scan_table(spark, "silver", KEYED_CUSTOMERS)
-    catalog.replace_table(keyed_cust.select(*models.STG_CUSTOMER_COLUMNS), "silver", "stg_customers")
-    catalog.replace_table(keyed_subs.select(*models.STG_SUBSCRIPTION_COLUMNS), "silver", "stg_subscriptions")
-    stg_cust = catalog.scan_table(spark, "silver", "stg_customers")
-    stg_subs = catalog.scan_table(spark, "silver", "stg_subscriptions")
-    catalog.replace_table(models.dim_customers(stg_cust), "gold", "dim_customers")
-    catalog.replace_table(models.fact_subscriptions(stg_subs), "gold", "fact_subscriptions")
+def clean_rows(raw_subscriptions: DataFrame, raw_customers: DataFrame) -> dict[str, DataFrame]:
+    """Lineage and cleaned silver values of raw rows, by dataset."""
+    subscriptions = models.clean_subscriptions(raw_subscriptions, (*file_order(raw_subscriptions), *_SUBSCRIPTION_VALUES))
+    customers = models.clean_customers(raw_customers, (*file_order(raw_customers), *_CUSTOMER_VALUES))
+    return {
+        "subscriptions": subscriptions.toDF(*FILE_ORDER, *_SUBSCRIPTION_VALUES),
+        "customers": customers.toDF(*FILE_ORDER, *_CUSTOMER_VALUES),
+    }
+
+
+def publish(spark: SparkSession, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """Publish silver, gold and the marts as views over the stored rows and the index; return relation counts."""
+    subscriptions = key_index.keyed_rows_sql("subscriptions", "subscription_id")
+    customer = f"CAST(pmod(subscription_id - 1, {int(modulus)}) + 1 AS BIGINT) AS customer_id"
+    values = ", ".join(_SUBSCRIPTION_VALUES)
+    catalog.replace_view(spark, "silver", "stg_subscriptions", f"SELECT subscription_id, {customer}, {values} FROM ({subscriptions})")
+    customers = key_index.keyed_rows_sql("customers", "customer_id")
+    catalog.replace_view(spark, "silver", "stg_customers", f"SELECT {', '.join(models.STG_CUSTOMER_COLUMNS)} FROM ({customers})")
+    for name, source, columns in (
+        ("dim_customers", "stg_customers", models.DIM_CUSTOMER_COLUMNS),
+        ("fact_subscriptions", "stg_subscriptions", models.FACT_SUBSCRIPTION_COLUMNS),
+    ):
+        catalog.replace_view(spark, "gold", name, f"SELECT {', '.join(columns)} FROM silver.{source}")
     warehouse.publish_views(spark, "models")
     return warehouse.relation_counts(spark)
 
@@ -104,46 +52,39 @@ def _publish(spark: SparkSession) -> DataFrame:
 def build_base(
     spark: SparkSession, raw_subscriptions: DataFrame, raw_customers: DataFrame, modulus: int = DEFAULT_MODULUS
 ) -> DataFrame:
-    """Full build from the given raw rows, keeping the keyed silver copies for later refreshes."""
+    """Full build from the given raw rows, ready for later refreshes."""
     catalog.ensure_schemas(spark)
-    catalog.replace_table(raw_customers, "bronze", "raw_customers")
-    catalog.replace_table(raw_subscriptions, "bronze", "raw_subscriptions")
-    cust = _key_customers(_clean_customer_values(catalog.scan_table(spark, "bronze", "raw_customers")))
-    catalog.replace_table(cust, "silver", KEYED_CUSTOMERS)
-    subs = _key_subscriptions(_clean_subscription_values(catalog.scan_table(spark, "bronze", "raw_subscriptions")), modulus)
-    catalog.replace_table(subs, "silver", KEYED_SUBSCRIPTIONS)
-    return _publish(spark)
+    bronze = [
+        catalog.replace_table(raw_subscriptions, "bronze", "raw_subscriptions"),
+        catalog.replace_table(raw_customers, "bronze", "raw_customers"),
+    ]
+    rows = clean_rows(*bronze)
+    key_index.start(spark, rows)
+    for dataset, frame in rows.items():
+        key_index.add_rows(spark, dataset, frame, "base")
+    return publish(spark, modulus)
 
 
 def refresh(
-    spark: SparkSession, new_subscriptions: DataFrame, new_customers: DataFrame, modulus: int = DEFAULT_MODULUS
+    spark: SparkSession,
+    new_subscriptions: DataFrame,
+    new_customers: DataFrame,
+    modulus: int = DEFAULT_MODULUS,
+    load: str | None = None,
 ) -> DataFrame:
-    """Fold the raw rows of new deliveries into the warehouse; return relation counts.
+    """Add the raw rows of new deliveries, or of further parts of a delivery; return relation counts.
 
-    Deliveries already in bronze are skipped, so repeating a refresh with the
-    same deliveries changes nothing.
+    A refresh is known by its ``load`` name, or else by all its rows together, and repeating it changes
+    nothing. Records are never compared one by one, so copies and later parts of a delivery all count.
     """
-    fresh_subs = _only_new(spark, new_subscriptions, "raw_subscriptions")
-    fresh_cust = _only_new(spark, new_customers, "raw_customers")
-
-    _merge_keyed(spark, KEYED_CUSTOMERS, _clean_customer_values(fresh_cust), _CUSTOMER_VALUES, _key_customers)
-    _merge_keyed(
-        spark,
-        KEYED_SUBSCRIPTIONS,
-        _clean_subscription_values(fresh_subs),
-        _SUBSCRIPTION_VALUES,
-        lambda rows, base: _key_subscriptions(rows, modulus, base),
-    )
-
-    append_new_deliveries(new_customers, "bronze", "raw_customers")
-    append_new_deliveries(new_subscriptions, "bronze", "raw_subscriptions")
-    return _publish(spark)
-
-
-def _only_new(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
-    """Rows of ``raw`` whose delivery is not yet in ``bronze.table``."""
-    present = catalog.scan_table(spark, "bronze", table).select("delivery_id").distinct()
-    return raw.join(present, "delivery_id", "left_anti").select(*raw.columns)
+    new = {"subscriptions": new_subscriptions, "customers": new_customers}
+    for dataset, rows in clean_rows(new_subscriptions, new_customers).items():
+        if new[dataset].isEmpty():
+            continue
+        name = load or key_index.load_name(new[dataset])
+        catalog.append_batch(new[dataset], "bronze", f"raw_{dataset}", name)
+        key_index.add_rows(spark, dataset, rows, name)
+    return publish(spark, modulus)
 
 
 def split_by_cut(raw: DataFrame, landing: DataFrame, cut) -> tuple[DataFrame, DataFrame]:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlake.functions import normalize_text, to_money
 from churnlake.operators import quality
 from churnlake.operators.joins import matched_facts, orphan_facts, star_join
-from churnlake.plans import analyses, drivers, loading, marts, models, risk, warehouse
+from churnlake.plans import analyses, drivers, identity, key_index, loading, marts, models, risk, timeline, warehouse
+from churnlake.plans.incremental import clean_rows
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
-from churnlake.sources.raw_tables import landing_files, raw_customers, raw_subscriptions
+from churnlake.sources.raw_tables import landing_files, raw_customers, raw_subscriptions, read_table
 
 
 # Columns of the fact and dimension that the state-level marts read.
@@ -85,24 +86,24 @@ def customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_stg_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Write ``silver.stg_subscriptions`` from the raw subscriptions and return it."""
     stg = models.stg_subscriptions(raw_subscriptions(spark, data_dir), modulus)
-    return spark.table(catalog.replace_table(stg, "silver", "stg_subscriptions"))
+    return catalog.replace_table(stg, "silver", "stg_subscriptions")
 
 
 def build_stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``silver.stg_customers`` from the raw customers and return it."""
     stg = models.stg_customers(raw_customers(spark, data_dir))
-    return spark.table(catalog.replace_table(stg, "silver", "stg_customers"))
+    return catalog.replace_table(stg, "silver", "stg_customers")
 
 
 def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``gold.dim_customers`` from the raw customers and return it."""
-    return spark.table(catalog.replace_table(dim_from_raw(spark, data_dir), "gold", "dim_customers"))
+    return catalog.replace_table(dim_from_raw(spark, data_dir), "gold", "dim_customers")
 
 
 def build_fact_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Write ``gold.fact_subscriptions`` from the raw subscriptions and return it."""
     fact = fact_from_raw(spark, data_dir, modulus)
-    return spark.table(catalog.replace_table(fact, "gold", "fact_subscriptions"))
+    return catalog.replace_table(fact, "gold", "fact_subscriptions")
 
 
 # Star join and referential views -----------------------------------------------------------------
@@ -129,14 +130,14 @@ def orphan_subscriptions(spark: SparkSession, data_dir: str, modulus: int = DEFA
 
 
 def publish_mart(spark: SparkSession, data_dir: str, modulus: int, name: str, statement: str) -> None:
-    """Publish a mart as a view over the gold tables, first building those that do not exist yet.
+    """Publish a mart as a view over the gold tables, which are first built anew unless they hold this input.
 
     The view is recomputed on every read, so it follows later builds of the gold tables.
     """
-    if not catalog.table_exists(spark, "gold", "fact_subscriptions"):
-        build_fact_subscriptions(spark, data_dir, modulus)
-    if not catalog.table_exists(spark, "gold", "dim_customers"):
-        build_dim_customers(spark, data_dir)
+    source = warehouse.build_source(spark, data_dir, modulus)
+    for table, rows in (("fact_subscriptions", lambda: fact_from_raw(spark, data_dir, modulus)), ("dim_customers", lambda: dim_from_raw(spark, data_dir))):
+        if not catalog.table_exists(spark, "gold", table) or catalog.properties(spark, "gold", table).get("rows_from") != source:
+            catalog.replace_table(rows(), "gold", table, source)
     catalog.replace_view(spark, "gold", name, statement)
 
 
@@ -448,3 +449,32 @@ def raw_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk_model(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """Churn probability of each held-out subscription from a model fitted on the others."""
     return risk.train_and_score(raw_subscriptions(spark, data_dir), modulus)
+
+
+def resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer row with the id of the customer it belongs to, over repeated deliveries and shared e-mails."""
+    return identity.resolve_customers(raw_customers(spark, data_dir))
+
+
+def delivery_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store cleaned rows with an index of deliveries; return the range of keys that each delivery holds."""
+    rows = clean_rows(raw_subscriptions(spark, data_dir), raw_customers(spark, data_dir))
+    key_index.start(spark, rows)
+    for dataset, frame in rows.items():
+        key_index.add_rows(spark, dataset, frame)
+    return key_index.delivery_keys(spark)
+
+
+def fair_churn_ranking(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+    """States by churn rate, each drawn towards the overall rate the more the fewer subscriptions it has."""
+    return marts.fair_churn_ranking(marts.churn_by_state_unordered(state_enriched(spark, data_dir, modulus)))
+
+
+def build_churn_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean subscription dates, and churn per state and month."""
+    return timeline.build_churn_timeline(spark, read_table(spark, data_dir, "raw_subscription_dates"), subscription_history(spark, data_dir))
+
+
+def retention_by_start_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscriptions of each starting month were still held after each further month."""
+    return timeline.retention_by_start_cohort(read_table(spark, data_dir, "raw_subscription_dates"))

@@ -8,7 +8,7 @@ ties on the grouping key so results are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions import MONEY_SUM, rate_pct, round2
@@ -185,3 +185,29 @@ def mart_reconciliation(
         F.col("state_mart_total") == F.col("fact_rows") - F.col("orphan_rows")
     )
     return row.select("fact_rows", "orphan_rows", "state_mart_total", "support_mart_total", consistent.alias("consistent"))
+
+
+def fair_churn_ranking(by_state: DataFrame) -> DataFrame:
+    """The rows of the state mart with ``adjusted_churn_rate_pct``, highest first.
+
+    Small states swing by chance, so each rate is drawn towards the overall one. How strongly is taken from
+    the data: if states differ no more than chance explains, all get the overall rate; the more they truly
+    differ, the more a state's own rate counts (empirical Bayes with a beta prior fitted by moments).
+    """
+    over = Window.partitionBy()  # the mart has one row per state
+    n, x = F.col("total_subscriptions").cast("double"), F.col("churned_subscriptions").cast("double")
+    figures = by_state.select(
+        "state_code", "total_subscriptions", "churned_subscriptions", "churn_rate_pct",
+        F.count("*").over(over).alias("_states"), F.sum(n).over(over).alias("_n"), F.sum(n * n).over(over).alias("_n2"),
+        (F.sum(x).over(over) / F.sum(n).over(over)).alias("_p"),
+    )
+    p, chance = F.col("_p"), F.col("_states") - 1
+    spread = F.try_divide(F.sum(n * (x / n - p) * (x / n - p)).over(over), p * (1 - p))
+    share = F.try_divide(spread - chance, F.col("_n") - F.col("_n2") / F.col("_n") - chance)
+    prior = F.when(F.col("_share") >= 1, F.lit(0.0)).otherwise((1 - F.col("_share")) / F.col("_share"))
+    adjusted = F.when(F.coalesce(F.col("_share") > 0, F.lit(False)), 100 * (x + prior * p) / (n + prior)).otherwise(100 * p)
+    return (
+        figures.withColumn("_share", share).withColumn("adjusted_churn_rate_pct", adjusted)
+        .orderBy(F.desc("adjusted_churn_rate_pct"), F.asc_nulls_last("state_code"))
+        .select("state_code", "total_subscriptions", "churned_subscriptions", "churn_rate_pct", "adjusted_churn_rate_pct")
+    )

@@ -3,7 +3,7 @@
 ``build_from_bronze`` refreshes everything downstream of the bronze tables in
 dependency order: the two silver tables, the two gold tables, then the two
 mart views, which Spark recomputes on every read. Each table is replaced
-whole at a fixed location, so a repeated run changes nothing and a run that
+whole, so a repeated run changes nothing and a run that
 was stopped part-way is repaired by running again.
 
 A small build log records which steps of a build finished. ``resume`` skips
@@ -26,7 +26,7 @@ from churnlake.operators import quality
 from churnlake.plans import bronze, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
-from churnlake.sources.raw_tables import table_path
+from churnlake.sources.raw_tables import read_table, table_path
 
 RELATIONS = (
     ("bronze", "raw_customers"),
@@ -170,94 +170,108 @@ def publish_views(spark: SparkSession, variant: str) -> None:
     catalog.replace_view(spark, "gold", "mart_support_calls_impact", support_sql)
 
 
-def relation_counts(spark: SparkSession) -> DataFrame:
-    """One row per warehouse relation: layer, relation and rows stored or returned."""
-    rows = [(layer, name, catalog.scan_table(spark, layer, name).count()) for layer, name in RELATIONS]
+def relation_counts(spark: SparkSession, frames: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One row per warehouse relation: layer, relation and rows stored or returned.
+
+    ``frames`` are the rows that a build wrote itself; other relations are read from the catalog.
+    """
+    frames = frames or {}
+    rows = [(layer, name, (frames.get(f"{layer}.{name}") or catalog.scan_table(spark, layer, name)).count()) for layer, name in RELATIONS]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever a file below ``paths`` is added, removed or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    state = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return f"{'|'.join(paths)}|{files.agg(state).first()[0]}"
+
+
+def build_source(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> str:
+    """What the gold tables are made from: the state of the raw tables, and the modulus."""
+    return f"{input_state(spark, *(table_path(data_dir, x) for x in ('raw_customers', 'raw_subscriptions')))}|{modulus}"
+
+
 def build_from_bronze(
     spark: SparkSession,
     modulus: int = DEFAULT_MODULUS,
     variant: str = "models",
     resume: bool = False,
-    params: str | None = None,
+    source: str | None = None,
+    raw: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Refresh silver, gold and the mart views from ``bronze.raw_*``; return relation counts.
 
     ``variant`` ``"models"`` publishes the summed-spend state mart and the
     support mart over every subscription; ``"script"`` publishes the
     mean-spend state mart and the support mart over matched subscriptions.
+    ``source`` names the input; a build is only resumed over the same one.
+    ``raw`` gives the bronze rows where the caller has just written them, so that
+    another load of the same tables cannot come between.
     """
     catalog.ensure_schemas(spark)
     log = BuildLog(spark)
-    key = params or f"bronze|modulus={modulus}|variant={variant}"
+    source = source or f"bronze|{modulus}"
+    key = f"{source}|{variant}"
     previous = log.unfinished(key) if resume else None
     build_id, done = previous if previous else (uuid.uuid4().hex, set())
-
-    def step(name: str, action) -> None:
-        if name in done:
-            return
-        log.record(build_id, key, f"begin {name}")
-        action()
-        log.record(build_id, key, name)
-
-    def silver_customers():
-        stg = models.stg_customers(catalog.scan_table(spark, "bronze", "raw_customers"))
-        catalog.replace_table(stg, "silver", "stg_customers")
-
-    def silver_subscriptions():
-        stg = models.stg_subscriptions(catalog.scan_table(spark, "bronze", "raw_subscriptions"), modulus)
-        catalog.replace_table(stg, "silver", "stg_subscriptions")
-
-    def gold_customers():
-        dim = models.dim_customers(catalog.scan_table(spark, "silver", "stg_customers"))
-        catalog.replace_table(dim, "gold", "dim_customers")
-
-    def gold_subscriptions():
-        fact = models.fact_subscriptions(catalog.scan_table(spark, "silver", "stg_subscriptions"))
-        catalog.replace_table(fact, "gold", "fact_subscriptions")
-
-    step("silver.stg_customers", silver_customers)
-    step("silver.stg_subscriptions", silver_subscriptions)
-    step("gold.dim_customers", gold_customers)
-    step("gold.fact_subscriptions", gold_subscriptions)
+    frames = dict(raw or {})
+
+    def read(name: str) -> DataFrame:
+        if name not in frames:
+            frames[name] = catalog.scan_table(spark, *name.split("."))
+        return frames[name]
+
+    for name, model in (
+        ("silver.stg_customers", lambda: models.stg_customers(read("bronze.raw_customers"))),
+        ("silver.stg_subscriptions", lambda: models.stg_subscriptions(read("bronze.raw_subscriptions"), modulus)),
+        ("gold.dim_customers", lambda: models.dim_customers(read("silver.stg_customers"))),
+        ("gold.fact_subscriptions", lambda: models.fact_subscriptions(read("silver.stg_subscriptions"))),
+    ):
+        if name not in done:
+            log.record(build_id, key, f"begin {name}")
+            frames[name] = catalog.replace_table(model(), *name.split("."), source)
+            log.record(build_id, key, name)
     publish_views(spark, variant)
     log.record(build_id, key, "done")
-    return relation_counts(spark)
+    return relation_counts(spark, frames)
 
 
-def register_bronze(spark: SparkSession, data_dir: str) -> None:
-    """Publish the landed raw Parquet tables as ``bronze.raw_customers`` and ``bronze.raw_subscriptions``."""
-    for name in ("raw_customers", "raw_subscriptions"):
+def register_bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Publish the landed raw Parquet tables as ``bronze.raw_customers`` and ``bronze.raw_subscriptions``; return them."""
+    names = ("raw_customers", "raw_subscriptions")
+    for name in names:
         catalog.register_parquet(spark, "bronze", name, table_path(data_dir, name))
+    return {f"bronze.{name}": read_table(spark, data_dir, name) for name in names}
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS, variant: str = "models", resume: bool = False
+) -> DataFrame:
     """Full refresh from the raw tables in ``data_dir`` through silver and gold to the mart views."""
-    register_bronze(spark, data_dir)
-    return build_from_bronze(spark, modulus, "models", params=f"{data_dir}|{modulus}|models")
+    source = build_source(spark, data_dir, modulus)
+    return build_from_bronze(spark, modulus, variant, resume, source, register_bronze(spark, data_dir))
 
 
 def build_warehouse_from_csv(
     spark: SparkSession, subscriptions: str, customers: str, modulus: int = DEFAULT_MODULUS
 ) -> DataFrame:
     """Load the delivered CSV files below two folders into bronze, then build everything up to the mart views."""
-    bronze.load_raw_subscriptions(spark, subscriptions)
-    bronze.load_raw_customers(spark, customers)
-    return build_from_bronze(spark, modulus, "models", params=f"{subscriptions}|{customers}|{modulus}|models")
+    raw = {
+        "bronze.raw_subscriptions": bronze.load_raw_subscriptions(spark, subscriptions),
+        "bronze.raw_customers": bronze.load_raw_customers(spark, customers),
+    }
+    return build_from_bronze(spark, modulus, source=f"{input_state(spark, subscriptions, customers)}|{modulus}", raw=raw)
 
 
 def build_warehouse_scripted(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
     """The same tables with the mean-spend and matched-only mart views under the same names."""
-    register_bronze(spark, data_dir)
-    return build_from_bronze(spark, modulus, "script", params=f"{data_dir}|{modulus}|script")
+    return build_warehouse(spark, data_dir, modulus, "script")
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str, modulus: int = DEFAULT_MODULUS) -> DataFrame:
-    """Finish a build that stopped part-way, skipping the steps it completed."""
-    register_bronze(spark, data_dir)
-    return build_from_bronze(spark, modulus, "models", resume=True, params=f"{data_dir}|{modulus}|models")
+    """Finish a build that stopped part-way, skipping the steps it completed over the same raw files."""
+    return build_warehouse(spark, data_dir, modulus, resume=True)
 
 
 class QualityCheckFailed(RuntimeError):
@@ -275,7 +289,7 @@ def ci_build_and_test(spark: SparkSession, data_dir: str, modulus: int = DEFAULT
         catalog.scan_table(spark, "gold", "dim_customers"),
         catalog.scan_table(spark, "gold", "fact_subscriptions"),
     )
-    stored = spark.table(catalog.replace_table(report, "gold", "warehouse_quality_report"))
+    stored = catalog.replace_table(report, "gold", "warehouse_quality_report")
     failed = stored.where(~F.col("passed")).select("table_name", "column_name", "check_name").collect()
     if failed:
         names = ", ".join(".".join(r) for r in failed)

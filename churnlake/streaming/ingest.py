@@ -3,19 +3,20 @@
 A file stream over ``ROOT`` picks up each new ``<delivery_id>/<source_file>``
 once; its progress is kept in the checkpoint, so a stopped load resumes with
 the next unprocessed file. Each micro-batch numbers its records like the batch
-load and appends them. A micro-batch that is replayed after a restart (its
-files were read but the batch was not committed) finds its records already
-in the table and appends nothing, so every file is loaded exactly once.
+load and is stored under the stream's name and the batch's number. A micro-batch
+that is repeated after a restart is known by these and stored once; what its
+records hold plays no part, so copies and parts of a delivery all arrive.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from churnlake.operators.keys import file_order
 from churnlake.sources import catalog
 from churnlake.sources.csv_landing import _BLOCK, _FILE, NULL_MARKER, number_records
 
@@ -42,23 +43,9 @@ def delivery_stream(
     )
 
 
-def append_new_deliveries(records: DataFrame, layer: str, name: str) -> None:
-    """Append ``records`` to ``layer.name``, leaving out records the table already holds.
-
-    A record is known by its delivery, file and place in the file. A delivery may
-    so arrive in several batches, and a batch that is replayed, or that was stored
-    in part before a failure, adds only what is missing. Copies of a record within
-    one batch are all appended. Only the three lineage columns of the table are read.
-    """
-    spark = records.sparkSession
-    if records.isEmpty():
-        return
-    fresh = records
-    if catalog.table_exists(spark, layer, name):
-        place = list(file_order(records))
-        stored = catalog.scan_table(spark, layer, name).select(*place)
-        fresh = records.join(stored, place, "left_anti").select(*records.columns)
-    catalog.append_to_table(fresh, layer, name)
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """Name of a stream's micro-batch, the same when it is repeated after a restart."""
+    return f"{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:12]}-{batch_id}"
 
 
 def start_ingest(
@@ -77,11 +64,7 @@ def start_ingest(
     columns = schema.fieldNames()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        records = number_records(batch, root, columns).persist()
-        try:
-            append_new_deliveries(records, layer, name)
-        finally:
-            records.unpersist()
+        catalog.append_batch(number_records(batch, root, columns), layer, name, batch_name(checkpoint, batch_id))
 
     writer = (
         delivery_stream(spark, root, schema, multi_line, max_files_per_trigger)

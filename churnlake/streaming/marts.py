@@ -7,7 +7,7 @@ store of the checkpoint. Each trigger republishes the whole (small) mart.
 The state mart depends on every record's position in file order, and a late
 delivery that sorts before records already seen moves their keys and so the
 customer they are assigned. It cannot be updated group by group; instead each
-stream appends its deliveries to a bronze table (once per delivery, as in the
+stream appends its micro-batches to a bronze table (once each, as in the
 continuous bronze load) and the mart is recomputed from the bronze tables
 after every micro-batch, one refresh at a time.
 """
@@ -35,7 +35,7 @@ from churnlake.operators.keys import (
 from churnlake.plans import marts, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
-from churnlake.streaming.ingest import append_new_deliveries
+from churnlake.streaming.ingest import batch_name
 
 
 def support_calls_counts(raw_stream: DataFrame) -> DataFrame:
@@ -147,8 +147,8 @@ class IncrementalStateMart:
     of records before it) and re-aggregated; deliveries that arrive in file
     order cost only their own records. New customer deliveries change the
     mart only when they alter the first ``modulus`` customers; then all parts
-    are recomputed. Each step is keyed by delivery and repeatable, so a
-    replayed micro-batch leaves the same state. The state tables are named
+    are recomputed. A delivery may arrive in parts: its rows are counted anew
+    in the bronze table each time, so every step can be repeated. The state tables are named
     for the stream's checkpoint; if they are missing the parts are rebuilt
     from the bronze tables.
     """
@@ -177,12 +177,12 @@ class IncrementalStateMart:
             return None
         return catalog.scan_table(self.spark, "bronze", table)
 
-    def _fresh_segments(self, batch: DataFrame, suffix: str) -> tuple[DataFrame, DataFrame | None]:
+    def _recounted(self, batch: DataFrame, table: str, suffix: str) -> tuple[DataFrame, DataFrame]:
+        """The deliveries in ``batch``, and the rows per delivery with theirs counted anew in the bronze table."""
+        touched = batch.select(*SEGMENT).distinct()
+        counts = _segments(self._raw(table).join(touched, list(SEGMENT), "left_semi"))
         known = self._read(suffix)
-        incoming = _segments(batch)
-        if known is None:
-            return incoming, None
-        return incoming.join(known.select(*SEGMENT), list(SEGMENT), "left_anti"), known
+        return touched, counts if known is None else known.join(touched, list(SEGMENT), "left_anti").unionByName(counts)
 
     def _recompute_from(self, key) -> None:
         raw_subs, raw_cust = self._raw(self.subs), self._raw(self.cust)
@@ -196,24 +196,24 @@ class IncrementalStateMart:
         if key is not None and old is not None:
             kept = before_segment(old, key)
             fresh = kept.unionByName(fresh)
-        catalog.replace_table_by_generation(fresh, self.layer, self._table("parts"))
+        catalog.replace_table(fresh, self.layer, self._table("parts"))
 
     def subscriptions_arrived(self, batch: DataFrame) -> None:
-        new, known = self._fresh_segments(batch, "subscription_segments")
-        key = first_segment(new)
+        touched, segments = self._recounted(batch, self.subs, "subscription_segments")
+        key = first_segment(touched)
         if key is not None:
-            self._recompute_from(None if known is None or self._read("parts") is None else key)
-            catalog.append_to_table(new, self.layer, self._table("subscription_segments"))
+            self._recompute_from(None if self._read("parts") is None else key)
+            catalog.replace_table(segments, self.layer, self._table("subscription_segments"))
         self.publish()
 
     def customers_arrived(self, batch: DataFrame) -> None:
-        new, known = self._fresh_segments(batch, "customer_segments")
-        key = first_segment(new)
+        touched, segments = self._recounted(batch, self.cust, "customer_segments")
+        key = first_segment(touched)
         if key is not None:
-            before = 0 if known is None else _rows_before(known, key)
-            if before < self.modulus:
+            known = self._read("customer_segments")
+            if (0 if known is None else _rows_before(known, key)) < self.modulus:
                 self._recompute_from(None)
-            catalog.append_to_table(new, self.layer, self._table("customer_segments"))
+            catalog.replace_table(segments, self.layer, self._table("customer_segments"))
         self.publish()
 
     def publish(self) -> None:
@@ -235,7 +235,7 @@ def start_state_mart(
     """Keep ``mart_layer.mart_name`` equal to the state mart over every record seen so far.
 
     Both streams carry raw records with their lineage columns; each appends
-    its deliveries to a bronze table (once each) and then updates the mart
+    its micro-batches to a bronze table (once each) and then updates the mart
     through ``IncrementalStateMart``, one micro-batch at a time.
     """
     spark = subscription_stream.sparkSession
@@ -249,7 +249,7 @@ def start_state_mart(
             with lock:
                 records = batch.persist()
                 try:
-                    append_new_deliveries(records, "bronze", table)
+                    catalog.append_batch(records, "bronze", table, batch_name(f"{checkpoint_root}/{table}", batch_id))
                     arrived(records)
                 finally:
                     records.unpersist()

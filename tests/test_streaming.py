@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from churnlake.plans import marts, models
 from churnlake.sources import catalog
-from churnlake.streaming.ingest import append_new_deliveries, start_ingest
+from churnlake.streaming.ingest import start_ingest
 from churnlake.streaming.marts import start_support_calls_mart
 from tests.builders import SUBSCRIPTION_SCHEMA, subscriptions
 
@@ -48,17 +48,17 @@ def test_ingest_loads_each_file_once_across_a_restart(spark):
 LOADED = "name string, source_file string, delivery_id long, record_no long"
 
 
-def test_a_replayed_batch_appends_nothing(spark):
-    batch = spark.createDataFrame([("a", "f", 7, 1), ("b", "f", 7, 2)], LOADED)
-    append_new_deliveries(batch, "bronze", "replay_test_rows")
-    append_new_deliveries(batch, "bronze", "replay_test_rows")
-    assert catalog.scan_table(spark, "bronze", "replay_test_rows").count() == 2
+def test_a_repeated_batch_is_stored_once_and_its_copies_are_kept(spark):
+    batch = spark.createDataFrame([("a", "f", 7, 1), ("b", "f", 7, 2), ("b", "f", 7, 2)], LOADED)
+    assert catalog.append_batch(batch, "bronze", "replay_test_rows", "stream-0")
+    assert not catalog.append_batch(batch, "bronze", "replay_test_rows", "stream-0")
+    assert catalog.scan_table(spark, "bronze", "replay_test_rows").count() == 3
 
 
-def test_a_delivery_split_over_two_batches_loads_whole(spark):
-    for rows in ([("a", "f", 7, 1)], [("b", "f", 7, 2)], [("a", "f", 7, 1), ("b", "f", 7, 2), ("c", "f", 7, 3)]):
-        append_new_deliveries(spark.createDataFrame(rows, LOADED), "bronze", "split_test_rows")
-    assert sorted(r.name for r in catalog.scan_table(spark, "bronze", "split_test_rows").collect()) == ["a", "b", "c"]
+def test_a_delivery_split_over_batches_loads_whole_with_its_copies(spark):
+    for number, rows in enumerate(([("a", "f", 7, 1)], [("b", "f", 7, 2)], [("a", "f", 7, 1), ("c", "f", 7, 3)])):
+        catalog.append_batch(spark.createDataFrame(rows, LOADED), "bronze", "split_test_rows", f"stream-{number}")
+    assert sorted(r.name for r in catalog.scan_table(spark, "bronze", "split_test_rows").collect()) == ["a", "a", "b", "c"]
 
 
 def test_streamed_support_mart_equals_the_batch_mart(spark):
@@ -120,12 +120,15 @@ def test_incremental_state_mart_equals_the_batch_mart(spark, scratch):
         ("c", _delivery(spark, "2026-01-05", 22, cust([40.0, 50.0]), cust_schema)),
         ("s", _delivery(spark, "2026-01-01", 11, subs([("OH", None, "TRUE"), ("NJ", 4, "no")]), sub_schema)),
         ("s", _delivery(spark, "2026-01-04", 14, subs([("NJ", 1, "True.")]), sub_schema)),
+        # The rest of a delivery that came in part before, with a copy of a record already there.
+        ("s", _delivery(spark, "2026-01-02", 12, subs([("KS", 1, "True."), ("OH", 2, "False."), ("NJ", 5, "True.")]), sub_schema)
+            .where("source_line <> 3")),
     ]
     names = ("inc_test_subscriptions", "inc_test_customers")
     mart = IncrementalStateMart(spark, "gold", "inc_test_mart", names, 3, os.path.join(scratch, "inc-mart"))
     seen = {"s": [], "c": []}
-    for kind, batch in arrivals:
-        append_new_deliveries(batch, "bronze", names[0] if kind == "s" else names[1])
+    for number, (kind, batch) in enumerate(arrivals):
+        catalog.append_batch(batch, "bronze", names[0] if kind == "s" else names[1], f"stream-{number}")
         (mart.subscriptions_arrived if kind == "s" else mart.customers_arrived)(batch)
         seen[kind].append(batch)
     all_subs = seen["s"][0]

@@ -59,7 +59,7 @@ def test_ci_fails_after_writing_the_report_when_customers_run_short(spark, sf001
 
 def test_resume_skips_finished_steps_and_repairs_a_partial_table(spark, sf001):
     warehouse.register_bronze(spark, sf001)
-    params = f"{sf001}|500|models"
+    params = f"{warehouse.build_source(spark, sf001)}|models"
     build = uuid.uuid4().hex
     stg = models.stg_customers(catalog.scan_table(spark, "bronze", "raw_customers"))
     catalog.replace_table(stg, "silver", "stg_customers")
@@ -74,7 +74,7 @@ def test_resume_skips_finished_steps_and_repairs_a_partial_table(spark, sf001):
 
 def test_resume_redoes_steps_that_another_build_has_overwritten(spark, sf001, sf01):
     warehouse.register_bronze(spark, sf001)
-    params, build = f"{sf001}|500|models", uuid.uuid4().hex
+    params, build = f"{warehouse.build_source(spark, sf001)}|models", uuid.uuid4().hex
     stg = models.stg_customers(catalog.scan_table(spark, "bronze", "raw_customers"))
     catalog.replace_table(stg, "silver", "stg_customers")
     warehouse.BuildLog(spark).record(build, params, "silver.stg_customers")
@@ -105,3 +105,39 @@ def test_incremental_refresh_equals_a_full_build(spark, sf001):
     full = as_multiset(warehouse.build_warehouse(spark, sf001).collect())
     assert refreshed == full
     assert refreshed_tables == _tables(spark)
+
+
+def test_marts_publish_views_over_the_input_they_were_given(spark, sf001, sf01):
+    jobs_and_views = (
+        (jobs.churn_by_state, "mart_churn_by_state"), (jobs.support_calls_impact, "mart_support_calls_impact"),
+        (jobs.churn_by_state_mean_spend, "mart_churn_by_state"), (jobs.support_calls_impact_matched, "mart_support_calls_impact"),
+    )
+    for folder in (sf001, sf01, sf001):
+        for job, view in jobs_and_views:
+            rows = [tuple(r) for r in job(spark, folder).collect()]
+            assert [tuple(r) for r in catalog.scan_table(spark, "gold", view).collect()] == rows
+
+
+def test_a_build_is_not_resumed_over_changed_raw_files(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    for name in ("raw_customers", "raw_subscriptions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(40).write.parquet(f"{folder}/{name}.parquet")
+    source, log, build = warehouse.build_source(spark, folder), warehouse.BuildLog(spark), uuid.uuid4().hex
+    raw = warehouse.register_bronze(spark, folder)
+    catalog.replace_table(models.stg_customers(raw["bronze.raw_customers"]), "silver", "stg_customers", source)
+    log.record(build, f"{source}|models", "silver.stg_customers")
+    spark.read.parquet(f"{sf001}/raw_customers.parquet").limit(5).write.mode("append").parquet(f"{folder}/raw_customers.parquet")
+    counts = {r.relation: r.row_count for r in warehouse.resume_warehouse_build(spark, folder).collect()}
+    assert counts["raw_customers"] == counts["stg_customers"] == counts["dim_customers"] == 45
+
+
+def test_a_delivery_split_over_two_refreshes_equals_a_full_build(spark, sf001):
+    subs, cust = (spark.read.parquet(f"{sf001}/{x}.parquet") for x in ("raw_subscriptions", "raw_customers"))
+    late = "pmod(delivery_id, 3) = 0"
+    part = "pmod(source_line, 2) = 0"
+    incremental.build_base(spark, subs.where(f"NOT {late}"), cust.where(f"NOT {late}"))
+    incremental.refresh(spark, subs.where(f"{late} AND {part}"), cust.where(f"{late} AND {part}"))
+    refreshed = as_multiset(incremental.refresh(spark, subs.where(f"{late} AND NOT {part}"), cust.where(f"{late} AND NOT {part}")).collect())
+    tables = _tables(spark)
+    assert refreshed == as_multiset(warehouse.build_warehouse(spark, sf001).collect())
+    assert tables == _tables(spark)
