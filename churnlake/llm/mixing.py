@@ -27,6 +27,8 @@ TEMPER = 0.7
 MARGINS = ("source", "lang", "topic")
 #: Tokens of the sample over those of the documents. At a half, cells that are to double their share need no repeats.
 RATE = 0.5
+#: A document is used so often at most, however rare its categories are.
+MAX_COPIES = 10
 
 
 def token_facts(docs: DataFrame) -> DataFrame:
@@ -66,17 +68,20 @@ def tempered(cells: pd.DataFrame, margin: str) -> dict[object, float]:
     return (shares / max(shares.sum(), 1e-300)).to_dict()
 
 
-def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[object, float]], rounds: int = 500) -> np.ndarray:
+def rake(
+    cells: pd.DataFrame, targets: Mapping[str, Mapping[object, float]], rounds: int = 500, most: np.ndarray | float = np.inf
+) -> np.ndarray:
     """Weights of the cells whose margins have the target shares, as near to the tokens as can be.
 
     Categories without tokens cannot be met and leave their share to the others; categories without a
-    target get none.
+    target get none. No weight exceeds `most`; what a cell cannot take goes to the others.
     """
     weight = cells["tokens"].to_numpy(float)
     wanted = []
     for margin, shares in targets.items():
         codes, names = pd.factorize(cells[margin], use_na_sentinel=False)
-        goal = np.array([next((v for k, v in shares.items() if k == x or (pd.isna(k) and pd.isna(x))), 0.0) for x in names])
+        stated = {None if pd.isna(k) else k: v for k, v in shares.items()}
+        goal = np.array([stated.get(None if pd.isna(x) else x, 0.0) for x in names], float)
         goal = np.where(np.bincount(codes, weights=weight, minlength=len(names)) > 0, goal, 0)
         wanted.append((codes, goal / max(goal.sum(), 1e-300)))
     weight = weight / max(weight.sum(), 1e-300)
@@ -84,22 +89,29 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[object, float]], rou
         before = weight
         for codes, goal in wanted:
             now = np.bincount(codes, weights=weight, minlength=len(goal))
-            weight = weight * np.divide(goal, now, out=np.zeros_like(goal), where=now > 0)[codes]
+            weight = np.minimum(weight * np.divide(goal, now, out=np.zeros_like(goal), where=now > 0)[codes], most)
         if np.abs(weight - before).max(initial=0) < 1e-12:
             break
+    for _ in range(rounds):
+        free = (weight < most) & (weight > 0)
+        left = 1 - weight[~free].sum()
+        if not free.any() or abs(weight[free].sum() - left) < 1e-12:
+            break
+        weight = np.where(free, np.minimum(weight * left / weight[free].sum(), most), weight)
     return weight
 
 
 def mix_sources(
     docs: DataFrame, targets: Mapping[str, Mapping[object, float]] | None = None,
     id_column: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang", seed: int = 1,
-    rate: float = RATE,
+    rate: float = RATE, max_copies: int = MAX_COPIES,
 ) -> DataFrame:
     """`id`, source, lang, topic, `n_tokens`, `probability`, `copies` and `sampled` of each document.
 
     `targets` gives shares per category of `source`, `lang` and `topic`; the sample is to have `rate` times
     the tokens of `docs`. `copies` tells how often a document is in the sample, `probability` is its chance
-    to be there at all. A cell with fewer tokens than it is to give is taken whole and repeated. Cells go
+    to be there at all. A cell with fewer tokens than it is to give is taken whole and repeated, up to `max_copies`
+    times; what is then missing comes from the other cells. Cells go
     through the driver: there is one per source, language and topic, not per document. A null source or language is a category of its own.
     Texts without words have no weight and follow their cell. The draw depends on id and seed only, so
     rows that repeat an id share it. An empty table gives an empty result.
@@ -107,8 +119,9 @@ def mix_sources(
     columns = [F.col(id_column).alias("id"), F.col(source).cast("string").alias("source"), F.col(lang).cast("string").alias("lang")]
     facts = with_topic(written(token_facts(docs.select(*columns, F.col(text).alias("text"))), "token-facts"))
     cells = facts.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).orderBy(*MARGINS).toPandas()
-    weight = rake(cells, targets or {margin: tempered(cells, margin) for margin in MARGINS})
     tokens = cells["tokens"].to_numpy(float)
+    most = max_copies * tokens / max(rate * tokens.sum(), 1e-300)
+    weight = rake(cells, targets or {margin: tempered(cells, margin) for margin in MARGINS}, most=most)
     uses = np.divide(rate * tokens.sum() * weight, tokens, out=np.zeros_like(weight), where=tokens > 0)
     wanted = [
         (None if pd.isna(row.source) else row.source, None if pd.isna(row.lang) else row.lang, int(row.topic), float(often))
@@ -118,7 +131,7 @@ def mix_sources(
     same = F.col("source").eqNullSafe(F.col("cell_source")) & F.col("lang").eqNullSafe(F.col("cell_lang"))
     drawn = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / float(1 << 53)
     return (
-        facts.join(F.broadcast(table), same & (F.col("topic") == F.col("cell_topic")))
+        facts.join(table, same & (F.col("topic") == F.col("cell_topic")))
         .withColumn("copies", (F.floor("uses") + (drawn < F.col("uses") - F.floor("uses")).cast("int")).cast("int"))
         .select(
             "id", "source", "lang", "topic", "n_tokens", F.least("uses", F.lit(1.0)).alias("probability"), "copies",

@@ -40,7 +40,8 @@ def block_ends(files: DataFrame, separator: int, width: int, block_bytes: int) -
                 )
 
     blocks = files.where("bytes > 0").select("path", F.explode(F.expr(f"sequence(0L, (bytes - 1) div {step})")).alias("block"))
-    return blocks.repartition("path", "block").mapInArrow(scan, "path string, block long, ends array<long>")
+    # A stated number of tasks: otherwise Spark merges so short a list into one task, which would read everything.
+    return blocks.repartition(max(blocks.count(), 1)).mapInArrow(scan, "path string, block long, ends array<long>")
 
 
 def document_lengths(files: DataFrame, separator: int, width: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -211,8 +211,9 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "long", paylo
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=names)
 
     typed: list[Column] = [F.col(x).cast(id_type).alias(x) if x in ("id", "refers_to") else F.col(x) for x in names]
+    # A stated number of tasks: otherwise Spark merges so short a list into one task, which would read everything.
     return (
-        manifest.select("file").repartition("file")
+        manifest.select("file").repartition(max(manifest.count(), 1))
         .mapInArrow(read, "id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary")
         .select(*typed)
     )
