@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlake.functions import normalize_text, to_money
 from churnlake.operators import quality
 from churnlake.operators.joins import matched_facts, orphan_facts, star_join
-from churnlake.plans import analyses, drivers, identity, key_index, loading, marts, models, risk, timeline, warehouse
+from churnlake.plans import analyses, drivers, identity, key_index, loading, marts, models, risk, summaries, timeline, warehouse
 from churnlake.plans.incremental import clean_rows
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
@@ -478,3 +478,15 @@ def build_churn_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_start_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subscriptions of each starting month were still held after each further month."""
     return timeline.retention_by_start_cohort(read_table(spark, data_dir, "raw_subscription_dates"))
+
+
+def customer_figures_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct e-mails and spend quantiles for every range of delivery months, from stored summaries."""
+    stored = summaries.store_customer_summaries(spark, raw_customers(spark, data_dir), landing_files(spark, data_dir))
+    return summaries.figures_by_month_range(stored)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's numeric columns depart from everything delivered before."""
+    stored = summaries.store_subscription_summaries(spark, raw_subscriptions(spark, data_dir), landing_files(spark, data_dir))
+    return summaries.delivery_drift(stored)
