@@ -150,7 +150,7 @@ def score(docs: DataFrame, model: dict[str, np.ndarray] | None, text: str = "tex
 
     Empty and null texts are scored as one empty passage. Without a model every score is 0.5.
     """
-    kept = [x for x in docs.columns if x != "score" and (keep_text or x != text)]
+    kept = [x for x in docs.columns if x.lower() != "score" and (keep_text or x != text)]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):

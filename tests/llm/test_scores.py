@@ -12,7 +12,7 @@ import pytest
 from churnlake.llm import passage_quality, queries, rule_stats, toxicity
 
 
-@pytest.mark.parametrize("job, label, least", [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize("job, label, least", [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.95)])
 def test_held_out_accuracy(spark, sf01, job, label, least):
     scores = job(spark, sf01.replace("sf0.01", "sf0.1"))
     rows = scores.where("held_out").join(queries.labels(spark, sf01.replace("sf0.01", "sf0.1")), "doc_id").toPandas()
@@ -32,6 +32,19 @@ def test_odd_rows_are_scored(spark):
     assert len(kept) == 4 and not any(r.kept for r in kept)
 
 
+def test_accuracies_follow_from_agreement():
+    rng = np.random.default_rng(5)
+    hidden = rng.random(200_000) < 0.1
+    rates = np.array([[0.6, 0.5, 0.4, 0.3, 0.7, 0.5, 0.2], [0.01, 0.02, 0.05, 0.01, 0.1, 0.02, 0.2]])
+    votes = rng.random((len(hidden), 7)) < np.where(hidden[:, None], rates[0], rates[1])
+    votes = np.column_stack([votes, np.where(rng.random(len(hidden)) < 0.9, votes[:, 5], votes[:, 1])]).astype(float)
+    model = toxicity.fit_label_model(votes.T @ votes, len(votes), 0.1)
+    assert np.abs(model.rates[:, :7] - rates).max() < 0.03
+    assert (model.share[[5, 7]] < 0.8).all() and (model.share[:5] > 0.85).all()
+    ranks = model.posterior(votes).argsort().argsort()
+    assert ranks[hidden].mean() > 0.9 * len(hidden)
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(2)
     passages, counts, label = rng.normal(size=(9, passage_quality.N_FEATURES)), np.array([2, 3, 4]), np.array([1.0, 0, 1])
