@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import components
@@ -37,6 +37,8 @@ SIMILARITY_PERCENT = 90
 FREQUENT = 32
 #: A power of two of set sizes has this many tokens per class of frequent tokens.
 TOKENS_PER_CLASS = 16
+#: Sets of more tokens have a wide sketch as well, of at least a quarter as many bits.
+LARGE = 2048
 #: Documents of an index entry that one task compares with the entry's others.
 BLOCK = 2048
 
@@ -91,10 +93,22 @@ def index_keys(prefix: np.ndarray, size: int, frequent: np.ndarray) -> np.ndarra
     return np.unique(np.concatenate(keys))
 
 
+def wide_sketch(tokens: np.ndarray) -> np.ndarray | None:
+    """An odd sketch whose bits grow with a large set; a set of up to LARGE tokens needs none.
+
+    Large sets may differ in more tokens than the common sketch has bits to tell.
+    """
+    if len(tokens) <= LARGE:
+        return None
+    bits = 1 << (len(tokens) // 2).bit_length()
+    times = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((times % 2).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document (`id`, `text`): size, two checksums, odd sketch and prefix of its set.
+    """Per document (`id`, `text`): size, two checksums, odd sketches and prefix of its set.
 
-    The sketch is folded to half its bits: sets that may be linked differ in few tokens.
+    The common sketch is folded to half its bits: sets that may be linked differ in few tokens.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +118,13 @@ def sketches(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([len(x) for x in sets], pa.int64()), *(pa.array(x.view(np.int64)) for x in sums),
                  pa.array(list(np.bitwise_xor.reduce(odd_sketches(sets).view(np.int64).reshape(len(sets), 2, -1), axis=1)), pa.list_(pa.int64())),
+                 pa.array([wide_sketch(x) for x in sets], pa.list_(pa.int64())),
                  pa.array([x[: prefix_length(len(x))].view(np.int64) for x in sets], pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "sum_a", "sum_b", "odd", "prefix"],
+                names=["id", "n_shingles", "sum_a", "sum_b", "odd", "wide", "prefix"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, sum_a long, sum_b long, odd array<long>, prefix array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, sum_a long, sum_b long, odd array<long>, wide array<long>, prefix array<long>")
 
 
 def indexed(heads: DataFrame) -> DataFrame:
@@ -151,12 +166,28 @@ def may_link(n_a, n_b, differing):
     return 100 * (n_a + n_b - differing) >= SIMILARITY_PERCENT * (n_a + n_b + differing)
 
 
+def differing_bits(a: Column, b: Column) -> Column:
+    """Bits in which two odd sketches differ; one of twice the bits is folded first.
+
+    Sets whose sketches are further apart in length are too different in size to be linked.
+    """
+    def folded(sketch: Column, length: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, length), F.slice(sketch, length + 1, length), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > length, halves).otherwise(sketch)
+
+    length = F.least(F.size(a), F.size(b))
+    apart = F.zip_with(folded(a, length), folded(b, length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(apart, F.lit(0), lambda total, x: total + x)
+
+
 def alike(pairs: DataFrame, heads: DataFrame) -> DataFrame:
     """Pairs whose set sizes and odd sketches allow a link."""
-    sides = [heads.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("odd").alias(f"odd_{x}")) for x in "ab"]
-    bits = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    differing = F.greatest(bits, F.abs(F.col("n_a") - F.col("n_b")))
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(may_link(F.col("n_a"), F.col("n_b"), differing)).select("a", "b")
+    sides = [heads.select(F.col("id").alias(x), *(F.col(y).alias(f"{y}_{x}") for y in ("n_shingles", "odd", "wide"))) for x in "ab"]
+    sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
+    both = pairs.join(sides[0], "a").join(sides[1], "b").where(may_link(*sizes, F.abs(sizes[0] - sizes[1])))
+    large = F.col("wide_a").isNotNull() & F.col("wide_b").isNotNull()
+    bits = F.when(large, differing_bits(F.col("wide_a"), F.col("wide_b"))).otherwise(differing_bits(F.col("odd_a"), F.col("odd_b")))
+    return both.where(may_link(*sizes, bits)).select("a", "b")
 
 
 def pairs_in_cells(rows: pa.Table) -> pa.RecordBatch:
@@ -246,7 +277,7 @@ def ngram_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     known = links(written(alike(pairs_with_ends(entries), heads), "pairs"), texts)
     # In entries of up to three documents, the comparison with both ends was one of all pairs.
     opened = open_entries(entries.where("times > 3").select("id", "key"), components(known))
-    joined = components(known.union(links(written(remaining_pairs(opened, heads), "pairs"), texts)))
+    joined = components(known.union(links(written(alike(remaining_pairs(opened, heads), heads), "pairs"), texts)))
     return (
         found.select("id", *same).join(groups, same, "left")
         .join(joined.withColumnRenamed("node", "head"), "head", "left")

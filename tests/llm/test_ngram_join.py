@@ -42,6 +42,9 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     # Many different texts share a phrase, so that its tokens are frequent.
     texts += [" ".join(phrase + [f"x{i}-{j}" for j in range(30)]) for i in range(20)]
     texts += [varied(rng, phrase, i % 3) for i in range(20)]
+    # Large sets on both sides of a size where their sketches double in length, some of them not similar enough.
+    base = [f"v{i}" for i in range(4096)]
+    texts += [varied(rng, base + [f"more{i}"] * (i % 5), 30 * i) for i in range(8)]
     texts += [None, "", " \t ", "One", "one", "one two", "two one", "a b c", "a  b\nc", "a b c a b c"]
     rows = list(enumerate(texts))
     monkeypatch.setattr(ngram_join, "FREQUENT", 6)
