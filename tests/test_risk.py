@@ -27,6 +27,16 @@ def test_held_out_auc_and_saved_model(spark, sf01, scratch):
     assert again.count() == scored.count()
 
 
+def test_passes_over_the_rows_are_few(spark, sf001, scratch):
+    context = spark.sparkContext
+    context.setJobGroup("churn-model", "")
+    try:
+        risk.train_and_score(raw_subscriptions(spark, sf001), model_path=os.path.join(scratch, "quick-model"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("churn-model")) < 120
+
+
 def test_value_at_risk_is_calibrated_and_in_order(spark, sf001):
     rows = jobs.retention_by_value_at_risk(spark, sf001).toPandas()
     assert len(rows) == jobs.enriched_subscriptions(spark, sf001).count() == rows["subscription_id"].nunique()
