@@ -27,8 +27,8 @@ WINDOW = 5
 #: Trees of the forest and documents drawn for each. Small draws keep bad documents of one kind from
 #: hiding each other.
 TREES, DRAWN = 400, 16
-#: Labelled rows that set the threshold at most.
-CALIBRATION_ROWS = 50_000
+#: Decimals by which anomalies are told apart. They bound the number of thresholds to try, however many rows are labelled.
+DECIMALS = 4
 #: Share of good labelled documents that the forest may drop.
 LOST_GOOD = 0.005
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -175,23 +175,21 @@ def with_anomaly(stats: DataFrame, trees: list[Tree]) -> DataFrame:
 
 
 def threshold(scored: DataFrame, labels: DataFrame, label: str, id_column: str) -> float:
-    """The anomaly above which documents go.
+    """The anomaly above which documents go, by all labelled documents.
 
     Of the thresholds that drop at most LOST_GOOD of the good labelled documents, the one that drops
     most bad ones beyond the good ones it costs. Without labels nothing is dropped.
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(id_column).alias("id"), F.col(label).alias("good"))
-    chosen = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_ROWS)
-    rows = scored.where(~F.col("base_failed")).select("id", "anomaly").join(chosen, "id").toPandas()
-    good = np.sort(rows.loc[rows["good"] == 1, "anomaly"].to_numpy())
-    bad = np.sort(rows.loc[rows["good"] != 1, "anomaly"].to_numpy())
-    if not len(good) or not len(bad):
+    rows = scored.where(~F.col("base_failed")).select("id", "anomaly").join(known.dropDuplicates(["id"]), "id")
+    counts = rows.groupBy(F.round("anomaly", DECIMALS).alias("anomaly")).agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") != 1).alias("bad"))
+    tried = counts.toPandas().sort_values("anomaly")
+    if not tried["good"].sum() or not tried["bad"].sum():
         return 1.0
-    tried = np.unique(np.concatenate([good, bad]))
-    lost = 1 - np.searchsorted(good, tried, side="right") / len(good)
-    caught = 1 - np.searchsorted(bad, tried, side="right") / len(bad)
+    lost = 1 - tried["good"].cumsum().to_numpy() / tried["good"].sum()
+    caught = 1 - tried["bad"].cumsum().to_numpy() / tried["bad"].sum()
     gain = np.where(lost <= LOST_GOOD, caught - lost, -1)
-    return float(tried[int(np.argmax(gain))])
+    return float(tried["anomaly"].iloc[int(np.argmax(gain))])
 
 
 def judge(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,4 +201,4 @@ def judge(docs: DataFrame, labels: DataFrame, label: str = "quality", id_column:
     stats = written(passes_rules(rule_statistics(docs, id_column, text)), "rule-statistics")
     scored = with_anomaly(stats, fit_forest(stats.where(~F.col("base_failed")).select("id", *STATS)))
     limit = threshold(scored, labels, label, id_column)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.round("anomaly", DECIMALS) <= limit))

@@ -78,6 +78,22 @@ def test_rule_counts():
         assert tuple(int(found[x][row]) for x in rule_stats.STATS) == expected
 
 
+def test_every_labelled_row_counts_for_the_threshold(spark):
+    # One good document in a thousand is odd, and so are all bad ones: dropping both costs little enough.
+    rows = spark.range(60_000).selectExpr("id", "id % 1000 = 0 OR id >= 59990 AS odd", "id >= 59990 AS bad")
+    scored = rows.selectExpr("id", "false AS base_failed", "if(bad, 0.9, if(odd, 0.8, 0.4)) + id * 1e-10 AS anomaly")
+    labels = rows.selectExpr("id AS doc_id", "if(bad, 0, 1) AS quality")
+    assert rule_stats.threshold(scored, labels, "quality", "doc_id") == pytest.approx(0.8)
+    seen = []
+    plain = type(scored).limit
+    type(scored).limit = lambda self, n: seen.append(n) or plain(self, n)
+    try:
+        rule_stats.threshold(scored, labels, "quality", "doc_id")
+    finally:
+        type(scored).limit = plain
+    assert not seen
+
+
 def test_lone_points_have_short_paths():
     rng = np.random.default_rng(3)
     points = np.vstack([rng.normal(size=(255, 4)), np.full((1, 4), 9.0)])
