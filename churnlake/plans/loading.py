@@ -171,12 +171,16 @@ def daily_load_volume(landing: DataFrame, raw_subscriptions: DataFrame, raw_cust
 def duplicate_raw_rows(raw_subscriptions: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Raw rows that occur two or more times with every column equal.
 
-    One count over all columns: copies are added up before the rows are
-    shuffled, so a record with very many copies loads no single task.
+    Hashes of whole rows are counted first, which takes a few bytes a row; only
+    rows whose hash occurs again are then counted over all columns. Copies are
+    added up before they are shuffled, so a record with very many copies loads
+    no single task.
     """
 
     def per(raw: DataFrame, dataset: str) -> DataFrame:
-        copies = raw.groupBy(*raw.columns).agg(row_count().alias("copies")).where(F.col("copies") >= 2)
+        hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
+        repeated = hashed.groupBy("_hash").agg(row_count().alias("_rows")).where("_rows >= 2").select("_hash")
+        copies = hashed.join(repeated, "_hash", "left_semi").groupBy(*raw.columns).agg(row_count().alias("copies")).where(F.col("copies") >= 2)
         return copies.select(
             F.lit(dataset).alias("dataset"), "delivery_id", "source_line", "source_file", "copies"
         )

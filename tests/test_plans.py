@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from churnlake.plans import jobs
+from churnlake.plans import jobs, loading
+from tests.builders import customers, subscriptions
 
 
 def _plan(df) -> str:
@@ -47,3 +48,10 @@ def test_rows_are_not_numbered_where_no_key_is_read(spark, sf01):
     for job in (jobs.support_calls_impact, jobs.churn_by_area_code, jobs.churn_by_state_and_calls):
         plan = _plan(job(spark, sf01))
         assert "rangepartitioning(source_file" not in plan and "monotonically_increasing_id" not in plan
+
+
+def test_repeated_rows_are_found_by_hash_before_whole_rows_are_counted(spark):
+    rows = subscriptions(spark, [("KS", 1, "True."), ("OH", None, None)])
+    found = loading.duplicate_raw_rows(rows.unionByName(rows.limit(1)), customers(spark, [1.0]))
+    assert [(r.dataset, r.source_line, r.copies) for r in found.collect()] == [("subscriptions", 2, 2)]
+    assert "xxhash64" in found._jdf.queryExecution().optimizedPlan().toString()
