@@ -11,14 +11,15 @@ records hold plays no part, so copies and parts of a delivery all arrive.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from churnlake.sources import catalog
-from churnlake.sources.csv_landing import _BLOCK, _FILE, NULL_MARKER, number_records
+from churnlake.sources.csv_landing import _BLOCK, _FILE, NULL_MARKER, number_records, number_whole_files
 
 
 def delivery_stream(
@@ -48,6 +49,25 @@ def batch_name(checkpoint: str, batch_id: int) -> str:
     return f"{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:12]}-{batch_id}"
 
 
+_STARTING = threading.Lock()
+
+
+def start_with_state(spark: SparkSession, writer: DataStreamWriter, partitions: int) -> StreamingQuery:
+    """Start a query that keeps its keyed state in at most ``partitions`` partitions.
+
+    Each partition's state is loaded and saved in every micro-batch, however few keys it holds. A stream
+    keeps the number that it was first started with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(before), partitions))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, before)
+
+
 def start_ingest(
     spark: SparkSession,
     root: str,
@@ -62,9 +82,10 @@ def start_ingest(
     """Start loading the deliveries under ``root`` into ``layer.name``; returns the running query."""
     catalog.ensure_schemas(spark)
     columns = schema.fieldNames()
+    number = number_whole_files if multi_line else number_records
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        catalog.append_batch(number_records(batch, root, columns), layer, name, batch_name(checkpoint, batch_id))
+        catalog.append_batch(number(batch, root, columns), layer, name, batch_name(checkpoint, batch_id))
 
     writer = (
         delivery_stream(spark, root, schema, multi_line, max_files_per_trigger)
