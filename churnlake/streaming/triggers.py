@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.functions import parse_flag, to_int, trim_text
 from churnlake.sources import catalog
-from churnlake.streaming.ingest import batch_name
+from churnlake.streaming.ingest import batch_name, start_with_state
 
 DEFAULT_MIN_CALLS = 3
 
@@ -63,4 +63,5 @@ def start_retention_triggers(
         .foreachBatch(raise_alerts)
         .option("checkpointLocation", checkpoint)
     )
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    spark = raw_stream.sparkSession
+    return start_with_state(spark, writer.trigger(**trigger) if trigger else writer, spark.sparkContext.defaultParallelism)

@@ -38,3 +38,18 @@ def test_each_subscription_raises_one_alert(spark, tmp_path):
     assert alerts == [("f.csv", 2, 7, "KS", 4), ("f.csv", 3, 9, "KS", 3), ("f.csv", 4, 9, "KS", 9), ("f.csv", 6, 7, "OH", 3)]
     known = catalog.scan_table(spark, "gold", "alerts_test").select("delivery_id", "triggered_at").distinct().collect()
     assert {r.delivery_id: r.triggered_at for r in known} == {7: times[7], 9: None}
+
+
+def test_state_has_no_more_partitions_than_the_cluster_has_cores(spark, tmp_path):
+    spark.createDataFrame([], SUBSCRIPTION_SCHEMA).write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(SUBSCRIPTION_SCHEMA).parquet(str(tmp_path / "rows"))
+    deliveries = spark.createDataFrame([], "delivery_id long, delivered_at timestamp")
+    cores, checkpoint = spark.sparkContext.defaultParallelism, tmp_path / "checkpoint"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", cores + 5)
+    try:
+        query = start_retention_triggers(stream, deliveries, "gold", "alert_state_test", str(checkpoint), trigger={"availableNow": True})
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([x for x in (checkpoint / "state" / "0").iterdir() if x.name.isdigit()]) == cores
