@@ -35,7 +35,7 @@ from churnlake.operators.keys import (
 from churnlake.plans import marts, models
 from churnlake.plans.models import DEFAULT_MODULUS
 from churnlake.sources import catalog
-from churnlake.streaming.ingest import batch_name
+from churnlake.streaming.ingest import batch_name, start_with_state
 
 
 def support_calls_counts(raw_stream: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ def start_support_calls_mart(
     """Keep ``layer.name`` equal to the support-call mart over every record seen so far."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        catalog.replace_table(batch.coalesce(1), layer, name)
+        # Not coalesce: one task would then load and save the state of every partition.
+        catalog.replace_table(batch.repartition(1), layer, name)
 
     writer = (
         support_calls_counts(raw_stream)
@@ -68,7 +69,8 @@ def start_support_calls_mart(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    # A few dozen groups, of which each task sends only its own counts.
+    return start_with_state(raw_stream.sparkSession, writer, 1)
 
 
 def state_mart_from_bronze(

@@ -91,6 +91,15 @@ def test_streamed_support_mart_equals_the_batch_mart(spark):
     assert sum(r[1] for r in streamed) == len(everything)
 
 
+def test_the_support_mart_keeps_its_few_groups_in_one_state_partition(spark, tmp_path):
+    root, checkpoint = str(tmp_path / "arrivals"), str(tmp_path / "checkpoint")
+    subscriptions(spark, [("KS", 1, "True."), ("OH", 2, "False.")]).write.parquet(root)
+    stream = spark.readStream.schema(SUBSCRIPTION_SCHEMA).parquet(root)
+    start_support_calls_mart(stream, "gold", "support_state_test", checkpoint, {"availableNow": True}).awaitTermination()
+    assert [x for x in os.listdir(os.path.join(checkpoint, "state", "0")) if x.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def _delivery(spark, file_date, delivery, rows, schema):
     data = [(*row, f"landing/x/dt={file_date}/f.csv", line + 2, delivery) for line, row in enumerate(rows)]
     return spark.createDataFrame(data, schema)
