@@ -202,7 +202,7 @@ class IncrementalStateMart:
 
     def subscriptions_arrived(self, batch: DataFrame) -> None:
         touched, segments = self._recounted(batch, self.subs, "subscription_segments")
-        key = first_segment(touched)
+        key = first_segment(batch)
         if key is not None:
             self._recompute_from(None if self._read("parts") is None else key)
             catalog.replace_table(segments, self.layer, self._table("subscription_segments"))
@@ -210,13 +210,13 @@ class IncrementalStateMart:
 
     def customers_arrived(self, batch: DataFrame) -> None:
         touched, segments = self._recounted(batch, self.cust, "customer_segments")
-        key = first_segment(touched)
+        key = first_segment(batch)
         if key is not None:
             known = self._read("customer_segments")
             if (0 if known is None else _rows_before(known, key)) < self.modulus:
                 self._recompute_from(None)
+                self.publish()
             catalog.replace_table(segments, self.layer, self._table("customer_segments"))
-        self.publish()
 
     def publish(self) -> None:
         parts = self._read("parts")

@@ -152,3 +152,18 @@ def test_incremental_state_mart_equals_the_batch_mart(spark, scratch):
     # a replayed batch changes nothing
     mart.subscriptions_arrived(arrivals[-1][1])
     assert sorted(tuple(r) for r in catalog.scan_table(spark, "gold", "inc_test_mart").collect()) == expected
+
+
+def test_customers_that_get_no_subscription_do_not_republish_the_mart(spark, scratch, monkeypatch):
+    from churnlake.streaming.marts import IncrementalStateMart
+
+    published = []
+    monkeypatch.setattr(IncrementalStateMart, "publish", lambda self: published.append(self.name))
+    mart = IncrementalStateMart(spark, "gold", "quiet_test_mart", ("quiet_test_subs", "quiet_test_customers"), 2, os.path.join(scratch, "quiet"))
+    for number in range(2):
+        # Made-up deliveries; the first holds both customers that subscriptions are dealt to.
+        rows = [(f"f{number}.csv", number, line, 1.0) for line in range(2)]
+        batch = spark.createDataFrame(rows, "source_file string, delivery_id long, source_line long, yearly_amount_spent double")
+        catalog.append_batch(batch, "bronze", "quiet_test_customers", f"b-{number}")
+        mart.customers_arrived(batch)
+    assert published == ["quiet_test_mart"]
